@@ -27,6 +27,10 @@ def compiled_path(spark: SparkSession, project: str) -> str:
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> str:
     """Replace the table at ``path``; CSV keeps a header and writes nulls as empty fields."""
+    if partition_by:
+        # Rebalance on the partition columns: AQE merges small partitions and splits
+        # skewed ones, so each output folder gets a few well-sized files.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)

@@ -79,13 +79,14 @@ def align_sites(rows: DataFrame, splits: DataFrame, start: str = CALENDAR_START,
                 end: str = CALENDAR_END, features: list[str] | None = None) -> DataFrame:
     """Every site of every split on one shared calendar.
 
-    A day keeps its features only when its target is present; two distinct
-    rows on one site-day fail the job (checked inside the aggregation, so no
-    extra pass over the data).
+    A day keeps its features only when its target is present; rows outside the
+    calendar are dropped, and two distinct rows on one calendar site-day fail
+    the job (checked inside the aggregation, so no extra pass over the data).
     """
     features = features or FEATURES
     cols = ["SWC", *features]
-    per_day = (rows.groupBy("site", "date")
+    in_calendar = rows.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    per_day = (in_calendar.groupBy("site", "date")
                .agg(F.count("*").alias("_n"), F.first(F.struct(*cols)).alias("_r")))
     guarded = per_day.select(
         "site", "date",

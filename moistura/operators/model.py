@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from moistura.operators import lstm
 from moistura.operators.dataset import TRAIN, VALIDATION
+from moistura.session import reliable_checkpoint
 
 # The task functions and the NumPy model travel to the Python workers by value,
 # so executors need NumPy and pandas but not this package installed.
@@ -137,8 +138,8 @@ def train(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig())
     constant model (epoch 0) included.
     """
     shape = lstm.ModelShape(features, cfg.units)
-    train_seq = sequences.where(F.col("split") == TRAIN).checkpoint()
-    val_seq = sequences.where(F.col("split") == VALIDATION).checkpoint()
+    train_seq = reliable_checkpoint(sequences.where(F.col("split") == TRAIN))
+    val_seq = reliable_checkpoint(sequences.where(F.col("split") == VALIDATION))
     n_train = train_seq.count()
     has_val = val_seq.count() > 0
     baseline = mean_observed_target(train_seq)

@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moistura.session import reliable_checkpoint
+
 OPTICAL = "optical_sr"
 CLOUD_LAYER = "optical_cloudprob"
 RADAR = "radar_grd"
@@ -107,8 +109,12 @@ def project_shadows(flags: DataFrame, scenes: DataFrame, coarse: int = 5,
 
 
 def mark(pixels: DataFrame, cells: DataFrame, name: str) -> DataFrame:
-    """Add a boolean column that is true where ``(scene_id, x, y)`` is among ``cells``."""
-    marked = cells.select(*PIXEL_KEY).distinct().withColumn(name, F.lit(True))
+    """Add a boolean column that is true where ``(scene_id, x, y)`` is among ``cells``.
+
+    ``cells`` must hold each key once (every producer here is a grouped or
+    distinct result), so the left join never multiplies pixel rows.
+    """
+    marked = cells.select(*PIXEL_KEY).withColumn(name, F.lit(True))
     return (pixels.join(marked, PIXEL_KEY, "left")
             .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
 
@@ -151,7 +157,8 @@ def cloud_shadow_layers(optical_pixels: DataFrame, cloud_pixels: DataFrame, scen
     that needs an intermediate layer does not pay for the later joins.
     """
     stop = STAGES.index(until)
-    usable = usable_optical_scenes(scenes, max_cloud)
+    # One row per usable scene: materialised once so every branch reads the same few rows.
+    usable = reliable_checkpoint(usable_optical_scenes(scenes, max_cloud))
     flags = with_flags(attach_cloud_probability(optical_pixels, cloud_pixels, usable))
     if stop == 0:
         return flags
@@ -159,6 +166,9 @@ def cloud_shadow_layers(optical_pixels: DataFrame, cloud_pixels: DataFrame, scen
     flags = flags.withColumn("m", F.col("cloud") | F.col("shadow"))
     if stop == 1:
         return flags
+    # The layer feeds erosion twice and the final joins; a reliable checkpoint
+    # keeps its (scene_id, x, y) partitioning and cuts the lineage of the big join.
+    flags = reliable_checkpoint(flags)
     eroded = erode_cells(flags.select(*PIXEL_KEY, "m"), "m", erosion_radius)
     flags = mark(flags, eroded, "eroded")
     if stop == 2:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moistura.functions.scalar import epoch_ms_to_date, nan_to_null
+from moistura.session import reliable_checkpoint
 
 PRODUCT_BANDS: dict[str, list[str]] = {
     "optical_sr": ["B4", "B8", "B8A", "B11"],
@@ -69,7 +70,7 @@ def site_scene_candidates(footprints: DataFrame, sites: DataFrame,
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_CANDIDATE_ROWS) -> DataFrame:
     """Checkpoint a derived side and broadcast it only when its row count is within bounds."""
-    df = df.checkpoint()
+    df = reliable_checkpoint(df)
     return F.broadcast(df) if df.count() <= max_rows else df
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from moistura.operators import dataset, model
 from moistura.schemas import FEATURES
-from moistura.session import checkpoint_root, workspace
+from moistura.session import reliable_checkpoint, workspace
 from moistura.settings import DEFAULT, Settings
 from moistura.sources.exports import save_and_reload, write_table
 from moistura.sources.tables import Tables
@@ -93,8 +93,7 @@ def training_scaler_stats(spark: SparkSession, data_dir: str, val_sites=None,
 def standardized_features(spark: SparkSession, data_dir: str, val_sites=None,
                           test_sites=None) -> DataFrame:
     """Features scaled with training statistics and zero-filled; target and observed flag."""
-    checkpoint_root(spark)
-    aligned = aligned_site_calendar(spark, data_dir, val_sites, test_sites).checkpoint()
+    aligned = reliable_checkpoint(aligned_site_calendar(spark, data_dir, val_sites, test_sites))
     stats = dataset.stats_dict(dataset.scaler_stats(aligned))
     return dataset.standardize(aligned, stats)
 

@@ -163,3 +163,10 @@ sensor_days AS (
 SELECT network, site, depth_from, depth_to, date, avg(mean_value) * 100 AS SWC,
        CAST(count(*) AS INTEGER) AS sensors
 FROM sensor_days GROUP BY network, site, depth_from, depth_to, date"""
+
+# Sensor-days with at least one good reading (no empty days), as a stream over the readings keeps them.
+STREAMED_SENSOR_DAYS_SQL = """
+SELECT site, sensor_id, variable, CAST(ts AS DATE) AS date, count(*) AS n, avg(value) AS mean_value
+FROM (SELECT DISTINCT * FROM probe_readings
+      WHERE flag = 'G' AND value IS NOT NULL AND NOT isnan(value))
+GROUP BY ALL"""

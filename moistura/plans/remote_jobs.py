@@ -15,7 +15,7 @@ from moistura.functions.scalar import epoch_ms_to_date
 from moistura.functions.series import daily_calendar, dry_days
 from moistura.operators import features, raster, sampling
 from moistura.plans.probe_jobs import OPTICAL_FIRST_DAY, RADAR_FIRST_DAY, catalog_plan
-from moistura.session import checkpoint_root, workspace
+from moistura.session import reliable_checkpoint, workspace
 from moistura.settings import DEFAULT, Settings
 from moistura.sources.exports import save_and_reload
 from moistura.sources.tables import Tables
@@ -31,8 +31,7 @@ MASKED_OPTICAL = T.StructType([
 def checkpointed_catalog(spark: SparkSession, data_dir: str,
                          settings: Settings = DEFAULT) -> DataFrame:
     """The probe site catalog, materialised once in the checkpoint folder."""
-    checkpoint_root(spark)
-    return catalog_plan(spark, data_dir, settings).checkpoint()
+    return reliable_checkpoint(catalog_plan(spark, data_dir, settings))
 
 
 def _gate(catalog: DataFrame, first_day: str) -> DataFrame:

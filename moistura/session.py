@@ -61,3 +61,14 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     if not root:
         root = join_path(checkpoint_root(spark), "moistura")
     return join_path(root, *parts)
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Reliable checkpoints survive the loss of executors (unlike local ones) and
+    keep the plan's output partitioning, so later joins on the same key do not
+    shuffle again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

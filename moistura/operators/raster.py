@@ -182,3 +182,33 @@ def apply_mask(layers: DataFrame, mask: str = "cloudmask",
     bands = bands or OPTICAL_BANDS
     return layers.select(*PIXEL_KEY, mask,
                          *[F.when(~F.col(mask), F.col(b)).alias(b) for b in bands])
+
+
+def reach_block(coarse: int = 5, steps: int = 10, erosion_radius: float = 2.0,
+                dilation_radius: float = 5.0) -> int:
+    """Block size (pixels) whose 3 x 3 neighbourhood holds everything the mask at a pixel reads.
+
+    The mask at a pixel reads ``m`` within erosion + dilation radius; ``m`` reads
+    coarse cells up to ``steps`` coarse cells further along the sun ray. The
+    block is a multiple of the coarse cell so coarse cells are never cut.
+    """
+    reach = int(math.ceil(erosion_radius + dilation_radius))
+    coarse_reach = steps + int(math.ceil(reach / coarse)) + 1
+    need = coarse_reach * coarse + reach
+    return int(math.ceil(need / coarse) * coarse)
+
+
+def near_cells(pixels: DataFrame, cells: DataFrame, block: int) -> DataFrame:
+    """Pixels in the 3 x 3 blocks around given ``(scene_id, x, y)`` cells (an equi-join on blocks)."""
+    around = (cells.select("scene_id", F.floor(F.col("x") / block).alias("bx"),
+                           F.floor(F.col("y") / block).alias("by"))
+              .distinct()
+              .select("scene_id", F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"))
+                                                      for i in (-1, 0, 1) for j in (-1, 0, 1)])).alias("o"),
+                      "bx", "by")
+              .select("scene_id", (F.col("bx") + F.col("o.i")).alias("bx"),
+                      (F.col("by") + F.col("o.j")).alias("by"))
+              .distinct())
+    keyed = pixels.withColumn("bx", F.floor(F.col("x") / block)).withColumn(
+        "by", F.floor(F.col("y") / block))
+    return keyed.join(around, ["scene_id", "bx", "by"], "left_semi").drop("bx", "by")

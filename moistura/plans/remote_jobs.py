@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moistura.functions.scalar import epoch_ms_to_date
+from moistura.functions.scalar import epoch_ms_to_date, nan_to_null
 from moistura.functions.series import daily_calendar, dry_days
 from moistura.operators import features, raster, sampling
 from moistura.plans.probe_jobs import OPTICAL_FIRST_DAY, RADAR_FIRST_DAY, catalog_plan
@@ -197,12 +197,26 @@ def remote_frames(spark: SparkSession, data_dir: str, sites: DataFrame, variable
 
 def optical_first_samples(spark: SparkSession, data_dir: str, sites: DataFrame,
                           settings: Settings = DEFAULT) -> DataFrame:
-    """First masked optical sample per site and day, for sites the optical mission covers."""
+    """First masked optical sample per site and day, for sites the optical mission covers.
+
+    The mask is computed only on the pixel blocks around each site's cell: the
+    mask at the site's pixel reads nothing further away, so the sample is the
+    same as from the full mask while a full-size scene is almost entirely skipped.
+    """
     t = Tables(spark, data_dir)
-    masked = masked_optical_table(spark, data_dir, settings)
     optical_sites = _gate(sites, OPTICAL_FIRST_DAY)
-    samples = product_samples(t, optical_sites, "optical_sr", pixels=masked,
-                              bands=[*raster.OPTICAL_BANDS, "cloudmask"])
+    usable = raster.usable_optical_scenes(t.scenes, settings.max_cloud)
+    optical = t.optical_pixels.join(usable.select("scene_id"), "scene_id", "left_semi")
+    footprints = sampling.scene_footprints(t.scenes, optical, "optical_sr")
+    cells = reliable_checkpoint(sampling.site_scene_candidates(footprints, optical_sites))
+    block = raster.reach_block()
+    near_optical = raster.near_cells(optical, cells, block)
+    near_cloud = raster.near_cells(t.cloud_pixels, cells, block)
+    layers = raster.cloud_shadow_layers(near_optical, near_cloud, t.scenes, settings.max_cloud)
+    masked = raster.apply_mask(layers)
+    samples = (cells.join(masked, ["scene_id", "x", "y"], "inner")
+               .select("site", "product", "scene_id", "time_ms", "date",
+                       *[nan_to_null(b).alias(b) for b in raster.OPTICAL_BANDS], "cloudmask"))
     return sampling.first_sample_per_day(samples)
 
 

@@ -55,3 +55,9 @@ def save_and_reload(df: DataFrame, path: str, schema: T.StructType, fmt: str = "
     spark = df.sparkSession
     write_table(df.select(*schema.fieldNames()), path, fmt, partition_by)
     return read_written(spark, path, schema, fmt)
+
+
+def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The model's input sheet from CSV with its declared schema; dates stay text for strict parsing."""
+    from moistura.schemas import TRAINING_TABLE
+    return spark.read.schema(TRAINING_TABLE).option("header", True).csv(path)

@@ -101,3 +101,47 @@ def test_split_rejects_unknown_or_repeated_sites(spark):
         dataset.split_by_site(sites, ["a"], ["a"])
     with pytest.raises(ValueError):
         dataset.split_by_site(sites, ["zz"], [])
+
+
+def test_mask_near_sites_equals_full_mask_at_the_sites(spark):
+    # A made-up 330 x 330 scene with square cloud blocks and dark ground.
+    import numpy as np
+    rng = np.random.default_rng(7)
+    size = 330
+    cloud = np.zeros((size, size), dtype=bool)
+    for _ in range(90):
+        x0, y0 = rng.integers(0, size - 6, 2)
+        w = int(rng.integers(2, 7))
+        cloud[x0:x0 + w, y0:y0 + w] = True
+    cloud[156:164, 166:174] = True
+    cloud[250:255, 270:275] = True
+    nir = np.where(rng.random((size, size)) < 0.9, 900.0, 4000.0)
+    rows = [("big", int(x), int(y), 100.0, float(nir[x, y]), 100.0, 100.0, 4)
+            for x in range(size) for y in range(size)]
+    optical = spark.createDataFrame(rows, "scene_id string, x int, y int, B4 double, B8 double, "
+                                          "B8A double, B11 double, SCL int")
+    clouds = spark.createDataFrame([("big", int(x), int(y), 80.0 if cloud[x, y] else 10.0)
+                                    for x in range(size) for y in range(size)],
+                                   "scene_id string, x int, y int, probability double")
+    scenes = spark.createDataFrame(
+        [("optical_sr", "big", 0, 5.0, 135.0, None, None, 0.0, 0.0, 0.001),
+         ("optical_cloudprob", "big", 0, None, None, None, None, 0.0, 0.0, 0.001)],
+        "product string, scene_id string, time_ms long, cloudy_pct double, "
+        "solar_azimuth double, polarisations array<string>, instrument_mode string, "
+        "origin_lon double, origin_lat double, cell_size double")
+    cells = spark.createDataFrame([("big", x, y) for x, y in [(5, 5), (160, 170), (320, 20),
+                                                               (150, 76), (226, 299)]],
+                                  "scene_id string, x int, y int")
+    full = raster.cloud_shadow_layers(optical, clouds, scenes)
+    block = raster.reach_block()
+    near = raster.cloud_shadow_layers(raster.near_cells(optical, cells, block),
+                                      raster.near_cells(clouds, cells, block), scenes)
+    assert near.count() < full.count()
+
+    def at_cells(layers):
+        return {(r["x"], r["y"]): (r["cloudmask"], r["eroded"], r["m"])
+                for r in layers.join(cells, ["scene_id", "x", "y"]).collect()}
+
+    want = at_cells(full)
+    assert {v[0] for v in want.values()} == {True, False}
+    assert at_cells(near) == want

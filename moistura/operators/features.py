@@ -60,7 +60,10 @@ def merge_on_calendar(calendar: DataFrame, frames: list[DataFrame],
     for part in long_parts[1:]:
         merged = merged.unionByName(part)
     aggs = [F.max(F.when(F.col("variable") == v, F.col("value"))).alias(v) for v in variables]
-    return (merged.groupBy("site", "date")
+    # Partitioning by site serves both this aggregate and the per-site windows that
+    # follow, so the daily grain is shuffled once; a site holds at most a few
+    # thousand days per variable, so this key cannot skew.
+    return (merged.repartition("site").groupBy("site", "date")
             .agg(F.max((F.col("variable") == "_calendar").cast("int")).alias("_cal"), *aggs)
             .where("_cal = 1").drop("_cal"))
 

@@ -200,15 +200,23 @@ def reach_block(coarse: int = 5, steps: int = 10, erosion_radius: float = 2.0,
 
 def near_cells(pixels: DataFrame, cells: DataFrame, block: int) -> DataFrame:
     """Pixels in the 3 x 3 blocks around given ``(scene_id, x, y)`` cells (an equi-join on blocks)."""
-    around = (cells.select("scene_id", F.floor(F.col("x") / block).alias("bx"),
-                           F.floor(F.col("y") / block).alias("by"))
-              .distinct()
-              .select("scene_id", F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"))
-                                                      for i in (-1, 0, 1) for j in (-1, 0, 1)])).alias("o"),
-                      "bx", "by")
-              .select("scene_id", (F.col("bx") + F.col("o.i")).alias("bx"),
-                      (F.col("by") + F.col("o.j")).alias("by"))
-              .distinct())
+    return in_blocks(pixels, near_blocks(cells, block), block)
+
+
+def near_blocks(cells: DataFrame, block: int) -> DataFrame:
+    """The distinct ``(scene_id, bx, by)`` blocks in the 3 x 3 neighbourhood of the cells."""
+    nine = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"))
+                     for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    return (cells.select("scene_id", F.floor(F.col("x") / block).alias("bx"),
+                         F.floor(F.col("y") / block).alias("by"))
+            .select("scene_id", "bx", "by", F.explode(nine).alias("o"))
+            .select("scene_id", (F.col("bx") + F.col("o.i")).alias("bx"),
+                    (F.col("by") + F.col("o.j")).alias("by"))
+            .distinct())
+
+
+def in_blocks(pixels: DataFrame, blocks: DataFrame, block: int) -> DataFrame:
+    """Pixels whose block is among ``blocks`` (pass a broadcast side when it is small)."""
     keyed = pixels.withColumn("bx", F.floor(F.col("x") / block)).withColumn(
         "by", F.floor(F.col("y") / block))
-    return keyed.join(around, ["scene_id", "bx", "by"], "left_semi").drop("bx", "by")
+    return keyed.join(blocks, ["scene_id", "bx", "by"], "left_semi").drop("bx", "by")

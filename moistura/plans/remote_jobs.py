@@ -210,8 +210,9 @@ def optical_first_samples(spark: SparkSession, data_dir: str, sites: DataFrame,
     footprints = sampling.scene_footprints(t.scenes, optical, "optical_sr")
     cells = reliable_checkpoint(sampling.site_scene_candidates(footprints, optical_sites))
     block = raster.reach_block()
-    near_optical = raster.near_cells(optical, cells, block)
-    near_cloud = raster.near_cells(t.cloud_pixels, cells, block)
+    blocks = sampling.broadcast_if_small(raster.near_blocks(cells, block))
+    near_optical = raster.in_blocks(optical, blocks, block)
+    near_cloud = raster.in_blocks(t.cloud_pixels, blocks, block)
     layers = raster.cloud_shadow_layers(near_optical, near_cloud, t.scenes, settings.max_cloud)
     masked = raster.apply_mask(layers)
     samples = (cells.join(masked, ["scene_id", "x", "y"], "inner")

@@ -285,3 +285,11 @@ FROM catalog c LEFT JOIN (
   SELECT r.site, count(*) AS n, corr(r.VV, d.SWC) AS r, var_pop(r.VV) AS vv, var_pop(d.SWC) AS vs
   FROM radar_daily r JOIN probe_daily d USING (site, date)
   WHERE r.VV IS NOT NULL AND d.SWC IS NOT NULL GROUP BY r.site) s USING (site)"""
+
+SITE_FEATURE_COMPLETENESS_SQL = "WITH " + OPTICAL_CTES + """
+SELECT site, variable, count(*) AS days, count(value) AS days_with_value,
+       count(value) / count(*) AS share
+FROM (""" + " UNION ALL ".join(
+    f"SELECT site, '{c}' AS variable, {c} AS value FROM compiled"
+    for c in ["SWC", "TS", "TA", "P", "VV", "VH", "NDVI", "NDWI"]) + """)
+GROUP BY site, variable"""

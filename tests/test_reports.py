@@ -25,6 +25,8 @@ def test_percentiles_are_site_values_within_one_percent_rank(spark, sf001):
 def test_active_sensors_within_five_percent(spark, sf001):
     got = report_jobs.approx_active_sensors(spark, sf001).toPandas()
     want = run_sql(sf001, EXACT_ACTIVE_SENSORS)
+    got["date"] = got["date"].astype(str)
+    want["date"] = want["date"].astype(str).str[:10]
     merged = want.merge(got, on=["network", "date"], how="outer", suffixes=("_exact", "_approx"),
                         indicator=True)
     assert (merged["_merge"] == "both").all()

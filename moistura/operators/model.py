@@ -33,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LOSS_POS = -1
 COUNT_POS = -2
+VAL_LOSS_POS = -3
+VAL_COUNT_POS = -4
 GRAD_SCHEMA = T.StructType([T.StructField("pos", T.IntegerType()),
                             T.StructField("value", T.DoubleType())])
 
@@ -69,43 +71,53 @@ def _site_rng(seed: int, step: int, site: str) -> np.random.Generator:
 
 def _gradient_task(flat: np.ndarray, shape: lstm.ModelShape, cfg: TrainConfig, step: int,
                    train: bool):
-    """Build the per-partition function returning partial sums of loss, count and gradient."""
+    """Build the per-partition function returning partial sums of loss, count and gradient.
+
+    Training rows contribute to the gradient; validation rows riding in the same
+    job only add their absolute error (no dropout), so monitoring costs no extra job.
+    """
 
     def run(batches):
         params = lstm.unflatten(flat, shape)
         total = np.zeros(shape.size())
-        loss = 0.0
-        count = 0.0
+        sums = {LOSS_POS: 0.0, COUNT_POS: 0.0, VAL_LOSS_POS: 0.0, VAL_COUNT_POS: 0.0}
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x, y, obs = _arrays(pdf)
-            weight = obs.astype(np.float64) if cfg.mask_unobserved else np.ones_like(y)
-            if train:
-                masks = []
-                for site in pdf["site"]:
-                    rng = _site_rng(cfg.seed, step, site)
-                    masks.append((lstm.dropout_masks(rng, (x.shape[1], cfg.units), cfg.dropout),
-                                  lstm.dropout_masks(rng, (x.shape[1], cfg.units), cfg.dropout)))
-                m1 = np.stack([m[0] for m in masks])
-                m2 = np.stack([m[1] for m in masks])
-                part_loss, grads = lstm.loss_and_grads(params, x, y, weight, (m1, m2))
-                total += lstm.flatten(grads)
-            else:
-                pred = lstm.predict(params, x)
-                part_loss = float(np.sum(weight * np.abs(pred - y)))
-            loss += part_loss
-            count += float(weight.sum())
+            is_val = (pdf["split"] == VALIDATION).to_numpy() if "split" in pdf else \
+                np.zeros(len(pdf), dtype=bool)
+            for part, val in ((pdf[~is_val], False), (pdf[is_val], True)):
+                if len(part) == 0:
+                    continue
+                x, y, obs = _arrays(part)
+                weight = obs.astype(np.float64) if cfg.mask_unobserved else np.ones_like(y)
+                if train and not val:
+                    masks = []
+                    for site in part["site"]:
+                        rng = _site_rng(cfg.seed, step, site)
+                        masks.append((lstm.dropout_masks(rng, (x.shape[1], cfg.units), cfg.dropout),
+                                      lstm.dropout_masks(rng, (x.shape[1], cfg.units), cfg.dropout)))
+                    m1 = np.stack([m[0] for m in masks])
+                    m2 = np.stack([m[1] for m in masks])
+                    part_loss, grads = lstm.loss_and_grads(params, x, y, weight, (m1, m2))
+                    total += lstm.flatten(grads)
+                else:
+                    pred = lstm.predict(params, x)
+                    part_loss = float(np.sum(weight * np.abs(pred - y)))
+                loss_pos, count_pos = (VAL_LOSS_POS, VAL_COUNT_POS) if val else (LOSS_POS, COUNT_POS)
+                sums[loss_pos] += part_loss
+                sums[count_pos] += float(weight.sum())
         pos = np.arange(shape.size(), dtype=np.int32) if train else np.zeros(0, dtype=np.int32)
         vals = total if train else np.zeros(0)
-        yield pd.DataFrame({"pos": np.concatenate([pos, [LOSS_POS, COUNT_POS]]).astype(np.int32),
-                            "value": np.concatenate([vals, [loss, count]])})
+        keys = list(sums)
+        yield pd.DataFrame({"pos": np.concatenate([pos, keys]).astype(np.int32),
+                            "value": np.concatenate([vals, [sums[k] for k in keys]])})
 
     return run
 
 
 def _reduce(sequences: DataFrame, fn) -> dict[int, float]:
-    rows = (sequences.select("site", "x", "y", "observed").mapInPandas(fn, GRAD_SCHEMA)
+    rows = (sequences.select("site", "split", "x", "y", "observed").mapInPandas(fn, GRAD_SCHEMA)
             .groupBy("pos").agg(F.sum("value").alias("value")).collect())
     return {r["pos"]: r["value"] for r in rows}
 
@@ -125,8 +137,9 @@ def mean_observed_target(sequences: DataFrame, split: str = TRAIN) -> float:
 def evaluate_mae(sequences: DataFrame, flat: np.ndarray, shape: lstm.ModelShape,
                  cfg: TrainConfig) -> float | None:
     out = _reduce(sequences, _gradient_task(flat, shape, cfg, 0, train=False))
-    count = out.get(COUNT_POS, 0.0)
-    return out.get(LOSS_POS, 0.0) / count if count else None
+    loss = out.get(LOSS_POS, 0.0) + out.get(VAL_LOSS_POS, 0.0)
+    count = out.get(COUNT_POS, 0.0) + out.get(VAL_COUNT_POS, 0.0)
+    return loss / count if count else None
 
 
 def train(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig()):
@@ -135,7 +148,8 @@ def train(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig())
     Returns the flat weights, the per-epoch history rows and the mean observed
     training target the output layer started from. With ``restore_best`` the
     weights of the epoch with the lowest validation MAE are kept, the untrained
-    constant model (epoch 0) included.
+    constant model (epoch 0) included. The validation error of the weights after
+    an epoch is computed in the first gradient job of the next epoch.
     """
     shape = lstm.ModelShape(features, cfg.units)
     train_seq = reliable_checkpoint(sequences.where(F.col("split") == TRAIN))
@@ -146,14 +160,30 @@ def train(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig())
     flat = lstm.flatten(lstm.init_params(shape, cfg.seed, baseline))
     opt = lstm.Adam()
     n_batches = max(1, int(np.ceil(n_train / cfg.sites_per_step)))
-    best = (evaluate_mae(val_seq, flat, shape, cfg) if has_val else None, flat.copy(), 0)
     history = []
+    best = (None, flat.copy(), 0)
     step = 0
+    pending = None
+
+    def settle(val_out, weights):
+        nonlocal best
+        count = val_out.get(VAL_COUNT_POS, 0.0)
+        val_mae = val_out.get(VAL_LOSS_POS, 0.0) / count if count else None
+        if pending is not None:
+            history[pending]["val_mae"] = val_mae
+        if val_mae is not None and (best[0] is None or val_mae < best[0]):
+            best = (val_mae, weights, pending + 1 if pending is not None else 0)
+
     for epoch in range(1, cfg.epochs + 1):
         losses, rate = [], cfg.base_rate
         for b in range(n_batches):
             batch = train_seq.where(_batch_of(epoch, n_batches, cfg.seed) == b)
+            if b == 0 and has_val:
+                batch = batch.unionByName(val_seq)
+            before = flat.copy()
             out = _reduce(batch, _gradient_task(flat, shape, cfg, step, train=True))
+            if b == 0 and has_val:
+                settle(out, before)
             count = out.get(COUNT_POS, 0.0)
             if not count:
                 continue
@@ -167,12 +197,11 @@ def train(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig())
             flat = opt.update(flat, grad + reg_grad, rate)
             losses.append(out[LOSS_POS] / count + cfg.l2 * reg)
             step += 1
-        val_mae = evaluate_mae(val_seq, flat, shape, cfg) if has_val else None
         history.append({"epoch": epoch, "steps": step, "learning_rate": rate,
-                        "loss": float(np.mean(losses)) if losses else None,
-                        "val_mae": val_mae})
-        if val_mae is not None and (best[0] is None or val_mae < best[0]):
-            best = (val_mae, flat.copy(), epoch)
+                        "loss": float(np.mean(losses)) if losses else None, "val_mae": None})
+        pending = epoch - 1
+    if has_val:
+        settle(_reduce(val_seq, _gradient_task(flat, shape, cfg, step, train=False)), flat.copy())
     if cfg.restore_best and has_val and best[0] is not None:
         flat = best[1]
     return flat, history, baseline

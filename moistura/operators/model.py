@@ -116,6 +116,18 @@ def _gradient_task(flat: np.ndarray, shape: lstm.ModelShape, cfg: TrainConfig, s
     return run
 
 
+def spread_by_site(sequences: DataFrame) -> DataFrame:
+    """Hash the sites over up to twice the default parallelism and checkpoint them.
+
+    Sequence tables come from few files; without this every gradient step would
+    run its NumPy work in a single task.
+    """
+    spark = sequences.sparkSession
+    sites = sequences.select("site").distinct().count()
+    parts = max(1, min(sites, 2 * spark.sparkContext.defaultParallelism))
+    return reliable_checkpoint(sequences.repartition(parts, "site"))
+
+
 def _reduce(sequences: DataFrame, fn) -> dict[int, float]:
     rows = (sequences.select("site", "split", "x", "y", "observed").mapInPandas(fn, GRAD_SCHEMA)
             .groupBy("pos").agg(F.sum("value").alias("value")).collect())
@@ -152,8 +164,8 @@ def train(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig())
     an epoch is computed in the first gradient job of the next epoch.
     """
     shape = lstm.ModelShape(features, cfg.units)
-    train_seq = reliable_checkpoint(sequences.where(F.col("split") == TRAIN))
-    val_seq = reliable_checkpoint(sequences.where(F.col("split") == VALIDATION))
+    train_seq = spread_by_site(sequences.where(F.col("split") == TRAIN))
+    val_seq = spread_by_site(sequences.where(F.col("split") == VALIDATION))
     n_train = train_seq.count()
     has_val = val_seq.count() > 0
     baseline = mean_observed_target(train_seq)
@@ -228,7 +240,8 @@ def predict_sequences(sequences: DataFrame, flat: np.ndarray, features: int,
                            T.StructField("prediction", T.ArrayType(T.DoubleType())),
                            T.StructField("y", T.ArrayType(T.DoubleType())),
                            T.StructField("observed", T.ArrayType(T.BooleanType()))])
-    return sequences.select("site", "split", "x", "y", "observed").mapInPandas(run, schema)
+    return spread_by_site(sequences.select("site", "split", "x", "y", "observed")).mapInPandas(
+        run, schema)
 
 
 def daily_predictions(predictions: DataFrame, start: str) -> DataFrame:

@@ -57,7 +57,7 @@ attrs AS (
     min(DATAVALUE) FILTER (WHERE VARIABLE = 'LOCATION_LONG') AS raw_lon
   FROM attr_rows GROUP BY site_id
 ),
-verdicts AS (
+statuses AS (
   SELECT p.source_file, p.site_id, trim(a.raw_name) AS site_name,
     TRY_CAST(trim(a.raw_lat) AS DOUBLE) AS latitude,
     TRY_CAST(trim(a.raw_lon) AS DOUBLE) AS longitude,
@@ -83,12 +83,12 @@ flux_daily AS (
       THEN (coalesce(TA, 0) + coalesce(TA_1, 0) + coalesce(TA_2, 0))
            / ((TA IS NOT NULL)::INT + (TA_1 IS NOT NULL)::INT + (TA_2 IS NOT NULL)::INT) END AS TA,
     coalesce(P_sum, 0) AS P
-  FROM file_dense d JOIN verdicts v ON v.source_file = d.source_file AND v.reason IS NULL
+  FROM file_dense d JOIN statuses v ON v.source_file = d.source_file AND v.reason IS NULL
 ),
 flux_catalog AS (
   SELECT v.site_name AS site, v.latitude, v.longitude, min(d.date) AS start_date,
          max(d.date) AS end_date
-  FROM flux_daily d JOIN (SELECT DISTINCT site_name, latitude, longitude FROM verdicts
+  FROM flux_daily d JOIN (SELECT DISTINCT site_name, latitude, longitude FROM statuses
                           WHERE reason IS NULL) v ON v.site_name = d.site
   GROUP BY ALL
 )"""
@@ -121,7 +121,7 @@ SELECT site_id, trim(raw_name) AS site_name, TRY_CAST(trim(raw_lat) AS DOUBLE) A
 FROM attrs"""
 
 FLUX_REJECTED_SITES_SQL = "WITH " + LINES_CTE + """
-SELECT site_id, reason FROM verdicts WHERE reason IS NOT NULL"""
+SELECT site_id, reason FROM statuses WHERE reason IS NOT NULL"""
 
 FLUX_DAILY_STATION_TABLE_SQL = "WITH " + LINES_CTE + "\nSELECT * FROM flux_daily"
 

@@ -5,6 +5,7 @@ tables and every site is matched against every scene of a product, so the
 results check the distributed plans independently.
 """
 
+from moistura.plans.flux_sql import LINES_CTE
 from moistura.plans.probe_sql import CATALOG_CTES
 
 MASK_CTES = """
@@ -293,3 +294,17 @@ FROM (""" + " UNION ALL ".join(
     f"SELECT site, '{c}' AS variable, {c} AS value FROM compiled"
     for c in ["SWC", "TS", "TA", "P", "VV", "VH", "NDVI", "NDWI"]) + """)
 GROUP BY site, variable"""
+
+# The sampling chain above, run over the tower catalog instead of the probe catalog.
+TOWER_SAMPLE_CTES = LINES_CTE + """,
+catalog AS (SELECT * FROM flux_catalog),
+calendar AS (
+  SELECT site, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS date
+  FROM catalog
+)""" + SAMPLE_CTES[len(CATALOG_CTES):]
+
+FLUX_REMOTE_TEMPERATURE_AGREEMENT_SQL = "WITH " + TOWER_SAMPLE_CTES + """
+SELECT c.site, coalesce(s.n, 0) AS n, s.bias, s.mae FROM catalog c LEFT JOIN (
+  SELECT d.site, count(*) AS n, avg(w.TS - d.TS) AS bias, avg(abs(w.TS - d.TS)) AS mae
+  FROM flux_daily d JOIN weather w USING (site, date)
+  WHERE d.TS IS NOT NULL AND w.TS IS NOT NULL GROUP BY d.site) s USING (site)"""

@@ -286,3 +286,25 @@ def optical_clear_days(spark: SparkSession, data_dir: str,
             .select("site", F.coalesce("optical_days", F.lit(0)).alias("optical_days"),
                     F.coalesce("clear_days", F.lit(0)).alias("clear_days"),
                     F.try_divide(F.col("clear_days"), F.col("optical_days")).alias("clear_fraction")))
+
+
+def scene_cloudiness_calibration(spark: SparkSession, data_dir: str,
+                                 settings: Settings = DEFAULT) -> DataFrame:
+    """Per optical chip (scene grid): how the scenes' own cloudiness relates to the masked share.
+
+    A chip whose mask hides far more or less than its scenes report is where the
+    cloudiness filter and the mask disagree, i.e. where thresholds need care.
+    """
+    fractions = scene_mask_fraction(spark, data_dir, settings)
+    grids = (Tables(spark, data_dir).scenes.where(F.col("product") == raster.OPTICAL)
+             .select("scene_id", "origin_lon", "origin_lat", "cell_size")
+             .dropDuplicates(["scene_id"]))
+    joined = fractions.join(grids, "scene_id", "inner")
+    r = F.corr("cloudy_pct", "masked_fraction")
+    stats = joined.groupBy("origin_lon", "origin_lat", "cell_size").agg(
+        F.count("*").alias("scenes"), F.avg("cloudy_pct").alias("mean_cloudy_pct"),
+        F.avg("masked_fraction").alias("mean_masked_fraction"), r.alias("_r"),
+        F.var_pop("cloudy_pct").alias("_vc"), F.var_pop("masked_fraction").alias("_vm"))
+    usable_r = F.when((F.col("scenes") >= 3) & (F.col("_vc") > 0) & (F.col("_vm") > 0), F.col("_r"))
+    return stats.select("origin_lon", "origin_lat", "cell_size", "scenes", "mean_cloudy_pct",
+                        "mean_masked_fraction", usable_r.alias("r"))

@@ -308,3 +308,21 @@ SELECT c.site, coalesce(s.n, 0) AS n, s.bias, s.mae FROM catalog c LEFT JOIN (
   SELECT d.site, count(*) AS n, avg(w.TS - d.TS) AS bias, avg(abs(w.TS - d.TS)) AS mae
   FROM flux_daily d JOIN weather w USING (site, date)
   WHERE d.TS IS NOT NULL AND w.TS IS NOT NULL GROUP BY d.site) s USING (site)"""
+
+SCENE_CLOUDINESS_CALIBRATION_SQL = "WITH " + MASK_CTES + """,
+fractions AS (
+  SELECT m.scene_id, count(*) FILTER (WHERE cloudmask) / count(*) AS masked_fraction,
+         min(u.cloudy_pct) AS cloudy_pct
+  FROM masked m JOIN usable u USING (scene_id) GROUP BY m.scene_id
+),
+grids AS (
+  SELECT scene_id, min(origin_lon) AS origin_lon, min(origin_lat) AS origin_lat,
+         min(cell_size) AS cell_size
+  FROM scenes WHERE product = 'optical_sr' GROUP BY scene_id
+)
+SELECT origin_lon, origin_lat, cell_size, count(*) AS scenes, avg(cloudy_pct) AS mean_cloudy_pct,
+       avg(masked_fraction) AS mean_masked_fraction,
+       CASE WHEN count(*) >= 3 AND var_pop(cloudy_pct) > 0 AND var_pop(masked_fraction) > 0
+            THEN corr(cloudy_pct, masked_fraction) END AS r
+FROM fractions JOIN grids USING (scene_id)
+GROUP BY origin_lon, origin_lat, cell_size"""

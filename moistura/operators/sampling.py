@@ -23,6 +23,7 @@ PRODUCT_BANDS: dict[str, list[str]] = {
 }
 DEFAULT_TILE_DEGREES = 1.0
 BROADCAST_CANDIDATE_ROWS = 2_000_000
+BROADCAST_SITE_ROWS = 1_000_000
 
 
 def scene_footprints(scenes: DataFrame, pixels: DataFrame, product: str) -> DataFrame:
@@ -55,9 +56,12 @@ def site_scene_candidates(footprints: DataFrame, sites: DataFrame,
     scene_tiles = footprints.select(
         "*", F.explode(F.sequence(_tile(lon0, tile), _tile(lon1, tile))).alias("tx")
     ).select("*", F.explode(F.sequence(_tile(lat0, tile), _tile(lat1, tile))).alias("ty"))
-    site_tiles = sites.select("site", "longitude", "latitude", "start_date", "end_date",
-                              _tile(F.col("longitude"), tile).alias("tx"),
-                              _tile(F.col("latitude"), tile).alias("ty"))
+    # The site catalog is small and bounded; broadcasting it (after counting) keeps
+    # the pairs where the scenes are, so a tile crowded with scenes cannot skew a task.
+    site_tiles = broadcast_if_small(
+        sites.select("site", "longitude", "latitude", "start_date", "end_date",
+                     _tile(F.col("longitude"), tile).alias("tx"),
+                     _tile(F.col("latitude"), tile).alias("ty")), BROADCAST_SITE_ROWS)
     x = F.floor((F.col("longitude") - F.col("origin_lon")) / cs).cast("int")
     y = F.floor((F.col("latitude") - F.col("origin_lat")) / cs).cast("int")
     return (scene_tiles.join(site_tiles, ["tx", "ty"], "inner")

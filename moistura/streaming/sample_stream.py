@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moistura.functions.scalar import epoch_ms_to_date, nan_to_null
-from moistura.operators.sampling import PRODUCT_BANDS
+from moistura.operators.sampling import BROADCAST_SITE_ROWS, PRODUCT_BANDS, broadcast_if_small
 from moistura.schemas import SCENES, TABLES
 
 PIXEL_TABLE_OF = {"optical_sr": "optical_pixels", "radar_grd": "radar_pixels",
@@ -41,9 +41,10 @@ def stream_candidates(scenes: DataFrame, sites: DataFrame, reach: float = DEFAUL
     scene_tiles = (rows.withColumn("tx", F.explode(tiles("origin_lon")))
                    .withColumn("ty", F.explode(tiles("origin_lat")))
                    .withColumn("date", epoch_ms_to_date("time_ms")))
-    site_tiles = sites.select("site", "longitude", "latitude", "start_date", "end_date",
-                              F.floor(F.col("longitude") / tile).alias("tx"),
-                              F.floor(F.col("latitude") / tile).alias("ty"))
+    site_tiles = broadcast_if_small(
+        sites.select("site", "longitude", "latitude", "start_date", "end_date",
+                     F.floor(F.col("longitude") / tile).alias("tx"),
+                     F.floor(F.col("latitude") / tile).alias("ty")), BROADCAST_SITE_ROWS)
     cs = F.col("cell_size")
     x = F.floor((F.col("longitude") - F.col("origin_lon")) / cs).cast("int")
     y = F.floor((F.col("latitude") - F.col("origin_lat")) / cs).cast("int")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from moistura.functions.scalar import nan_to_null, parse_day_first_date
 from moistura.schemas import FEATURES
+from moistura.session import reliable_checkpoint
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 CALENDAR_START = "2017-03-28"
@@ -81,19 +82,21 @@ def align_sites(rows: DataFrame, splits: DataFrame, start: str = CALENDAR_START,
 
     A day keeps its features only when its target is present; rows outside the
     calendar are dropped, and two distinct rows on one calendar site-day fail
-    the job (checked inside the aggregation, so no extra pass over the data).
+    the job.
     """
     features = features or FEATURES
     cols = ["SWC", *features]
     in_calendar = rows.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    per_day = (in_calendar.groupBy("site", "date")
-               .agg(F.count("*").alias("_n"), F.first(F.struct(*cols)).alias("_r")))
-    guarded = per_day.select(
-        "site", "date",
-        F.when(F.col("_n") > 1,
-               F.raise_error(F.concat(F.lit("two different rows for one site and day: "),
-                                      F.col("site"), F.lit(" "), F.col("date").cast("string"))))
-        .otherwise(F.col("_r")).alias("_r"))
+    per_day = reliable_checkpoint(
+        in_calendar.groupBy("site", "date")
+        .agg(F.count("*").alias("_n"), F.first(F.struct(*cols)).alias("_r")))
+    # Checked eagerly: a plan that needs no feature column would otherwise drop
+    # the join, and the check with it. At most one row comes back.
+    clash = per_day.where(F.col("_n") > 1).select("site", "date").limit(1).collect()
+    if clash:
+        raise ValueError(f"two different rows for one site and day: {clash[0]['site']} "
+                         f"{clash[0]['date']}")
+    guarded = per_day.select("site", "date", "_r")
     labelled = guarded.where(F.col("_r.SWC").isNotNull())
     calendar = splits.select("site", "split", F.explode(
         F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date"))

@@ -145,3 +145,15 @@ def test_mask_near_sites_equals_full_mask_at_the_sites(spark):
     want = at_cells(full)
     assert {v[0] for v in want.values()} == {True, False}
     assert at_cells(near) == want
+
+
+def test_alignment_fails_on_two_rows_for_one_site_day(spark):
+    rows = spark.createDataFrame(
+        [("a", dt.date(2018, 1, 1), 10.0, 1.0), ("a", dt.date(2018, 1, 1), 11.0, 1.0),
+         ("a", dt.date(2021, 1, 1), 10.0, 1.0), ("a", dt.date(2021, 1, 1), 12.0, 1.0)],
+        "site string, date date, SWC double, TS double")
+    splits = spark.createDataFrame([("a", "train")], "site string, split string")
+    with pytest.raises(ValueError):
+        dataset.align_sites(rows, splits, features=["TS"]).count()
+    outside = rows.where(F.year("date") == 2021)
+    assert dataset.align_sites(outside, splits, features=["TS"]).where("SWC IS NOT NULL").count() == 0

@@ -10,14 +10,16 @@ recomputing their lineage.
 
 from __future__ import annotations
 
-import zlib
-from dataclasses import dataclass
-
+import hashlib
+import json
 import sys
+import zlib
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +58,7 @@ class TrainConfig:
     mask_unobserved: bool = True
     restore_best: bool = True
     seed: int = 42
+    progress_every: int = 5
 
 
 def _arrays(pdf: pd.DataFrame):
@@ -128,6 +131,34 @@ def spread_by_site(sequences: DataFrame) -> DataFrame:
     return reliable_checkpoint(sequences.repartition(parts, "site"))
 
 
+PROGRESS_SCHEMA = T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("epoch", T.LongType()),
+    T.StructField("state", T.StringType()),
+])
+
+
+def _progress_key(cfg: TrainConfig, n_train: int, baseline: float) -> str:
+    """Identifies a training run: the configuration and a fingerprint of its data."""
+    return hashlib.sha256(json.dumps([asdict(cfg), n_train, repr(baseline)]).encode()).hexdigest()[:16]
+
+
+def save_progress(spark, path: str, key: str, epoch: int, state: dict) -> None:
+    """Replace the stored progress of a run with the state after ``epoch`` (a few KB)."""
+    row = [(key, epoch, json.dumps(state))]
+    spark.createDataFrame(row, PROGRESS_SCHEMA).write.mode("overwrite").json(path)
+
+
+def load_progress(spark, path: str, key: str) -> dict | None:
+    """The stored state of the same run, if any."""
+    try:
+        rows = spark.read.schema(PROGRESS_SCHEMA).json(path).where(F.col("key") == key).collect()
+    except AnalysisException:
+        return None
+    if not rows:
+        return None
+    return json.loads(max(rows, key=lambda r: r["epoch"])["state"])
+
+
 def _reduce(sequences: DataFrame, fn) -> dict[int, float]:
     rows = (sequences.select("site", "split", "x", "y", "observed").mapInPandas(fn, GRAD_SCHEMA)
             .groupBy("pos").agg(F.sum("value").alias("value")).collect())
@@ -154,7 +185,8 @@ def evaluate_mae(sequences: DataFrame, flat: np.ndarray, shape: lstm.ModelShape,
     return loss / count if count else None
 
 
-def train(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig()):
+def train(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig(),
+          progress_dir: str | None = None):
     """Fit on the ``train`` split, monitor on ``validation``.
 
     Returns the flat weights, the per-epoch history rows and the mean observed
@@ -162,6 +194,11 @@ def train(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig())
     weights of the epoch with the lowest validation MAE are kept, the untrained
     constant model (epoch 0) included. The validation error of the weights after
     an epoch is computed in the first gradient job of the next epoch.
+
+    With ``progress_dir`` the state after every ``progress_every`` epochs and
+    after the last (weights, optimiser moments, best epoch, history) is saved,
+    and a rerun of the same run resumes after the last saved epoch instead of
+    starting over.
     """
     shape = lstm.ModelShape(features, cfg.units)
     train_seq = spread_by_site(sequences.where(F.col("split") == TRAIN))
@@ -176,6 +213,18 @@ def train(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig())
     best = (None, flat.copy(), 0)
     step = 0
     pending = None
+    first_epoch = 1
+    key = _progress_key(cfg, n_train, baseline)
+    spark = sequences.sparkSession
+    saved = load_progress(spark, progress_dir, key) if progress_dir else None
+    if saved is not None:
+        flat = np.array(saved["flat"])
+        if saved["m"] is not None:
+            opt.m, opt.v = np.array(saved["m"]), np.array(saved["v"])
+        opt.t = saved["t"]
+        best = (saved["best_mae"], np.array(saved["best_flat"]), saved["best_epoch"])
+        history, step, pending = saved["history"], saved["step"], saved["pending"]
+        first_epoch = saved["epoch"] + 1
 
     def settle(val_out, weights):
         nonlocal best
@@ -186,7 +235,7 @@ def train(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig())
         if val_mae is not None and (best[0] is None or val_mae < best[0]):
             best = (val_mae, weights, pending + 1 if pending is not None else 0)
 
-    for epoch in range(1, cfg.epochs + 1):
+    for epoch in range(first_epoch, cfg.epochs + 1):
         losses, rate = [], cfg.base_rate
         for b in range(n_batches):
             batch = train_seq.where(_batch_of(epoch, n_batches, cfg.seed) == b)
@@ -212,6 +261,12 @@ def train(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig())
         history.append({"epoch": epoch, "steps": step, "learning_rate": rate,
                         "loss": float(np.mean(losses)) if losses else None, "val_mae": None})
         pending = epoch - 1
+        if progress_dir and (epoch % cfg.progress_every == 0 or epoch == cfg.epochs):
+            save_progress(spark, progress_dir, key, epoch, {
+                "flat": flat.tolist(), "m": opt.m.tolist() if opt.m is not None else None,
+                "v": opt.v.tolist() if opt.v is not None else None, "t": opt.t,
+                "best_mae": best[0], "best_flat": best[1].tolist(), "best_epoch": best[2],
+                "history": history, "step": step, "pending": pending, "epoch": epoch})
     if has_val:
         settle(_reduce(val_seq, _gradient_task(flat, shape, cfg, step, train=False)), flat.copy())
     if cfg.restore_best and has_val and best[0] is not None:

@@ -117,7 +117,8 @@ def fit(spark: SparkSession, data_dir: str, val_sites=None, test_sites=None,
         settings: Settings = DEFAULT, config: model.TrainConfig = model.TrainConfig()):
     """Train on train sites, monitor on validation; save weights and history; return both."""
     sequences = model_sequences(spark, data_dir, val_sites, test_sites, settings)
-    flat, history, baseline = model.train(sequences, len(FEATURES), config)
+    progress = workspace(spark, f"{settings.project_name}_model_progress")
+    flat, history, baseline = model.train(sequences, len(FEATURES), config, progress_dir=progress)
     history_df = spark.createDataFrame(history, schema=HISTORY)
     write_table(history_df, workspace(spark, f"{settings.project_name}_model_history"))
     weights = spark.createDataFrame(

@@ -56,12 +56,12 @@ def site_scene_candidates(footprints: DataFrame, sites: DataFrame,
     scene_tiles = footprints.select(
         "*", F.explode(F.sequence(_tile(lon0, tile), _tile(lon1, tile))).alias("tx")
     ).select("*", F.explode(F.sequence(_tile(lat0, tile), _tile(lat1, tile))).alias("ty"))
-    # The site catalog is small and bounded; broadcasting it (after counting) keeps
-    # the pairs where the scenes are, so a tile crowded with scenes cannot skew a task.
-    site_tiles = broadcast_if_small(
-        sites.select("site", "longitude", "latitude", "start_date", "end_date",
-                     _tile(F.col("longitude"), tile).alias("tx"),
-                     _tile(F.col("latitude"), tile).alias("ty")), BROADCAST_SITE_ROWS)
+    # Pass ``sites`` through ``site_catalog_side`` (or any broadcast-hinted catalog): the
+    # pairs are then made where the scenes are, so a tile crowded with scenes cannot
+    # skew a task.
+    site_tiles = sites.select("site", "longitude", "latitude", "start_date", "end_date",
+                              _tile(F.col("longitude"), tile).alias("tx"),
+                              _tile(F.col("latitude"), tile).alias("ty"))
     x = F.floor((F.col("longitude") - F.col("origin_lon")) / cs).cast("int")
     y = F.floor((F.col("latitude") - F.col("origin_lat")) / cs).cast("int")
     return (scene_tiles.join(site_tiles, ["tx", "ty"], "inner")
@@ -72,6 +72,15 @@ def site_scene_candidates(footprints: DataFrame, sites: DataFrame,
             .select("site", "product", "scene_id", "time_ms", "date", "x", "y"))
 
 
+def site_catalog_side(catalog: DataFrame, max_rows: int = BROADCAST_SITE_ROWS) -> DataFrame:
+    """Checkpoint the site catalog once per job and hint it for broadcast when its count allows.
+
+    The hint survives later projections, so every tile join of the job reuses
+    this one count.
+    """
+    return broadcast_if_small(catalog, max_rows)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_CANDIDATE_ROWS) -> DataFrame:
     """Checkpoint a derived side and broadcast it only when its row count is within bounds."""
     df = reliable_checkpoint(df)

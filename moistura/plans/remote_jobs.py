@@ -30,8 +30,9 @@ MASKED_OPTICAL = T.StructType([
 
 def checkpointed_catalog(spark: SparkSession, data_dir: str,
                          settings: Settings = DEFAULT) -> DataFrame:
-    """The probe site catalog, materialised once in the checkpoint folder."""
-    return reliable_checkpoint(catalog_plan(spark, data_dir, settings))
+    """The probe site catalog, materialised once in the checkpoint folder and hinted for
+    broadcast when its counted size allows."""
+    return sampling.site_catalog_side(catalog_plan(spark, data_dir, settings))
 
 
 def _gate(catalog: DataFrame, first_day: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moistura.functions.scalar import epoch_ms_to_date, nan_to_null
-from moistura.operators.sampling import BROADCAST_SITE_ROWS, PRODUCT_BANDS, broadcast_if_small
+from moistura.operators.sampling import PRODUCT_BANDS
 from moistura.schemas import SCENES, TABLES
 
 PIXEL_TABLE_OF = {"optical_sr": "optical_pixels", "radar_grd": "radar_pixels",
@@ -41,10 +41,9 @@ def stream_candidates(scenes: DataFrame, sites: DataFrame, reach: float = DEFAUL
     scene_tiles = (rows.withColumn("tx", F.explode(tiles("origin_lon")))
                    .withColumn("ty", F.explode(tiles("origin_lat")))
                    .withColumn("date", epoch_ms_to_date("time_ms")))
-    site_tiles = broadcast_if_small(
-        sites.select("site", "longitude", "latitude", "start_date", "end_date",
-                     F.floor(F.col("longitude") / tile).alias("tx"),
-                     F.floor(F.col("latitude") / tile).alias("ty")), BROADCAST_SITE_ROWS)
+    site_tiles = sites.select("site", "longitude", "latitude", "start_date", "end_date",
+                              F.floor(F.col("longitude") / tile).alias("tx"),
+                              F.floor(F.col("latitude") / tile).alias("ty"))
     cs = F.col("cell_size")
     x = F.floor((F.col("longitude") - F.col("origin_lon")) / cs).cast("int")
     y = F.floor((F.col("latitude") - F.col("origin_lat")) / cs).cast("int")
@@ -73,7 +72,11 @@ def long_pixels(spark: SparkSession, pixel_dirs: dict[str, str]) -> DataFrame:
 def start(spark: SparkSession, scenes_dir: str, pixel_dirs: dict[str, str], sites: DataFrame,
           output_dir: str, checkpoint_dir: str, reach: float = DEFAULT_REACH,
           available_now: bool = True):
-    """Start the extraction; samples are appended to the Parquet table at ``output_dir``."""
+    """Start the extraction; samples are appended to the Parquet table at ``output_dir``.
+
+    ``sites`` is the fixed catalog, best passed through ``sampling.site_catalog_side``
+    so the stream-static join broadcasts it.
+    """
     scenes = spark.readStream.schema(SCENES).parquet(scenes_dir)
     joined = (stream_candidates(scenes, sites, reach)
               .join(long_pixels(spark, pixel_dirs), ["scene_id", "x", "y"], "inner")

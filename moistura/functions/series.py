@@ -81,3 +81,19 @@ def smooth_series(df: DataFrame, cols: list[str], size: int = 15, lead: int = 3,
     for c in cols:
         df = df.withColumn(c + suffix, F.when(F.count(c).over(frame) == size, F.avg(c).over(frame)))
     return df
+
+
+def fill_calendar_gaps(daily: DataFrame, keys: list[str], date_col: str = "date") -> DataFrame:
+    """Add the missing days between each key's first and last day, with null values.
+
+    A ``lead`` window over each key's days (daily grain, so bounded) finds the
+    gaps; only gap days are generated, so the source of ``daily`` is not read a
+    second time to learn the spans.
+    """
+    w = Window.partitionBy(*keys).orderBy(date_col)
+    nxt = F.lead(date_col).over(w)
+    gaps = (daily.select(*keys, F.col(date_col), nxt.alias("_next"))
+            .where(F.datediff("_next", date_col) > 1)
+            .select(*keys, F.explode(F.sequence(F.date_add(date_col, 1),
+                                                F.date_sub("_next", 1))).alias(date_col)))
+    return daily.unionByName(gaps, allowMissingColumns=True)

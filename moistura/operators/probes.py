@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moistura.functions.scalar import is_good_reading
-from moistura.functions.series import daily_calendar
+from moistura.functions.series import daily_calendar, fill_calendar_gaps
 
 SOIL_MOISTURE = "soil_moisture"
 SOIL_TEMPERATURE = "soil_temperature"
@@ -63,10 +63,7 @@ def sensor_daily_means(good: DataFrame, keys: list[str] | None = None) -> DataFr
     keys = keys or SENSOR_KEYS
     daily = (good.groupBy(*keys, F.to_date("ts").alias("date"))
              .agg(F.count("*").alias("n"), F.avg("value").alias("mean_value")))
-    spans = daily.groupBy(*keys).agg(F.min("date").alias("start_date"),
-                                     F.max("date").alias("end_date"))
-    dense = daily_calendar(spans, keys)
-    return (dense.join(daily, [*keys, "date"], "left")
+    return (fill_calendar_gaps(daily, keys)
             .select(*keys, "date", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
                     "mean_value"))
 

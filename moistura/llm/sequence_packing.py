@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
+import struct
 import sys
 import zlib
 from collections.abc import Iterator
@@ -29,43 +31,49 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Documents packed together: enough to fill sequences evenly, few enough for one task.
 GROUP_DOCUMENTS = 2000
 #: Distinct words whose token ids a task remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
+
+
+#: Lower-cased words of printable ASCII and Latin letters, and how the tokenizer parts them.
+_LATIN = "a-zß-öø-\u024f"
+_PLAIN_WORD = re.compile(f"[!-~{_LATIN}]+")
+_PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LATIN}]+|[0-9]|[^0-9{_LATIN}]+")
+#: Byte-level vocabularies write a byte as the Latin-1 character if that is visible, else as the next one from U+0100 on.
+_HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)]
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
 class WordIds(dict):
     """Token ids of white-space separated words, as little-endian 32-bit numbers.
 
-    Only for tokenizers that drop white space and never join words across it:
-    there a text's ids are those of its words in a row. Special tokens' names
-    are ordinary text.
+    For the ``word_bpe_49k`` tokenizer, which lower-cases, drops white space and
+    never joins words across it: a text's ids are those of its words in a row.
+    Words in Latin letters go straight to its merge table, any others through
+    the whole tokenizer. Special tokens' names are ordinary text.
     """
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.between, self.name = max((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items())
-
-    def _learn(self, words: list[bytes], special: bool) -> None:
-        """Tokenize words in one call, with a special token between them if that can't be part of a word."""
-        self.tokenizer.encode_special_tokens = not special
-        ids = np.array(self.tokenizer.encode(f" {self.name} ".encode().join(words).decode(), add_special_tokens=False).ids, dtype="<u4")
-        data, ends = ids.tobytes(), [*np.flatnonzero(ids == self.between).tolist(), len(ids)] if special else [len(ids)]
-        start = 0
-        for word, end in zip(words, ends, strict=True):
-            self[word] = data[4 * start:4 * end]
-            start = end + 1
+        self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        lowered = text.lower()
+        if _PLAIN_WORD.fullmatch(lowered):
+            parts = (part.encode().decode("latin-1").translate(_BYTE_SIGNS) for part in _PARTS.findall(lowered))
+            ids = [token.id for part in parts for token in self.merges.tokenize(part)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        found = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
     def encode(self, text: str | None) -> bytes:
-        words = text.encode().split() if isinstance(text, str) else []  # bytes part at ASCII white space only
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        new = [word for word in set(words) if word not in self]
-        if plain := [word for word in new if b"<|" not in word]:
-            self._learn(plain, special=True)
-        for word in new:
-            if b"<|" in word:
-                self._learn([word], special=False)
-        return b"".join(map(self.__getitem__, words))
+        # Bytes are parted at ASCII white space only.
+        return b"".join(map(self.__getitem__, text.encode().split())) if isinstance(text, str) else b""
 
 
 def _word_ids(tokenizer_json: str) -> WordIds:
@@ -159,9 +167,12 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENC
         rests = np.flatnonzero(lengths < capacity)
         windows = [[i] for i in np.flatnonzero(lengths == capacity)] + [
             rests[window].tolist() for window in pack(lengths[rests].tolist(), capacity)]
-        for number, window in enumerate(windows):
-            pieces.loc[window, "sequence_id"] = key[0] + groups * number
-            pieces.loc[window, "offset"] = np.cumsum(lengths[window]) - lengths[window]
+        order, counts = np.concatenate(windows), [len(window) for window in windows]
+        before = np.cumsum(lengths[order]) - lengths[order]
+        sequence, offset = np.empty((2, len(pieces)), dtype=np.int64)
+        sequence[order] = key[0] + groups * np.repeat(np.arange(len(windows)), counts)
+        offset[order] = before - np.repeat(before[np.cumsum([0, *counts[:-1]])], counts)
+        pieces["sequence_id"], pieces["offset"] = sequence, offset
         return pieces.drop(columns="pack_group")
 
     pieces = _pieces(docs, tokenizer_json, capacity, keep_ids)

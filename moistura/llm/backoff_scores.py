@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moistura.llm.frequent import most_frequent
 from moistura.llm.tables import read_corpus
 from moistura.llm.words import slices, word_hashes
 
@@ -39,10 +40,8 @@ def _word_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
             yield pd.DataFrame({"word": words.view(np.int64), "n": n})
 
     counts = docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    # One row of the total comes with the words, so that the texts are read once.
-    rows = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - 1).collect()
     total = docs.select(F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")).alias("n")).where("n > 0").agg(F.sum("n")).first()[0]
-    return np.array([(w, n) for w, n in rows], dtype=np.int64).reshape(-1, 2), total or 0
+    return most_frequent(counts, VOCABULARY - 1), total or 0
 
 
 class Vocabulary:

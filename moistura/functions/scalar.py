@@ -47,8 +47,9 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def coerce_numeric(c: str | Column) -> Column:
-    """Unparseable or NaN value to null."""
-    return nan_to_null(_col(c).try_cast("double"))
+    """Text of a plain decimal number to double; anything else, ``NaN`` and ``41.5d`` too, to null."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
 
 
 def sentinel_to_null(c: str | Column, sentinel: float = MISSING_SENTINEL) -> Column:

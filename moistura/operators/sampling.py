@@ -27,12 +27,16 @@ BROADCAST_SITE_ROWS = 1_000_000
 
 
 def scene_footprints(scenes: DataFrame, pixels: DataFrame, product: str) -> DataFrame:
-    """One row per distinct scene of ``product`` with its day and pixel extent."""
+    """One row per scene of ``product`` with its day and pixel extent.
+
+    A scene listed more than once counts by its earliest time.
+    """
     extent = pixels.groupBy("scene_id").agg(F.min("x").alias("x0"), F.max("x").alias("x1"),
                                             F.min("y").alias("y0"), F.max("y").alias("y1"))
     rows = (scenes.where(F.col("product") == product)
-            .select("product", "scene_id", "time_ms", "origin_lon", "origin_lat", "cell_size")
-            .dropDuplicates())
+            .groupBy("product", "scene_id")
+            .agg(F.min(F.struct("time_ms", "origin_lon", "origin_lat", "cell_size")).alias("first"))
+            .select("product", "scene_id", "first.*"))
     return (rows.join(extent, "scene_id", "inner")
             .withColumn("date", epoch_ms_to_date("time_ms")))
 

@@ -256,7 +256,8 @@ def vegetation_index_daily(spark: SparkSession, data_dir: str,
 
 def dry_day_streaks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Consecutive dry days per site from remote daily precipitation."""
-    weather = remote_weather_daily(spark, data_dir, settings)
+    sites = checkpointed_catalog(spark, data_dir, settings)
+    weather = remote_daily(spark, data_dir, sites, ["P"], settings)
     return dry_days(weather.select("site", "date", "P"), "P").select("site", "date", "DD")
 
 

@@ -60,9 +60,11 @@ masked AS (
 
 SAMPLE_CTES = CATALOG_CTES + """,
 scene_rows AS (
-  SELECT DISTINCT product, scene_id, time_ms, origin_lon, origin_lat, cell_size,
+  SELECT product, scene_id, time_ms, origin_lon, origin_lat, cell_size,
          CAST(make_timestamp(time_ms * 1000) AS DATE) AS date
   FROM scenes
+  QUALIFY row_number() OVER (PARTITION BY product, scene_id
+                             ORDER BY time_ms, origin_lon, origin_lat, cell_size) = 1
 ),
 site_cells AS (
   SELECT c.site, c.start_date, c.end_date, c.longitude, c.latitude, s.*,

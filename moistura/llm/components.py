@@ -27,13 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
                                 .where("a is not null and b is not null and a <> b").distinct())
     state = None
     while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.selectExpr("inline(array(struct(a, b), struct(b as a, a as b)))")
         large = _hang_on_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         small = _hang_on_least(large)
         edges = reliable_checkpoint(
-            small.select("a", F.col("least").alias("b"))
-            .union(small.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")))
-            .distinct())
+            small.selectExpr("inline(array(struct(a, least as b), struct(b as a, least as b)))").where("a <> b").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

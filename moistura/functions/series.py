@@ -86,14 +86,14 @@ def smooth_series(df: DataFrame, cols: list[str], size: int = 15, lead: int = 3,
 def fill_calendar_gaps(daily: DataFrame, keys: list[str], date_col: str = "date") -> DataFrame:
     """Add the missing days between each key's first and last day, with null values.
 
-    A ``lead`` window over each key's days (daily grain, so bounded) finds the
-    gaps; only gap days are generated, so the source of ``daily`` is not read a
-    second time to learn the spans.
+    A ``lead`` window over each key's days (daily grain, so bounded) stretches
+    every row up to the day before the next one; the added days keep the keys
+    only. The source of ``daily`` is read once.
     """
-    w = Window.partitionBy(*keys).orderBy(date_col)
-    nxt = F.lead(date_col).over(w)
-    gaps = (daily.select(*keys, F.col(date_col), nxt.alias("_next"))
-            .where(F.datediff("_next", date_col) > 1)
-            .select(*keys, F.explode(F.sequence(F.date_add(date_col, 1),
-                                                F.date_sub("_next", 1))).alias(date_col)))
-    return daily.unionByName(gaps, allowMissingColumns=True)
+    following = F.date_sub(F.lead(date_col).over(Window.partitionBy(*keys).orderBy(date_col)), 1)
+    days = F.sequence(F.col(date_col), F.greatest(F.col(date_col), following))
+    stretched = daily.withColumn("_days", days).select("*", F.explode_outer("_days").alias("_day"))
+    own = F.col("_day").eqNullSafe(F.col(date_col))
+    return stretched.select(*[
+        F.col("_day").alias(c) if c == date_col else F.col(c) if c in keys else F.when(own, F.col(c)).alias(c)
+        for c in daily.columns])

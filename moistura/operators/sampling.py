@@ -22,8 +22,8 @@ PRODUCT_BANDS: dict[str, list[str]] = {
     "reanalysis_daily": ["mean_2m_air_temperature", "total_precipitation"],
 }
 DEFAULT_TILE_DEGREES = 1.0
-BROADCAST_CANDIDATE_ROWS = 2_000_000
-BROADCAST_SITE_ROWS = 1_000_000
+#: Size up to which a derived side of a join is broadcast.
+BROADCAST_BYTES = 64 << 20
 
 
 def scene_footprints(scenes: DataFrame, pixels: DataFrame, product: str) -> DataFrame:
@@ -76,19 +76,20 @@ def site_scene_candidates(footprints: DataFrame, sites: DataFrame,
             .select("site", "product", "scene_id", "time_ms", "date", "x", "y"))
 
 
-def site_catalog_side(catalog: DataFrame, max_rows: int = BROADCAST_SITE_ROWS) -> DataFrame:
-    """Checkpoint the site catalog once per job and hint it for broadcast when its count allows.
+def site_catalog_side(catalog: DataFrame) -> DataFrame:
+    """Checkpoint the site catalog once per job and hint it for broadcast when its size allows.
 
     The hint survives later projections, so every tile join of the job reuses
-    this one count.
+    this one measurement.
     """
-    return broadcast_if_small(catalog, max_rows)
+    return broadcast_if_small(catalog)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_CANDIDATE_ROWS) -> DataFrame:
-    """Checkpoint a derived side and broadcast it only when its row count is within bounds."""
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Checkpoint a derived side and broadcast it only when its rows, as text, fit in ``max_bytes``."""
     df = reliable_checkpoint(df)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def sample_at_sites(footprints: DataFrame, pixels: DataFrame, sites: DataFrame,

@@ -1,8 +1,7 @@
 """Model-data and model jobs over the model's input sheet.
 
-Held-out sites are explicit lists; when none are given, the jobs hold out the
-first site (by name) for validation and the second for testing, so runs over
-the same sheet are repeatable.
+Held-out sites are explicit lists; when none are given, ``default_held_out``
+chooses them by name, so runs over the same sheet are repeatable.
 """
 
 from __future__ import annotations
@@ -35,15 +34,17 @@ def read_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_held_out(raw: DataFrame, start: str = dataset.CALENDAR_START,
                      end: str = dataset.CALENDAR_END) -> tuple[list[str], list[str]]:
-    """First site by name with labelled days in the calendar for validation, second for testing.
+    """Of the sites with labelled days in the calendar, the first by name for validation, the second for testing.
 
-    Only two names reach the driver.
+    At least one such site stays for training: of two, the first is for testing
+    and none for validation; a single one is not held out. Only three names
+    reach the driver.
     """
     rows = dataset.valid_rows(dataset.parse_training_rows(raw))
     labelled = rows.where(F.col("SWC").isNotNull()
                           & F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    names = [r["site"] for r in labelled.select("site").distinct().orderBy("site").limit(2).collect()]
-    return names[:1], names[1:2]
+    names = [r["site"] for r in labelled.select("site").distinct().orderBy("site").limit(3).collect()]
+    return names[:len(names) // 3], names[len(names) // 3:len(names) - 1][:1]
 
 
 def _held_out(raw: DataFrame, val_sites, test_sites):

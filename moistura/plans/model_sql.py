@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) for the model-data jobs.
 
 The held-out sites follow the jobs' default rule: among sites with a labelled
-day inside the calendar, the first by name is validation and the second test.
+day inside the calendar, the first by name is validation and the second test;
+of only two, the first is test, and a single one stays in training.
 """
 
 from moistura.schemas import FEATURES
@@ -21,12 +22,13 @@ valid AS (SELECT * FROM parsed WHERE date IS NOT NULL)"""
 
 SPLIT_CTE = PARSED_CTE + """,
 labelled_sites AS (
-  SELECT site, row_number() OVER (ORDER BY site) AS k FROM (
+  SELECT site, row_number() OVER (ORDER BY site) AS k, count(*) OVER () AS n FROM (
     SELECT DISTINCT site FROM valid
     WHERE SWC IS NOT NULL AND date BETWEEN DATE '2017-03-28' AND DATE '2020-07-09')
 ),
 splits AS (
-  SELECT s.site, CASE WHEN l.k = 1 THEN 'validation' WHEN l.k = 2 THEN 'test' ELSE 'train' END AS split
+  SELECT s.site, CASE WHEN l.n > 2 AND l.k = 1 THEN 'validation'
+                      WHEN l.k = least(2, l.n - 1) THEN 'test' ELSE 'train' END AS split
   FROM (SELECT DISTINCT ID AS site FROM training_table) s LEFT JOIN labelled_sites l USING (site)
 )"""
 

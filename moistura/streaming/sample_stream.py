@@ -1,92 +1,61 @@
 """Extract station point samples continuously as scenes and pixels arrive.
 
-Scene rows and pixel rows are two independent streams in any order: a pixel
-may arrive before its scene. Scenes (de-duplicated) meet the fixed site
-catalog through the same tile-key equi-join as the batch extraction, giving
-the candidate cell of each site in each scene; candidates and long-form
-pixels then meet in a stream-stream inner join on ``(scene_id, x, y)``, whose
-state keeps each side until its partner arrives. The Parquet file sink is
-exactly-once, so a restart from the checkpoint neither loses nor repeats a
-sample.
-
-Without the scene's pixel extent (pixels may not have arrived yet), sites are
-paired with a scene when their cell lies within ``reach`` degrees north-east
-of the scene origin; scenes larger than that are not sampled in this mode.
+Scene rows and pixel rows land in folders in any order: a pixel may arrive
+before its scene. Each micro-batch only says which scenes got new rows; those
+scenes are then sampled from the landed tables by the batch extraction, so a
+sample appears once both sides are there, whatever the scene's size. No join
+state is kept. Samples go to a change log whose partition belongs to the batch,
+so a restart neither loses nor repeats any.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from moistura.functions.scalar import epoch_ms_to_date, nan_to_null
-from moistura.operators.sampling import PRODUCT_BANDS
+from moistura.operators import sampling
 from moistura.schemas import SCENES, TABLES
+from moistura.streaming import sinks
 
 PIXEL_TABLE_OF = {"optical_sr": "optical_pixels", "radar_grd": "radar_pixels",
                   "thermal_lst": "thermal_pixels", "reanalysis_daily": "reanalysis_pixels"}
-DEFAULT_REACH = 1.0
-
-
-def stream_candidates(scenes: DataFrame, sites: DataFrame, reach: float = DEFAULT_REACH,
-                      tile: float = 1.0) -> DataFrame:
-    """Per arriving scene: each catalog site's cell, for sites within reach and inside their dates."""
-    rows = (scenes.where(F.col("product").isin(list(PRODUCT_BANDS)))
-            .select("product", "scene_id", "time_ms", "origin_lon", "origin_lat", "cell_size")
-            .dropDuplicates())
-
-    def tiles(c):
-        return F.sequence(F.floor(F.col(c) / tile), F.floor((F.col(c) + reach) / tile))
-
-    scene_tiles = (rows.withColumn("tx", F.explode(tiles("origin_lon")))
-                   .withColumn("ty", F.explode(tiles("origin_lat")))
-                   .withColumn("date", epoch_ms_to_date("time_ms")))
-    site_tiles = sites.select("site", "longitude", "latitude", "start_date", "end_date",
-                              F.floor(F.col("longitude") / tile).alias("tx"),
-                              F.floor(F.col("latitude") / tile).alias("ty"))
-    cs = F.col("cell_size")
-    x = F.floor((F.col("longitude") - F.col("origin_lon")) / cs).cast("int")
-    y = F.floor((F.col("latitude") - F.col("origin_lat")) / cs).cast("int")
-    return (scene_tiles.join(site_tiles, ["tx", "ty"], "inner")
-            .withColumn("x", x).withColumn("y", y)
-            .where((F.col("x") >= 0) & (F.col("y") >= 0)
-                   & (F.col("date") >= F.col("start_date")) & (F.col("date") < F.col("end_date")))
-            .select("site", "product", "scene_id", "time_ms", "date", "x", "y"))
-
-
-def long_pixels(spark: SparkSession, pixel_dirs: dict[str, str]) -> DataFrame:
-    """The union of the product pixel streams in long form ``(scene_id, x, y, band, value)``."""
-    parts = []
-    for product, path in pixel_dirs.items():
-        table = PIXEL_TABLE_OF[product]
-        bands = PRODUCT_BANDS[product]
-        px = spark.readStream.schema(TABLES[table]).parquet(path)
-        px = px.select("scene_id", "x", "y", *[nan_to_null(b).alias(b) for b in bands])
-        parts.append(px.unpivot(["scene_id", "x", "y"], bands, "band", "value"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+SAMPLE_KEYS = ["site", "product", "scene_id", "band"]
+SAMPLES = T.StructType([
+    T.StructField("site", T.StringType()), T.StructField("product", T.StringType()),
+    T.StructField("scene_id", T.StringType()), T.StructField("time_ms", T.LongType()),
+    T.StructField("date", T.DateType()), T.StructField("band", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+])
 
 
 def start(spark: SparkSession, scenes_dir: str, pixel_dirs: dict[str, str], sites: DataFrame,
-          output_dir: str, checkpoint_dir: str, reach: float = DEFAULT_REACH,
-          available_now: bool = True):
-    """Start the extraction; samples are appended to the Parquet table at ``output_dir``.
+          output_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Start the extraction; the samples of every scene touched by a batch are stored anew.
 
-    ``sites`` is the fixed catalog, best passed through ``sampling.site_catalog_side``
-    so the stream-static join broadcasts it.
+    ``sites`` is the fixed catalog, best passed through ``sampling.site_catalog_side``.
     """
-    scenes = spark.readStream.schema(SCENES).parquet(scenes_dir)
-    joined = (stream_candidates(scenes, sites, reach)
-              .join(long_pixels(spark, pixel_dirs), ["scene_id", "x", "y"], "inner")
-              .select("site", "product", "scene_id", "time_ms", "date", "band", "value"))
-    writer = (joined.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).option("path", output_dir))
+    landed = {scenes_dir: SCENES} | {path: TABLES[PIXEL_TABLE_OF[p]] for p, path in pixel_dirs.items()}
+    arrivals = reduce(DataFrame.union, [spark.readStream.schema(schema).parquet(path).select("scene_id")
+                                        for path, schema in landed.items()])
+
+    def extract(batch: DataFrame, batch_id: int) -> None:
+        touched = sampling.broadcast_if_small(batch.distinct())
+        of_touched = lambda path: spark.read.schema(landed[path]).parquet(path).join(touched, "scene_id", "left_semi")
+        scenes, parts = of_touched(scenes_dir), []
+        for product, path in pixel_dirs.items():
+            pixels, bands = of_touched(path), sampling.PRODUCT_BANDS[product]
+            footprints = sampling.scene_footprints(scenes, pixels, product)
+            parts.append(sampling.to_long(sampling.sample_at_sites(footprints, pixels, sites, bands), bands))
+        sinks.append_changes(reduce(DataFrame.unionByName, parts).select(*SAMPLES.fieldNames()), batch_id, output_dir)
+
+    writer = arrivals.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(extract)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def samples(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Samples committed so far (the sink's log hides files of unfinished batches)."""
-    return spark.read.parquet(output_dir)
+    """Samples as of the last committed batch."""
+    changes = sinks.read_changes(spark, output_dir, SAMPLES)
+    return sinks.latest_rows(changes, SAMPLE_KEYS).select(*SAMPLES.fieldNames())

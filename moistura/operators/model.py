@@ -1,10 +1,10 @@
 """Data-parallel training and scoring of the sequence model on Spark.
 
-Each training step is one Spark job: every task runs the NumPy forward and
-backward pass over its own sites (``mapInPandas``, Arrow batches) and emits
-partial gradient sums as ``(pos, value)`` rows; a grouped sum reduces them, so
-only the ~1,000-number gradient reaches the driver, which applies Adam. The
-training sequences are checkpointed once so every step reads them without
+Each epoch is one Spark job: every task takes many optimiser steps over windows
+of its own sites' days with the NumPy model (``mapInPandas``, Arrow batches) and
+emits its weights as ``(pos, value)`` rows, weighted by the days it learned
+from. A grouped sum averages them, so only ~1,000 numbers reach the driver. The
+training sequences are checkpointed once so every epoch reads them without
 recomputing their lineage.
 """
 
@@ -37,6 +37,8 @@ LOSS_POS = -1
 COUNT_POS = -2
 VAL_LOSS_POS = -3
 VAL_COUNT_POS = -4
+STEPS_POS = -5
+TASKS_POS = -6
 GRAD_SCHEMA = T.StructType([T.StructField("pos", T.IntegerType()),
                             T.StructField("value", T.DoubleType())])
 
@@ -54,7 +56,7 @@ class TrainConfig:
     half_cycle: int = 250
     mode: str = "triangular"
     gamma: float = 1.0
-    sites_per_step: int = 32
+    window_days: int = 64
     mask_unobserved: bool = True
     restore_best: bool = True
     seed: int = 42
@@ -72,49 +74,46 @@ def _site_rng(seed: int, step: int, site: str) -> np.random.Generator:
     return np.random.default_rng([seed, step, zlib.crc32(site.encode("utf-8"))])
 
 
-def _gradient_task(flat: np.ndarray, shape: lstm.ModelShape, cfg: TrainConfig, step: int,
-                   train: bool):
-    """Build the per-partition function returning partial sums of loss, count and gradient.
+def _epoch_task(flat: np.ndarray, shape: lstm.ModelShape, cfg: TrainConfig, step: int, train: bool,
+                mean: float = 0.0, scale: float = 1.0):
+    """Build the per-partition function returning sums of loss, count and weights.
 
-    Training rows contribute to the gradient; validation rows riding in the same
-    job only add their absolute error (no dropout), so monitoring costs no extra job.
+    Targets are scaled by ``mean`` and ``scale``. Training rows move the task's
+    weights, one step per window of days that has an observation; validation
+    rows riding in the same job only add the absolute error of ``flat``.
     """
 
     def run(batches):
-        params = lstm.unflatten(flat, shape)
-        total = np.zeros(shape.size())
+        start, mine, opt, steps = lstm.unflatten(flat, shape), flat.copy(), lstm.Adam(), 0
         sums = {LOSS_POS: 0.0, COUNT_POS: 0.0, VAL_LOSS_POS: 0.0, VAL_COUNT_POS: 0.0}
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            is_val = (pdf["split"] == VALIDATION).to_numpy() if "split" in pdf else \
-                np.zeros(len(pdf), dtype=bool)
-            for part, val in ((pdf[~is_val], False), (pdf[is_val], True)):
-                if len(part) == 0:
-                    continue
-                x, y, obs = _arrays(part)
+            for site, split, row in zip(pdf["site"], pdf["split"], range(len(pdf))):
+                x, y, obs = _arrays(pdf.iloc[row:row + 1])
+                y = (y - mean) / scale
                 weight = obs.astype(np.float64) if cfg.mask_unobserved else np.ones_like(y)
-                if train and not val:
-                    masks = []
-                    for site in part["site"]:
-                        rng = _site_rng(cfg.seed, step, site)
-                        masks.append((lstm.dropout_masks(rng, (x.shape[1], cfg.units), cfg.dropout),
-                                      lstm.dropout_masks(rng, (x.shape[1], cfg.units), cfg.dropout)))
-                    m1 = np.stack([m[0] for m in masks])
-                    m2 = np.stack([m[1] for m in masks])
-                    part_loss, grads = lstm.loss_and_grads(params, x, y, weight, (m1, m2))
-                    total += lstm.flatten(grads)
-                else:
-                    pred = lstm.predict(params, x)
-                    part_loss = float(np.sum(weight * np.abs(pred - y)))
-                loss_pos, count_pos = (VAL_LOSS_POS, VAL_COUNT_POS) if val else (LOSS_POS, COUNT_POS)
-                sums[loss_pos] += part_loss
-                sums[count_pos] += float(weight.sum())
-        pos = np.arange(shape.size(), dtype=np.int32) if train else np.zeros(0, dtype=np.int32)
-        vals = total if train else np.zeros(0)
-        keys = list(sums)
-        yield pd.DataFrame({"pos": np.concatenate([pos, keys]).astype(np.int32),
-                            "value": np.concatenate([vals, [sums[k] for k in keys]])})
+                if not train or split == VALIDATION:
+                    loss_pos, count_pos = (VAL_LOSS_POS, VAL_COUNT_POS) if split == VALIDATION else (LOSS_POS, COUNT_POS)
+                    sums[loss_pos] += float(np.sum(weight * np.abs(lstm.predict(start, x) - y)))
+                    sums[count_pos] += float(weight.sum())
+                    continue
+                rng = _site_rng(cfg.seed, step, site)
+                for day in range(0, x.shape[1], cfg.window_days):
+                    part = slice(day, day + cfg.window_days)
+                    n = float(weight[:, part].sum())
+                    if not n:
+                        continue
+                    params = lstm.unflatten(mine, shape)
+                    masks = tuple(lstm.dropout_masks(rng, (1, x[:, part].shape[1], cfg.units), cfg.dropout) for _ in range(2))
+                    loss, grads = lstm.loss_and_grads(params, x[:, part], y[:, part], weight[:, part], masks)
+                    pull = {k: 2 * cfg.l2 * v if k in ("U1", "U2") else np.zeros_like(v) for k, v in params.items()}
+                    rate = lstm.cyclic_rate(step + steps, cfg.base_rate, cfg.max_rate, cfg.half_cycle, cfg.mode, cfg.gamma)
+                    mine = opt.update(mine, lstm.flatten(grads) / n + lstm.flatten(pull), rate)
+                    steps += 1
+                    sums[LOSS_POS] += loss
+                    sums[COUNT_POS] += n
+        if steps:
+            sums |= {STEPS_POS: float(steps), TASKS_POS: 1.0} | dict(enumerate(mine * sums[COUNT_POS]))
+        yield pd.DataFrame({"pos": np.array(list(sums), dtype=np.int32), "value": list(sums.values())})
 
     return run
 
@@ -122,13 +121,13 @@ def _gradient_task(flat: np.ndarray, shape: lstm.ModelShape, cfg: TrainConfig, s
 def spread_by_site(sequences: DataFrame) -> DataFrame:
     """Hash the sites over up to twice the default parallelism and checkpoint them.
 
-    Sequence tables come from few files; without this every gradient step would
-    run its NumPy work in a single task.
+    Sequence tables come from few files; without this every epoch would run
+    its NumPy work in a single task. Sites are sorted, so a rerun takes the same steps.
     """
     spark = sequences.sparkSession
     sites = sequences.select("site").distinct().count()
     parts = max(1, min(sites, 2 * spark.sparkContext.defaultParallelism))
-    return reliable_checkpoint(sequences.repartition(parts, "site"))
+    return reliable_checkpoint(sequences.repartition(parts, "site").sortWithinPartitions("site"))
 
 
 PROGRESS_SCHEMA = T.StructType([
@@ -137,9 +136,10 @@ PROGRESS_SCHEMA = T.StructType([
 ])
 
 
-def _progress_key(cfg: TrainConfig, n_train: int, baseline: float) -> str:
-    """Identifies a training run: the configuration and a fingerprint of its data."""
-    return hashlib.sha256(json.dumps([asdict(cfg), n_train, repr(baseline)]).encode()).hexdigest()[:16]
+def _progress_key(cfg: TrainConfig, *data: DataFrame) -> str:
+    """Identifies a training run: the configuration and a fingerprint of its sequences."""
+    prints = [df.agg(F.count("*"), F.sum(F.xxhash64("site", "x", "y", "observed").cast("decimal(38,0)"))).first() for df in data]
+    return hashlib.sha256(json.dumps([asdict(cfg), repr(prints)]).encode()).hexdigest()[:16]
 
 
 def save_progress(spark, path: str, key: str, epoch: int, state: dict) -> None:
@@ -165,21 +165,22 @@ def _reduce(sequences: DataFrame, fn) -> dict[int, float]:
     return {r["pos"]: r["value"] for r in rows}
 
 
-def _batch_of(epoch: int, n_batches: int, seed: int):
-    return F.pmod(F.xxhash64(F.col("site"), F.lit(seed), F.lit(epoch)), F.lit(n_batches))
+def observed_target(sequences: DataFrame) -> tuple[float, float]:
+    """Mean and deviation of the observed targets; 0 and 1 where there are none."""
+    row = (sequences.select(F.explode(F.arrays_zip("y", "observed")).alias("d"))
+           .where("d.observed").agg(F.avg("d.y").alias("m"), F.stddev_pop("d.y").alias("s")).first())
+    return row["m"] or 0.0, row["s"] or 1.0
 
 
-def mean_observed_target(sequences: DataFrame, split: str = TRAIN) -> float:
-    """Mean of observed targets of one split (a single aggregate value)."""
-    row = (sequences.where(F.col("split") == split)
-           .select(F.explode(F.arrays_zip("y", "observed")).alias("d"))
-           .where("d.observed").agg(F.avg("d.y").alias("m")).collect()[0])
-    return float(row["m"]) if row["m"] is not None else 0.0
+def in_target_units(flat: np.ndarray, shape: lstm.ModelShape, mean: float, scale: float) -> np.ndarray:
+    """Weights whose output is ``mean + scale * output``."""
+    params = lstm.unflatten(flat, shape)
+    return lstm.flatten(params | {"Wd": params["Wd"] * scale, "bd": params["bd"] * scale + mean})
 
 
 def evaluate_mae(sequences: DataFrame, flat: np.ndarray, shape: lstm.ModelShape,
                  cfg: TrainConfig) -> float | None:
-    out = _reduce(sequences, _gradient_task(flat, shape, cfg, 0, train=False))
+    out = _reduce(sequences, _epoch_task(flat, shape, cfg, 0, train=False))
     loss = out.get(LOSS_POS, 0.0) + out.get(VAL_LOSS_POS, 0.0)
     count = out.get(COUNT_POS, 0.0) + out.get(VAL_COUNT_POS, 0.0)
     return loss / count if count else None
@@ -193,7 +194,7 @@ def train(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig(),
     training target the output layer started from. With ``restore_best`` the
     weights of the epoch with the lowest validation MAE are kept, the untrained
     constant model (epoch 0) included. The validation error of the weights after
-    an epoch is computed in the first gradient job of the next epoch.
+    an epoch is computed in the job of the next epoch.
 
     With ``progress_dir`` the state after every ``progress_every`` epochs and
     after the last (weights, optimiser moments, best epoch, history) is saved,
@@ -203,25 +204,19 @@ def train(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig(),
     shape = lstm.ModelShape(features, cfg.units)
     train_seq = spread_by_site(sequences.where(F.col("split") == TRAIN))
     val_seq = spread_by_site(sequences.where(F.col("split") == VALIDATION))
-    n_train = train_seq.count()
     has_val = val_seq.count() > 0
-    baseline = mean_observed_target(train_seq)
-    flat = lstm.flatten(lstm.init_params(shape, cfg.seed, baseline))
-    opt = lstm.Adam()
-    n_batches = max(1, int(np.ceil(n_train / cfg.sites_per_step)))
+    baseline, scale = observed_target(train_seq)
+    flat = lstm.flatten(lstm.init_params(shape, cfg.seed))
     history = []
     best = (None, flat.copy(), 0)
     step = 0
     pending = None
     first_epoch = 1
-    key = _progress_key(cfg, n_train, baseline)
+    key = _progress_key(cfg, train_seq, val_seq)
     spark = sequences.sparkSession
     saved = load_progress(spark, progress_dir, key) if progress_dir else None
     if saved is not None:
         flat = np.array(saved["flat"])
-        if saved["m"] is not None:
-            opt.m, opt.v = np.array(saved["m"]), np.array(saved["v"])
-        opt.t = saved["t"]
         best = (saved["best_mae"], np.array(saved["best_flat"]), saved["best_epoch"])
         history, step, pending = saved["history"], saved["step"], saved["pending"]
         first_epoch = saved["epoch"] + 1
@@ -229,49 +224,38 @@ def train(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig(),
     def settle(val_out, weights):
         nonlocal best
         count = val_out.get(VAL_COUNT_POS, 0.0)
-        val_mae = val_out.get(VAL_LOSS_POS, 0.0) / count if count else None
+        val_mae = scale * val_out.get(VAL_LOSS_POS, 0.0) / count if count else None
         if pending is not None:
             history[pending]["val_mae"] = val_mae
         if val_mae is not None and (best[0] is None or val_mae < best[0]):
             best = (val_mae, weights, pending + 1 if pending is not None else 0)
 
     for epoch in range(first_epoch, cfg.epochs + 1):
-        losses, rate = [], cfg.base_rate
-        for b in range(n_batches):
-            batch = train_seq.where(_batch_of(epoch, n_batches, cfg.seed) == b)
-            if b == 0 and has_val:
-                batch = batch.unionByName(val_seq)
-            before = flat.copy()
-            out = _reduce(batch, _gradient_task(flat, shape, cfg, step, train=True))
-            if b == 0 and has_val:
-                settle(out, before)
-            count = out.get(COUNT_POS, 0.0)
-            if not count:
-                continue
-            grad = np.array([out.get(i, 0.0) for i in range(shape.size())]) / count
-            params = lstm.unflatten(flat, shape)
-            reg = sum(float(np.sum(params[k] ** 2)) for k in ("U1", "U2"))
-            reg_grad = lstm.flatten({k: (2 * cfg.l2 * v if k in ("U1", "U2") else np.zeros_like(v))
-                                     for k, v in params.items()})
-            rate = lstm.cyclic_rate(step, cfg.base_rate, cfg.max_rate, cfg.half_cycle, cfg.mode,
-                                    cfg.gamma)
-            flat = opt.update(flat, grad + reg_grad, rate)
-            losses.append(out[LOSS_POS] / count + cfg.l2 * reg)
-            step += 1
+        before = flat
+        out = _reduce(train_seq.unionByName(val_seq), _epoch_task(flat, shape, cfg, step, True, baseline, scale))
+        if has_val:
+            settle(out, before)
+        count = out.get(COUNT_POS, 0.0)
+        if count:
+            flat = np.array([out[i] for i in range(shape.size())]) / count
+            step += round(out[STEPS_POS] / out[TASKS_POS])
+        mae = scale * out[LOSS_POS] / count if count else None
+        params = lstm.unflatten(flat, shape)
+        reg = cfg.l2 * sum(float(np.sum(params[k] ** 2)) for k in ("U1", "U2"))
+        rate = lstm.cyclic_rate(step, cfg.base_rate, cfg.max_rate, cfg.half_cycle, cfg.mode, cfg.gamma)
         history.append({"epoch": epoch, "steps": step, "learning_rate": rate,
-                        "loss": float(np.mean(losses)) if losses else None, "val_mae": None})
+                        "loss": mae + reg if count else None, "train_mae": mae, "val_mae": None})
         pending = epoch - 1
         if progress_dir and (epoch % cfg.progress_every == 0 or epoch == cfg.epochs):
             save_progress(spark, progress_dir, key, epoch, {
-                "flat": flat.tolist(), "m": opt.m.tolist() if opt.m is not None else None,
-                "v": opt.v.tolist() if opt.v is not None else None, "t": opt.t,
+                "flat": flat.tolist(),
                 "best_mae": best[0], "best_flat": best[1].tolist(), "best_epoch": best[2],
                 "history": history, "step": step, "pending": pending, "epoch": epoch})
     if has_val:
-        settle(_reduce(val_seq, _gradient_task(flat, shape, cfg, step, train=False)), flat.copy())
+        settle(_reduce(val_seq, _epoch_task(flat, shape, cfg, step, False, baseline, scale)), flat)
     if cfg.restore_best and has_val and best[0] is not None:
         flat = best[1]
-    return flat, history, baseline
+    return in_target_units(flat, shape, baseline, scale), history, baseline
 
 
 def predict_sequences(sequences: DataFrame, flat: np.ndarray, features: int,

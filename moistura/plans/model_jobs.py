@@ -132,6 +132,7 @@ def fit(spark: SparkSession, data_dir: str, val_sites=None, test_sites=None,
 HISTORY = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("steps", T.LongType()),
                         T.StructField("learning_rate", T.DoubleType()),
                         T.StructField("loss", T.DoubleType()),
+                        T.StructField("train_mae", T.DoubleType()),
                         T.StructField("val_mae", T.DoubleType())])
 
 

@@ -52,3 +52,13 @@ def test_best_epoch_is_never_worse_than_the_start_on_validation(spark):
     start = model.lstm.flatten(model.lstm.init_params(shape, cfg.seed, baseline))
     val = seqs.where("split = 'validation'")
     assert model.evaluate_mae(val, flat, shape, cfg) <= model.evaluate_mae(val, start, shape, cfg) + 1e-12
+
+
+def test_model_learns_a_known_signal(spark):
+    seqs = _sequences(spark, seed=2, days=600)
+    flat, history, baseline = model.train(seqs, 7, model.TrainConfig(epochs=12))
+    val = model.daily_predictions(model.predict_sequences(seqs.where("split = 'validation'"), flat, 7), "2020-01-01")
+    scores = model.evaluate(val, baseline).first()
+    assert scores["mae"] < 0.8 * scores["baseline_mae"]
+    assert val.select("prediction").distinct().count() > 500
+    assert history[-1]["train_mae"] < history[0]["train_mae"]

@@ -6,10 +6,13 @@ document has the pair, it is its own share of all words, times a penalty. Pair
 counts leave out the scored document itself, so a text isn't taken for fluent
 because it is its own evidence.
 
-Pairs of the most frequent words are counted in one small table and scored
-where the text is read. All other pairs are exploded, partitioned by hash, met
-with their counts there and summed per document; none of them can be more
-frequent than its rarer word, so no partition is much larger than others.
+Every word counts as itself, however many there are. Pairs of the most frequent
+words are counted in one small table and scored where the text is read. All
+other pairs are exploded, partitioned by hash, met with their counts there and
+summed per document. A word too rare for the broadcast list is counted in the
+partition that receives all its occurrences; a pair of two such words goes to
+both. No pair or rare word is frequent enough to make a partition much larger
+than others.
 """
 
 from __future__ import annotations
@@ -18,18 +21,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moistura.llm.frequent import most_frequent
 from moistura.llm.tables import read_corpus
-from moistura.llm.words import slices, word_hashes
+from moistura.llm.words import mix, slices, word_hashes
+from moistura.session import reliable_checkpoint
 
-#: Words told apart, the most frequent of the corpus; all others count as one unknown word.
-VOCABULARY = 1 << 16
+#: Most frequent words, whose counts are broadcast; all others are counted where their pairs meet.
+LISTED = 1 << 16
 #: Words whose pairs are counted in the small table.
 FREQUENT = 512
 BACKOFF = 0.4
+#: Parts into which keys are hashed; rows of one part travel together, which takes half the space of single rows.
+PARTS = 1 << 12
+#: Rows gathered before they are handed on.
+GATHERED_ROWS = 400_000
 
 
 def _word_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
@@ -39,48 +48,55 @@ def _word_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
             words, n = np.unique(np.concatenate([word_hashes(part)[0] for part in slices(batch["text"].tolist())]), return_counts=True)
             yield pd.DataFrame({"word": words.view(np.int64), "n": n})
 
-    counts = docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    total = docs.select(F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")).alias("n")).where("n > 0").agg(F.sum("n")).first()[0]
-    return most_frequent(counts, VOCABULARY - 1), total or 0
+    counts = reliable_checkpoint(
+        docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    return most_frequent(counts, LISTED), counts.agg(F.sum("n")).first()[0] or 0
 
 
-class Vocabulary:
-    """Numbers words: 0 is the unknown word, the others follow by frequency."""
+class WordCodes:
+    """Codes of words: listed ones are numbered from 0 by frequency, all others have a negative hash."""
 
     def __init__(self, counts: np.ndarray, total: int):
-        self.total = total
-        self.counts = np.concatenate([[max(1, total - int(counts[:, 1].sum()))], counts[:, 1]])
-        order = np.argsort(counts[:, 0].view(np.uint64) if len(counts) else counts[:, 0])
-        self.hashes, self.numbers = np.ascontiguousarray(counts[:, 0]).view(np.uint64)[order], order + 1
+        self.counts, self.total = counts[:, 1], max(1, total)
+        hashes = np.ascontiguousarray(counts[:, 0]).view(np.uint64)
+        self.numbers = np.argsort(hashes)
+        self.hashes = hashes[self.numbers]
 
-    def number(self, hashes: np.ndarray) -> np.ndarray:
+    def code(self, hashes: np.ndarray) -> np.ndarray:
+        others = (hashes | np.uint64(1 << 63)).view(np.int64)
         if not len(self.hashes):
-            return np.zeros(len(hashes), dtype=np.int64)
+            return others
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.numbers[at], 0)
+        return np.where(self.hashes[at] == hashes, self.numbers[at], others)
 
-    def pairs(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per text: its word numbers, its distinct pairs as ``first * VOCABULARY + second``, and their counts."""
+    def pairs(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per text: its words, and the first words, second words and counts of its distinct pairs."""
         for part in slices(texts):
             hashes, offsets = word_hashes(part)
-            numbers = self.number(hashes)
-            for i in range(len(part)):
-                words = numbers[offsets[i]:offsets[i + 1]]
-                yield words, *np.unique(words[:-1] * VOCABULARY + words[1:], return_counts=True)
+            codes = self.code(hashes)
+            keys = mix(codes[:-1].view(np.uint64)) + codes[1:].view(np.uint64)
+            for start, end in zip(offsets[:-1], offsets[1:]):
+                _, at, n = np.unique(keys[start:max(start, end - 1)], return_index=True, return_counts=True)
+                yield codes[start:end], codes[start + at], codes[start + at + 1], n
 
 
-def _is_frequent(pairs: np.ndarray) -> np.ndarray:
-    return (pairs // VOCABULARY < FREQUENT) & (pairs % VOCABULARY < FREQUENT)
+def _is_frequent(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (np.minimum(first, second) >= 0) & (np.maximum(first, second) < FREQUENT)
 
 
-def _frequent_pair_counts(docs: DataFrame, vocabulary) -> np.ndarray:
+def _frequent_pair_counts(docs: DataFrame, codes) -> np.ndarray:
     """How often each pair of frequent words occurs, as a square table."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = np.zeros(FREQUENT * FREQUENT, dtype=np.int64)
         for batch in batches:
-            for _, pairs, n in vocabulary.value.pairs(batch["text"].tolist()):
-                often = _is_frequent(pairs)
-                table[pairs[often] // VOCABULARY * FREQUENT + pairs[often] % VOCABULARY] += n[often]
+            for part in slices(batch["text"].tolist()):
+                hashes, offsets = word_hashes(part)
+                words = codes.value.code(hashes)
+                within = np.ones(len(words) + 1, dtype=bool)
+                within[offsets] = False  # no pair spans two texts
+                first, second = words[:-1], words[1:]
+                often = _is_frequent(first, second) & within[1:len(words)]
+                table += np.bincount(first[often] * FREQUENT + second[often], minlength=len(table))
         cells = np.flatnonzero(table)
         yield pd.DataFrame({"cell": cells, "n": table[cells]})
 
@@ -90,16 +106,40 @@ def _frequent_pair_counts(docs: DataFrame, vocabulary) -> np.ndarray:
     return table
 
 
-def _as_frame(rows: list[tuple]) -> pd.DataFrame:
-    """One row per pair of each document, the document's own figures on its first."""
-    ids, pairs, counts, words, settled = zip(*rows)
-    sizes = [len(p) for p in pairs]
+def _addressed(words: np.ndarray, first: np.ndarray, second: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+    """Columns (key, other, ends, n) of the rows that score these pairs, and the first word if it isn't listed.
+
+    Two listed words have their pair as key. A word that isn't listed is the key
+    of all its pairs; ``ends`` marks those that end in it, which together with
+    the texts that begin with it (``other`` is LISTED) are all its occurrences.
+    """
+    listed, ends, starts = (first >= 0) & (second >= 0), second < 0, first < 0
+    begins = words[:1][words[:1] < 0]
+    one = np.ones(len(begins), dtype=np.int64)
+    return [np.concatenate([first[listed] * LISTED + second[listed], second[ends], first[starts], begins]),
+            np.concatenate([0 * first[listed], first[ends], second[starts], LISTED * one]),
+            np.concatenate([listed[listed], ends[ends], ~starts[starts], one > 0]),
+            np.concatenate([n[listed], n[ends], n[starts], one])]
+
+
+def _packed(rows: list[tuple]) -> pa.RecordBatch:
+    """The rows of some documents as one row of lists per part, each document's own figures on its first row."""
+    ids, columns, words, settled = zip(*rows)
+    sizes = [len(c[0]) for c in columns]
     first = np.cumsum([0, *sizes[:-1]])
-    out = pd.DataFrame({"doc_id": pd.array(ids, dtype="Int64").repeat(sizes), "pair": np.concatenate(pairs),
-                        "n": np.concatenate(counts), "n_words": 0, "settled": 0.0})
-    out.loc[first, "n_words"] = words
-    out.loc[first, "settled"] = settled
-    return out
+    key, other, ends, n = (np.concatenate(c) for c in zip(*columns))
+    n_words, own = np.zeros(len(key), dtype=np.int64), np.zeros(len(key))
+    n_words[first], own[first] = words, settled
+    part = (mix(key.view(np.uint64)) % np.uint64(PARTS)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    parts, starts = np.unique(part[order], return_index=True)
+    offsets = pa.array(np.append(starts, len(key)), pa.int32())
+    halves = key[order].view(np.int32)  # small keys leave the high half 0, which compresses well only on its own
+    document = pa.array(ids, pa.int64()).take(pa.array(np.repeat(np.arange(len(ids)), sizes)[order]))
+    lists = {"doc_id": document, "low": halves[0::2], "high": halves[1::2], "other": other[order], "ends": ends[order],
+             "n": n[order], "n_words": n_words[order], "settled": own[order]}
+    return pa.RecordBatch.from_pydict(
+        {"part": pa.array(parts)} | {name: pa.ListArray.from_arrays(offsets, pa.array(x)) for name, x in lists.items()})
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -111,40 +151,56 @@ def score_documents(docs: DataFrame) -> DataFrame:
     rows without one. Other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
-    vocabulary = context.broadcast(Vocabulary(*_word_counts(docs)))
-    frequent = context.broadcast(_frequent_pair_counts(docs, vocabulary))
+    codes = context.broadcast(WordCodes(*_word_counts(docs)))
+    frequent = context.broadcast(_frequent_pair_counts(docs, codes))
 
-    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, table = vocabulary.value, frequent.value
-        counts, share = np.log(known.counts), np.log(known.counts / max(1, known.total))
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, table = codes.value, frequent.value
+        counts = np.log(known.counts)
+        share = counts - np.log(known.total)
         rows: list[tuple] = []
+        gathered = 0
         for batch in batches:
-            for doc_id, (words, pairs, n) in zip(batch["doc_id"].astype(object), known.pairs(batch["text"].tolist())):
-                often = _is_frequent(pairs)
-                first, second, times = pairs[often] // VOCABULARY, pairs[often] % VOCABULARY, n[often]
-                others = table[first * FREQUENT + second] - times
-                scores = np.where(others > 0, np.log(np.maximum(others, 1)) - counts[first], np.log(BACKOFF) + share[second])
-                # One row holds what is settled here; its pair is no real one and differs between documents.
-                doc_id = None if pd.isna(doc_id) else int(doc_id)
-                rows.append((doc_id, np.append(-1 - abs(doc_id or 0), pairs[~often]), np.append(0, n[~often]),
-                             len(words), (scores * times).sum() + share[words[:1]].sum()))
-                if len(rows) == 500:
-                    yield _as_frame(rows)
-                    rows = []
+            for doc_id, (words, first, second, n) in zip(batch["doc_id"].to_pylist(), known.pairs(batch["text"].to_pylist())):
+                often = _is_frequent(first, second)
+                a, b, times = first[often], second[often], n[often]
+                others = table[a * FREQUENT + b] - times
+                scores = np.where(others > 0, np.log(np.maximum(others, 1)) - counts[a], np.log(BACKOFF) + share[b])
+                # One row holds what is settled here; its key is no real one and differs between documents.
+                own = (-1 - abs(doc_id or 0), 0, False, 0)
+                columns = [np.append(x, c) for x, c in zip(own, _addressed(words, first[~often], second[~often], n[~often]))]
+                rows.append((doc_id, columns, len(words), (scores * times).sum() + share[words[:1][words[:1] >= 0]].sum()))
+                gathered += len(columns[0])
+                if gathered >= GATHERED_ROWS:
+                    yield _packed(rows)
+                    rows, gathered = [], 0
         if rows:
-            yield _as_frame(rows)
-
-    exploded = docs.select("doc_id", "text").mapInPandas(explode, "doc_id long, pair long, n long, n_words long, settled double")
-    known = vocabulary.value
-    words = docs.sparkSession.createDataFrame(pd.DataFrame({
-        "word": np.arange(len(known.counts)), "count": np.log(known.counts), "share": np.log(known.counts / max(1, known.total))}))
-    first = F.broadcast(words.select(F.col("word").alias("first"), F.col("count").alias("first_count")))
-    second = F.broadcast(words.select(F.col("word").alias("second"), F.col("share").alias("second_share")))
-    others = F.sum("n").over(Window.partitionBy("pair")) - F.col("n")
-    score = F.when(F.col("n") == 0, F.col("settled")).otherwise(F.col("n") * F.when(
-        F.col("others") > 0, F.ln("others") - F.col("first_count")).otherwise(F.lit(float(np.log(BACKOFF))) + F.col("second_share")))
-    return exploded.withColumn("others", others) \
-        .withColumn("first", F.expr(f"pair div {VOCABULARY}")).withColumn("second", F.expr(f"pair % {VOCABULARY}")) \
+            yield _packed(rows)
+
+    exploded = docs.select("doc_id", "text").mapInArrow(
+        explode, "part long, doc_id array<long>, low array<int>, high array<int>, other array<long>, ends array<boolean>, "
+                 "n array<long>, n_words array<long>, settled array<double>") \
+        .repartition("part").selectExpr("part", "inline(arrays_zip(doc_id, low, high, other, ends, n, n_words, settled))") \
+        .withColumn("key", F.expr("shiftleft(cast(high as long), 32) | (cast(low as long) & 4294967295)"))
+    known = codes.value
+    listed = docs.sparkSession.createDataFrame(
+        pd.DataFrame({"word": np.arange(len(known.counts)), "count": np.log(known.counts)}), "word long, count double")
+    first = F.broadcast(listed.select(F.col("word").alias("first"), F.col("count").alias("first_count")))
+    second = F.broadcast(listed.select(F.col("word").alias("second"), F.col("count").alias("second_count")))
+    occurrences = F.ln(F.sum(F.when(F.col("ends"), F.col("n"))).over(Window.partitionBy("part", "key")))
+    others = F.sum("n").over(Window.partitionBy("part", "key", "other", "ends")) - F.col("n")
+    total, seen = F.lit(float(np.log(known.total))), F.col("others") > 0
+    share = F.coalesce("second_count", "occurrences") - total
+    # Of two words that aren't listed, each is counted elsewhere: the row of the first adds only what its count is needed for.
+    both = (F.col("key") < 0) & (F.col("other") < 0)
+    score = F.when(F.col("n") == 0, F.col("settled")).otherwise(F.col("n") * (
+        F.when(F.col("other") == LISTED, share)
+        .when(both & ~F.col("ends"), F.when(seen, -F.col("occurrences")).otherwise(0.0))
+        .when(seen, F.ln("others") - F.when(both, 0.0).otherwise(F.coalesce("first_count", "occurrences")))
+        .otherwise(F.lit(float(np.log(BACKOFF))) + share)))
+    return exploded.withColumn("occurrences", occurrences).withColumn("others", others) \
+        .withColumn("first", F.expr(f"case when key >= 0 then key div {LISTED} when ends then other else key end")) \
+        .withColumn("second", F.expr(f"case when key >= 0 then key % {LISTED} when ends then key else other end")) \
         .join(first, "first", "left").join(second, "second", "left") \
         .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum(score).alias("total")) \
         .select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score"))

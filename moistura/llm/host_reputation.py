@@ -96,13 +96,13 @@ def host_reputations(outcomes: DataFrame) -> DataFrame:
 def judge_addresses(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     """Return (page_id, host, path, rule, verdict, good_share, good_share_bound) for every row of ``pages``.
 
-    A page counts as good if its label has quality 1 and isn't toxic. The
+    ``labels`` (page_id, quality, toxic) are those of the pages' own texts. A page counts as good if its label has quality 1 and isn't toxic. The
     longest fitting rule decides; without one, a page is blocked when even the
     upper posterior bound of its host's good share is under the limit. Pages
     with no host share the reputation of such pages. Repeated labels of a page
     count as one, good if any is. Other columns are ignored.
     """
-    outcomes = labels.where("doc_id is not null and quality is not null").groupBy(F.col("doc_id").alias("page_id")) \
+    outcomes = labels.where("page_id is not null and quality is not null").groupBy("page_id") \
         .agg(F.max(((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int")).alias("good"))
     addresses = pages.select("page_id", address_host(F.col("url")).alias("host"), address_path(F.col("url")).alias("path"))
     reputations = host_reputations(addresses.select("page_id", "host").join(outcomes, "page_id", "left"))
@@ -114,6 +114,17 @@ def judge_addresses(pages: DataFrame, labels: DataFrame, rules: list[tuple[str,
                 F.col("mean").alias("good_share"), bound.alias("good_share_bound"))
 
 
+def page_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Return (page_id, quality, toxic) of the pages whose document has a label (doc_id, quality, toxic).
+
+    Pages and documents are numbered apart: a page shows the document whose
+    number ends its path, as in ``/en/7817``, ``/en/7817/`` or ``/en/7817.html``.
+    """
+    number = F.regexp_extract(address_path(F.col("url")), r"/(\d+)(?:/|\.html)?$", 1)
+    return pages.select("page_id", number.try_cast("long").alias("doc_id")).join(labels, "doc_id").select("page_id", "quality", "toxic")
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every crawled page by its address."""
-    return judge_addresses(read_corpus(spark, data_dir, "pages"), read_corpus(spark, data_dir, "labels"), ADDRESS_RULES)
+    pages = read_corpus(spark, data_dir, "pages")
+    return judge_addresses(pages, page_labels(pages, read_corpus(spark, data_dir, "labels")), ADDRESS_RULES)

@@ -1,4 +1,4 @@
-from moistura.llm.host_reputation import ADDRESS_RULES, judge_addresses
+from moistura.llm.host_reputation import ADDRESS_RULES, judge_addresses, page_verdicts
 from moistura.llm.license_templates import TEMPLATES, TokenAutomaton, find_licenses
 
 
@@ -11,7 +11,7 @@ def test_rules_and_reputation(spark):
     labels = [(100 + i, 0, 0) for i in range(59)] + [(200 + i, 1, 0) for i in range(60)] + [(200, 1, 0), (5000, None, None)]
     got = {r.page_id: r for r in judge_addresses(
         spark.createDataFrame(pages, "page_id long, url string"),
-        spark.createDataFrame(labels, "doc_id long, quality int, toxic int"), ADDRESS_RULES).collect()}
+        spark.createDataFrame(labels, "page_id long, quality int, toxic int"), ADDRESS_RULES).collect()}
     assert len(got) == len(pages)
     assert [(got[i].host, got[i].path, got[i].rule) for i in range(9)] == [
         ("", "", None), ("", "", None), ("a.example.org", "/es/x", "example.org/es/"), ("example.org", "/en/12", "example.org/en/1"),
@@ -22,6 +22,18 @@ def test_rules_and_reputation(spark):
     assert got[300].good_share < got[301].good_share
 
 
+def test_hosts_learn_from_the_labels_of_their_own_texts(spark, tmp_path):
+    ends = ["", "/", ".html", "?page=2&ref=x", "#top"]
+    # Page i of the bad host shows document 100 + i, whose number is a page id of the good host.
+    pages = [(i, f"http://bad.net/en/{100 + i}{ends[i % 5]}", "") for i in range(50)]
+    pages += [(100 + i, f"http://good.net/en/{i}{ends[i % 5]}", "") for i in range(50)] + [(500, f"http://good.net/{'9' * 30}", "")]
+    labels = [(100 + i, 0, 0) for i in range(50)] + [(i, 1, 0) for i in range(50)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = {(r.host, r.verdict) for r in page_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {("bad.net", "block"), ("good.net", "allow")}
+
+
 def test_templates_accept_only_their_mandatory_wording():
     notice = TokenAutomaton(TEMPLATES["gpl-notice"])
     full = "this work is licensed under the gnu general public license version 3".split()

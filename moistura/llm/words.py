@@ -57,10 +57,11 @@ def slices(texts: list[str | None], lower: bool = True) -> Iterator[list[bytes]]
         yield part
 
 
-def word_hashes(part: list[bytes], separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts in order, and the offsets at which each text's words begin.
+def located_words(part: list[bytes], separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, ...]:
+    """All words of the texts in order: (bytes of all texts, first byte of each word, its end, its hash, offsets).
 
-    Text ``i`` has the words ``hashes[offsets[i]:offsets[i + 1]]``.
+    Text ``i`` has the words from ``offsets[i]`` to ``offsets[i + 1]``; a line
+    feed stands before, between and after the texts.
     """
     data = np.frombuffer(b"\n" + b"\n".join(part) + b"\n", dtype=np.uint8)
     inside = ~separators[data]
@@ -70,7 +71,15 @@ def word_hashes(part: list[bytes], separators: np.ndarray = WHITE_SPACE) -> tupl
     np.cumsum(_BYTE_VALUES[data] * _power_table(_STEP, len(data))[:len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _power_table(_STEP_INVERSE, len(data))[starts])
     text_starts = np.cumsum([1] + [len(x) + 1 for x in part])
-    return hashes, np.searchsorted(starts, text_starts)
+    return data, starts, ends, hashes, np.searchsorted(starts, text_starts)
+
+
+def word_hashes(part: list[bytes], separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts in order, and the offsets at which each text's words begin.
+
+    Text ``i`` has the words ``hashes[offsets[i]:offsets[i + 1]]``.
+    """
+    return located_words(part, separators)[3:]
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:

@@ -35,10 +35,10 @@ LISTED = 1 << 16
 #: Words whose pairs are counted in the small table.
 FREQUENT = 512
 BACKOFF = 0.4
-#: Parts into which keys are hashed; rows of one part travel together, which takes half the space of single rows.
-PARTS = 1 << 12
+#: Words of the corpus per part into which keys are hashed; rows of one part travel together, which takes half the space of single rows.
+PART_WORDS = 50_000
 #: Rows gathered before they are handed on.
-GATHERED_ROWS = 400_000
+GATHERED_ROWS = 200_000
 
 
 def _word_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
@@ -84,14 +84,14 @@ def _is_frequent(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (np.minimum(first, second) >= 0) & (np.maximum(first, second) < FREQUENT)
 
 
-def _frequent_pair_counts(docs: DataFrame, codes) -> np.ndarray:
+def _frequent_pair_counts(docs: DataFrame, counted_words) -> np.ndarray:
     """How often each pair of frequent words occurs, as a square table."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.zeros(FREQUENT * FREQUENT, dtype=np.int64)
+        table, known = np.zeros(FREQUENT * FREQUENT, dtype=np.int64), WordCodes(*counted_words.value)
         for batch in batches:
             for part in slices(batch["text"].tolist()):
                 hashes, offsets = word_hashes(part)
-                words = codes.value.code(hashes)
+                words = known.code(hashes)
                 within = np.ones(len(words) + 1, dtype=bool)
                 within[offsets] = False  # no pair spans two texts
                 first, second = words[:-1], words[1:]
@@ -122,7 +122,7 @@ def _addressed(words: np.ndarray, first: np.ndarray, second: np.ndarray, n: np.n
             np.concatenate([n[listed], n[ends], n[starts], one])]
 
 
-def _packed(rows: list[tuple]) -> pa.RecordBatch:
+def _packed(rows: list[tuple], parts: int) -> pa.RecordBatch:
     """The rows of some documents as one row of lists per part, each document's own figures on its first row."""
     ids, columns, words, settled = zip(*rows)
     sizes = [len(c[0]) for c in columns]
@@ -130,7 +130,7 @@ def _packed(rows: list[tuple]) -> pa.RecordBatch:
     key, other, ends, n = (np.concatenate(c) for c in zip(*columns))
     n_words, own = np.zeros(len(key), dtype=np.int64), np.zeros(len(key))
     n_words[first], own[first] = words, settled
-    part = (mix(key.view(np.uint64)) % np.uint64(PARTS)).astype(np.int64)
+    part = (mix(key.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     parts, starts = np.unique(part[order], return_index=True)
     offsets = pa.array(np.append(starts, len(key)), pa.int32())
@@ -151,11 +151,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
     rows without one. Other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
-    codes = context.broadcast(WordCodes(*_word_counts(docs)))
-    frequent = context.broadcast(_frequent_pair_counts(docs, codes))
+    # Arrays only: a broadcast object of this module's class could not be read where the package is not installed.
+    counted_words = context.broadcast(_word_counts(docs))
+    known = WordCodes(*counted_words.value)
+    parts = -(-known.total // PART_WORDS)
+    frequent = context.broadcast(_frequent_pair_counts(docs, counted_words))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = codes.value, frequent.value
+        known, table = WordCodes(*counted_words.value), frequent.value
         counts = np.log(known.counts)
         share = counts - np.log(known.total)
         rows: list[tuple] = []
@@ -172,17 +175,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 rows.append((doc_id, columns, len(words), (scores * times).sum() + share[words[:1][words[:1] >= 0]].sum()))
                 gathered += len(columns[0])
                 if gathered >= GATHERED_ROWS:
-                    yield _packed(rows)
+                    yield _packed(rows, parts)
                     rows, gathered = [], 0
         if rows:
-            yield _packed(rows)
+            yield _packed(rows, parts)
 
     exploded = docs.select("doc_id", "text").mapInArrow(
         explode, "part long, doc_id array<long>, low array<int>, high array<int>, other array<long>, ends array<boolean>, "
                  "n array<long>, n_words array<long>, settled array<double>") \
         .repartition("part").selectExpr("part", "inline(arrays_zip(doc_id, low, high, other, ends, n, n_words, settled))") \
         .withColumn("key", F.expr("shiftleft(cast(high as long), 32) | (cast(low as long) & 4294967295)"))
-    known = codes.value
     listed = docs.sparkSession.createDataFrame(
         pd.DataFrame({"word": np.arange(len(known.counts)), "count": np.log(known.counts)}), "word long, count double")
     first = F.broadcast(listed.select(F.col("word").alias("first"), F.col("count").alias("first_count")))

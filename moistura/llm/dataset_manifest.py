@@ -112,10 +112,11 @@ def build_manifest(rows: DataFrame, leaf: str = "leaf", partition: str = "lang",
     Leaves stand by ``order``, nulls first, then by their hash, so repeated rows
     each have a leaf and the root does not depend on how the table is stored. A
     null partition is one of its own and comes first. An empty table gives an
-    empty manifest. Other columns are kept; their names must not be those of
-    the added ones.
+    empty manifest. Other columns are kept, but for any that already have the
+    name of an added one.
     """
-    given = rows.select(F.struct("*").alias("_row"), F.col(partition).alias("tree"), F.col(leaf).alias("hash"),
+    kept = [c for c in rows.columns if c not in ("subroot", "root", "steps")]
+    given = rows.select(F.struct(*kept).alias("_row"), F.col(partition).alias("tree"), F.col(leaf).alias("hash"),
                         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
     keys = [f"_o{i}" for i in range(len(order))]
     levels = _levels(reliable_checkpoint(number_in_order(given, "tree", *keys, "hash").drop(*keys)))

@@ -12,7 +12,9 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -214,11 +216,29 @@ def pattern_spans(text: str, secrets_only: bool = False) -> list[tuple[str, int,
     return [(kind, start, end) for start, _, kind, end in sorted(spans)]
 
 
+def in_characters(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans of UTF-8 bytes as spans of characters."""
+    if not spans or text.isascii():
+        return spans
+    # A character begins at every byte that does not continue one.
+    begins = (np.frombuffer(text.encode(), dtype=np.uint8) & 0xC0) != 0x80
+    before = np.concatenate([[0], np.cumsum(begins)])
+    return [(int(before[start]), int(before[end])) for start, end in spans]
+
+
+def outside_of(known: list[tuple[str, int, int]], spans: list[tuple[int, int]]) -> list[tuple[str, int, int]]:
+    """The tagged ``spans`` that no ``known`` one (sorted by start) contains."""
+    starts, ends = [start for _, start, _ in known], list(accumulate((end for *_, end in known), max))
+    covered = lambda start, end: (i := bisect_right(starts, start)) and ends[i - 1] >= end
+    return [(TAGGED, start, end) for start, end in spans if not covered(start, end)]
+
+
 def train_on_corpus(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Train the tagger on ``TRAINING_DOCUMENTS`` documents, the first by a hash of their ids."""
-    ids = [r[0] for r in docs.where("doc_id is not null and text is not null").select("doc_id")
+    ids = [r[0] for r in docs.where("doc_id is not null and text is not null").select("doc_id").distinct()
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).collect()]
-    texts = docs.where(F.col("doc_id").isin(ids)).select("text").where("text is not null").collect() if ids else []
+    # One text for each id, however many rows have it.
+    texts = docs.where(F.col("doc_id").isin(ids)).groupBy("doc_id").agg(F.min("text")).select("min(text)").collect() if ids else []
     return fit_tagger(sorted(r[0] for r in texts)[:TRAINING_DOCUMENTS] + ["The key is kept in a safe place by the owner of the house. " * 4])
 
 
@@ -239,12 +259,7 @@ def find_secrets(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], carry: t
             texts, rows, clean = batch["_text"].tolist(), [], []
             for text, tagged in zip(texts, tag_texts(texts, shared.value)):
                 spans = pattern_spans(text) if isinstance(text, str) else []
-                for low, high in tagged:
-                    data = text.encode()
-                    start = len(data[:low].decode())
-                    end = start + len(data[low:high].decode())
-                    if not any(a <= start and end <= b for _, a, b in spans):
-                        spans.append((TAGGED, start, end))
+                spans += outside_of(spans, in_characters(text, tagged))
                 order = [*PATTERNS, TAGGED]
                 spans.sort(key=lambda s: (s[1], order.index(s[0])))
                 rows.append([{"kind": kind, "start": start, "end": end} for kind, start, end in spans])

@@ -13,7 +13,6 @@ import heapq
 import os
 import re
 import struct
-import sys
 import zlib
 from collections.abc import Iterator
 
@@ -30,8 +29,8 @@ END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Documents packed together: enough to fill sequences evenly, few enough for one task.
 GROUP_DOCUMENTS = 2000
-#: Distinct words whose token ids a task remembers.
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words whose token ids a task remembers, at about 200 bytes each; as many again stay from before while they recur.
+REMEMBERED_WORDS = 200_000
 
 
 #: Lower-cased words of printable ASCII and Latin letters, and how the tokenizer parts them.
@@ -57,8 +56,16 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.merges = self.tokenizer.model
+        self.before: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.before = dict(self)
+            self.clear()
+        found = self[word] = self.before.get(word) or self._ids(word)
+        return found
+
+    def _ids(self, word: bytes) -> bytes:
         text = word.decode()
         lowered = text.lower()
         if _PLAIN_WORD.fullmatch(lowered):
@@ -66,24 +73,13 @@ class WordIds(dict):
             ids = [token.id for part in parts for token in self.merges.tokenize(part)]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        found = self[word] = struct.pack(f"<{len(ids)}I", *ids)
-        return found
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
         # Bytes are parted at ASCII white space only.
         return b"".join(map(self.__getitem__, text.encode().split())) if isinstance(text, str) else b""
 
 
-def _word_ids(tokenizer_json: str) -> WordIds:
-    """The worker process's encoder: shipped code starts afresh with every task, what hangs on ``sys`` stays."""
-    kept = getattr(sys, "_word_ids", None)
-    if kept is None or kept[0] != tokenizer_json:
-        kept = sys._word_ids = (tokenizer_json, WordIds(tokenizer_json))
-    return kept[1]
-
-
 def difference_partition(sizes: list[int], parts: int) -> list[list[int]]:
     """Spread items over ``parts`` lists with near-equal sums (Karmarkar-Karp); lists hold item numbers."""
     left, right, n = [], [], len(sizes)  # bundle n + i joins what left[i] and right[i] name: items or bundles
@@ -134,7 +130,7 @@ def _pieces(docs: DataFrame, tokenizer_json: str, capacity: int, keep_ids: bool)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = _word_ids(shared.value), np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
+        encoder, end = WordIds(shared.value), np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):

@@ -211,8 +211,8 @@ def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     ``component_id`` is the least doc_id reachable over links, and ``kept`` marks
     the document that has it. A text of fewer than ``words`` words has one
     shingle, the whole of it; an empty or null text has none and links with
-    nothing. Rows that repeat a doc_id count as one document with all their
-    links. A row without doc_id links with nothing and has a null component and
+    nothing. Repeated rows get equal results; rows that share a doc_id but not
+    the text are each judged by their own. A row without doc_id links with nothing and has a null component and
     ``kept``. Columns other than doc_id and text are ignored.
     """
     sets = reliable_checkpoint(_describe(docs, words))

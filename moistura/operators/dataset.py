@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from moistura.functions.scalar import nan_to_null, parse_day_first_date
 from moistura.schemas import FEATURES
-from moistura.session import reliable_checkpoint
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 CALENDAR_START = "2017-03-28"
@@ -80,28 +79,18 @@ def align_sites(rows: DataFrame, splits: DataFrame, start: str = CALENDAR_START,
                 end: str = CALENDAR_END, features: list[str] | None = None) -> DataFrame:
     """Every site of every split on one shared calendar.
 
-    A day keeps its features only when its target is present; rows outside the
-    calendar are dropped, and two distinct rows on one calendar site-day fail
-    the job.
+    A day keeps its features only when its target is present, and rows outside
+    the calendar are dropped. Distinct rows for one site and day are one day:
+    each column is the mean of its values.
     """
     features = features or FEATURES
     cols = ["SWC", *features]
-    in_calendar = rows.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    per_day = reliable_checkpoint(
-        in_calendar.groupBy("site", "date")
-        .agg(F.count("*").alias("_n"), F.first(F.struct(*cols)).alias("_r")))
-    # Checked eagerly: a plan that needs no feature column would otherwise drop
-    # the join, and the check with it. At most one row comes back.
-    clash = per_day.where(F.col("_n") > 1).select("site", "date").limit(1).collect()
-    if clash:
-        raise ValueError(f"two different rows for one site and day: {clash[0]['site']} "
-                         f"{clash[0]['date']}")
-    guarded = per_day.select("site", "date", "_r")
-    labelled = guarded.where(F.col("_r.SWC").isNotNull())
+    labelled = (rows.where(F.col("SWC").isNotNull() & F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+                .groupBy("site", "date").agg(*[F.avg(c).alias(c) for c in cols]))
     calendar = splits.select("site", "split", F.explode(
         F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date"))
     return (calendar.join(labelled, ["site", "date"], "left")
-            .select("site", "split", "date", *[F.col(f"_r.{c}").alias(c) for c in cols]))
+            .select("site", "split", "date", *cols))
 
 
 def scaler_stats(aligned: DataFrame, features: list[str] | None = None) -> DataFrame:
@@ -136,19 +125,31 @@ def standardize(aligned: DataFrame, stats: dict[str, tuple[float | None, float |
         F.col("SWC").isNotNull().alias("observed"))
 
 
+def fold_scalers(aligned: DataFrame, folds: list[str], features: list[str] | None = None) -> dict[str, tuple[list, list]]:
+    """Per fold: feature means and sample deviations over the days of all other folds (``split`` names a row's fold).
+
+    One pass over the days, whatever the number of folds.
+    """
+    features = features or FEATURES
+    other = {fold: F.col("split") != fold for fold in folds}
+    row = aligned.agg(*[f(F.when(other[fold], F.col(c))).alias(f"{name}_{i}_{c}") for i, fold in enumerate(folds)
+                        for c in features for name, f in (("mean", F.avg), ("std", F.stddev_samp))]).first()
+    return {fold: ([row[f"mean_{i}_{c}"] for c in features], [row[f"std_{i}_{c}"] for c in features]) for i, fold in enumerate(folds)}
+
+
 def stats_dict(stats: DataFrame) -> dict[str, tuple[float | None, float | None]]:
     """The per-feature (mean, std) pairs; one row per feature, so small by construction."""
     return {r["feature"]: (r["mean"], r["std"]) for r in stats.collect()}
 
 
 def pack_sequences(standardized: DataFrame, features: list[str] | None = None) -> DataFrame:
-    """One row per site: days in date order as feature vectors, targets and observed flags."""
+    """One row per site: its first day, and its days in date order as feature vectors, targets and observed flags."""
     features = features or FEATURES
     days = F.array_sort(F.collect_list(F.struct(
         F.col("date"), F.array(*[F.col(f) for f in features]).alias("x"),
         F.col("y"), F.col("observed"))))
     return (standardized.groupBy("site", "split").agg(days.alias("_d"))
-            .select("site", "split",
+            .select("site", "split", F.element_at("_d", 1)["date"].alias("start"),
                     F.transform("_d", lambda d: d["x"]).alias("x"),
                     F.transform("_d", lambda d: d["y"]).alias("y"),
                     F.transform("_d", lambda d: d["observed"]).alias("observed")))

@@ -1,11 +1,13 @@
 """Data-parallel training and scoring of the sequence model on Spark.
 
-Each epoch is one Spark job: every task takes many optimiser steps over windows
-of its own sites' days with the NumPy model (``mapInPandas``, Arrow batches) and
-emits its weights as ``(pos, value)`` rows, weighted by the days it learned
-from. A grouped sum averages them, so only ~1,000 numbers reach the driver. The
-training sequences are checkpointed once so every epoch reads them without
-recomputing their lineage.
+Several models train side by side, such as those of a cross-validation: every
+site has a role in each of them, and a key tells their weights apart. Each
+epoch is one Spark job, however many models there are. Every task takes many
+optimiser steps over windows of its own sites' days with the NumPy model
+(``mapInPandas``, Arrow batches) and emits its weights as ``(model, pos, value)``
+rows, weighted by the days it learned from. A grouped sum averages them, so only
+~1,000 numbers a model reach the driver. The training sequences are checkpointed
+once so every epoch reads them without recomputing their lineage.
 """
 
 from __future__ import annotations
@@ -33,87 +35,124 @@ from moistura.session import reliable_checkpoint
 cloudpickle.register_pickle_by_value(lstm)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LOSS_POS = -1
-COUNT_POS = -2
-VAL_LOSS_POS = -3
-VAL_COUNT_POS = -4
-STEPS_POS = -5
-TASKS_POS = -6
-GRAD_SCHEMA = T.StructType([T.StructField("pos", T.IntegerType()),
+#: What a task reports beside its weights: summed errors and counts of both splits, its steps, and the days it learned from.
+TRAIN_ERROR, TRAIN_DAYS, VAL_ERROR, VAL_DAYS, STEPS, TASKS, LEARNED_DAYS = range(-1, -8, -1)
+SUMS_SCHEMA = T.StructType([T.StructField("model", T.StringType()), T.StructField("pos", T.IntegerType()),
                             T.StructField("value", T.DoubleType())])
+#: Sequences predicted together.
+PREDICTED_TOGETHER = 256
+#: The key of the model where there is only one.
+ONLY = ""
 
 
 @dataclass(frozen=True)
 class TrainConfig:
-    """Model and schedule; defaults are the notebook's model (two LSTM(8), dropout 0.1)."""
+    """Model and schedule; defaults are two LSTM(8) layers with dropout 0.1.
+
+    With at least ``enough_days`` labelled training days the model always moves
+    away from the constant it starts from; with fewer, only if that lowers the
+    error on validation sites.
+    """
 
     units: int = 8
     dropout: float = 0.1
     l2: float = 1e-4
-    epochs: int = 20
-    base_rate: float = 1e-6
-    max_rate: float = 0.002
-    half_cycle: int = 250
-    mode: str = "triangular"
-    gamma: float = 1.0
+    epochs: int = 30
+    base_rate: float = 1e-3
+    max_rate: float = 0.02
+    half_cycle: int = 100
     window_days: int = 64
     mask_unobserved: bool = True
     restore_best: bool = True
+    enough_days: int = 1000
     seed: int = 42
     progress_every: int = 5
 
 
-def _arrays(pdf: pd.DataFrame):
-    x = np.stack([np.stack(list(seq)) for seq in pdf["x"]]).astype(np.float64)
-    y = np.stack([np.asarray(s, dtype=np.float64) for s in pdf["y"]])
-    obs = np.stack([np.asarray(s, dtype=bool) for s in pdf["observed"]])
-    return x, y, obs
+@dataclass
+class Trained:
+    """A trained model: weights in target units, its mean training target, and one history row per epoch from 0.
+
+    ``baseline`` is null when no training day is observed.
+    """
+
+    flat: np.ndarray
+    history: list[dict]
+    baseline: float | None
 
 
 def _site_rng(seed: int, step: int, site: str) -> np.random.Generator:
     return np.random.default_rng([seed, step, zlib.crc32(site.encode("utf-8"))])
 
 
-def _epoch_task(flat: np.ndarray, shape: lstm.ModelShape, cfg: TrainConfig, step: int, train: bool,
-                mean: float = 0.0, scale: float = 1.0):
-    """Build the per-partition function returning sums of loss, count and weights.
+def scaled_sequence(x, scaler: tuple[list, list] | None) -> np.ndarray:
+    """One sequence as an array (days, features); with a scaler, standardised and then 0 where a value is missing."""
+    x = np.stack([np.asarray(day, dtype=np.float64) for day in x])
+    if scaler is None:
+        return x
+    mean, deviation = (np.array([np.nan if v is None else v for v in part], dtype=np.float64) for part in scaler)
+    deviation[deviation == 0] = np.nan
+    return np.nan_to_num((x - mean) / deviation, nan=0.0, posinf=0.0, neginf=0.0)
+
+
+def predict_all(params: dict[str, np.ndarray], sequences: list[np.ndarray]) -> list[np.ndarray]:
+    """Predictions for sequences of any lengths; equally long ones are computed together."""
+    out: list[np.ndarray] = [np.empty(0)] * len(sequences)
+    for length in {len(x) for x in sequences}:
+        same = [i for i, x in enumerate(sequences) if len(x) == length]
+        for start in range(0, len(same), PREDICTED_TOGETHER):
+            some = same[start:start + PREDICTED_TOGETHER]
+            for i, prediction in zip(some, lstm.predict(params, np.stack([sequences[i] for i in some]))):
+                out[i] = prediction
+    return out
 
-    Targets are scaled by ``mean`` and ``scale``. Training rows move the task's
-    weights, one step per window of days that has an observation; validation
-    rows riding in the same job only add the absolute error of ``flat``.
+
+def _epoch_task(states: dict[str, dict], shape: lstm.ModelShape, cfg: TrainConfig, learn: bool = True):
+    """Build the per-partition function that measures every model's weights and then trains them.
+
+    The errors are those of the weights the epoch starts with, without dropout,
+    on the sites that train and validate a model. Training takes one step per
+    window of days that has an observation.
     """
 
     def run(batches):
-        start, mine, opt, steps = lstm.unflatten(flat, shape), flat.copy(), lstm.Adam(), 0
-        sums = {LOSS_POS: 0.0, COUNT_POS: 0.0, VAL_LOSS_POS: 0.0, VAL_COUNT_POS: 0.0}
+        params = {name: lstm.unflatten(np.array(state["flat"]), shape) for name, state in states.items()}
+        mine = {name: np.array(state["flat"]) for name, state in states.items()}
+        optimisers = {name: lstm.Adam() for name in states}
+        sums = {name: dict.fromkeys([TRAIN_ERROR, TRAIN_DAYS, VAL_ERROR, VAL_DAYS, STEPS, LEARNED_DAYS], 0.0) for name in states}
         for pdf in batches:
-            for site, split, row in zip(pdf["site"], pdf["split"], range(len(pdf))):
-                x, y, obs = _arrays(pdf.iloc[row:row + 1])
-                y = (y - mean) / scale
-                weight = obs.astype(np.float64) if cfg.mask_unobserved else np.ones_like(y)
-                if not train or split == VALIDATION:
-                    loss_pos, count_pos = (VAL_LOSS_POS, VAL_COUNT_POS) if split == VALIDATION else (LOSS_POS, COUNT_POS)
-                    sums[loss_pos] += float(np.sum(weight * np.abs(lstm.predict(start, x) - y)))
-                    sums[count_pos] += float(weight.sum())
-                    continue
-                rng = _site_rng(cfg.seed, step, site)
-                for day in range(0, x.shape[1], cfg.window_days):
-                    part = slice(day, day + cfg.window_days)
-                    n = float(weight[:, part].sum())
-                    if not n:
+            targets = [np.asarray(y, dtype=np.float64) for y in pdf["y"]]
+            weights = [np.asarray(o, dtype=np.float64) if cfg.mask_unobserved else np.ones(len(o)) for o in pdf["observed"]]
+            roles = [dict(r) for r in pdf["roles"]]
+            for name, state in states.items():
+                rows = [i for i, role in enumerate(roles) if role.get(name) in (TRAIN, VALIDATION)]
+                xs = [scaled_sequence(pdf["x"].iloc[i], state["scaler"]) for i in rows]
+                total = sums[name]
+                for i, x, prediction in zip(rows, xs, predict_all(params[name], xs)):
+                    y, weight = (targets[i] - state["mean"]) / state["scale"], weights[i]
+                    trains = roles[i][name] == TRAIN
+                    total[TRAIN_ERROR if trains else VAL_ERROR] += float(np.sum(weight * np.abs(prediction - y)))
+                    total[TRAIN_DAYS if trains else VAL_DAYS] += float(weight.sum())
+                    if not (trains and learn):
                         continue
-                    params = lstm.unflatten(mine, shape)
-                    masks = tuple(lstm.dropout_masks(rng, (1, x[:, part].shape[1], cfg.units), cfg.dropout) for _ in range(2))
-                    loss, grads = lstm.loss_and_grads(params, x[:, part], y[:, part], weight[:, part], masks)
-                    pull = {k: 2 * cfg.l2 * v if k in ("U1", "U2") else np.zeros_like(v) for k, v in params.items()}
-                    rate = lstm.cyclic_rate(step + steps, cfg.base_rate, cfg.max_rate, cfg.half_cycle, cfg.mode, cfg.gamma)
-                    mine = opt.update(mine, lstm.flatten(grads) / n + lstm.flatten(pull), rate)
-                    steps += 1
-                    sums[LOSS_POS] += loss
-                    sums[COUNT_POS] += n
-        if steps:
-            sums |= {STEPS_POS: float(steps), TASKS_POS: 1.0} | dict(enumerate(mine * sums[COUNT_POS]))
-        yield pd.DataFrame({"pos": np.array(list(sums), dtype=np.int32), "value": list(sums.values())})
+                    rng = _site_rng(cfg.seed, state["step"], pdf["site"].iloc[i])
+                    for day in range(0, len(x), cfg.window_days):
+                        part = slice(day, day + cfg.window_days)
+                        n = float(weight[part].sum())
+                        if not n:
+                            continue
+                        current = lstm.unflatten(mine[name], shape)
+                        masks = tuple(lstm.dropout_masks(rng, (1, len(x[part]), cfg.units), cfg.dropout) for _ in range(2))
+                        _, grads = lstm.loss_and_grads(current, x[None, part], y[None, part], weight[None, part], masks)
+                        pull = {k: 2 * cfg.l2 * v if k in ("U1", "U2") else np.zeros_like(v) for k, v in current.items()}
+                        rate = lstm.cyclic_rate(state["step"] + int(total[STEPS]), cfg.base_rate, cfg.max_rate, cfg.half_cycle)
+                        mine[name] = optimisers[name].update(mine[name], lstm.flatten(grads) / n + lstm.flatten(pull), rate)
+                        total[STEPS] += 1
+                        total[LEARNED_DAYS] += n
+        for name, total in sums.items():
+            if total[STEPS]:
+                total |= {TASKS: 1.0} | dict(enumerate(mine[name] * total[LEARNED_DAYS]))
+            yield pd.DataFrame({"model": name, "pos": np.array(list(total), dtype=np.int32), "value": list(total.values())})
 
     return run
 
@@ -136,10 +175,11 @@ PROGRESS_SCHEMA = T.StructType([
 ])
 
 
-def _progress_key(cfg: TrainConfig, *data: DataFrame) -> str:
-    """Identifies a training run: the configuration and a fingerprint of its sequences."""
-    prints = [df.agg(F.count("*"), F.sum(F.xxhash64("site", "x", "y", "observed").cast("decimal(38,0)"))).first() for df in data]
-    return hashlib.sha256(json.dumps([asdict(cfg), repr(prints)]).encode()).hexdigest()[:16]
+def _progress_key(cfg: TrainConfig, sequences: DataFrame, scalers: dict) -> str:
+    """Identifies a training run: the configuration, the scaling and a fingerprint of its sequences and their roles."""
+    roles = F.to_json(F.array_sort(F.map_entries("roles")))
+    print_ = sequences.agg(F.count("*"), F.sum(F.xxhash64("site", roles, "x", "y", "observed").cast("decimal(38,0)"))).first()
+    return hashlib.sha256(json.dumps([asdict(cfg), repr(print_), repr(scalers)]).encode()).hexdigest()[:16]
 
 
 def save_progress(spark, path: str, key: str, epoch: int, state: dict) -> None:
@@ -159,17 +199,21 @@ def load_progress(spark, path: str, key: str) -> dict | None:
     return json.loads(max(rows, key=lambda r: r["epoch"])["state"])
 
 
-def _reduce(sequences: DataFrame, fn) -> dict[int, float]:
-    rows = (sequences.select("site", "split", "x", "y", "observed").mapInPandas(fn, GRAD_SCHEMA)
-            .groupBy("pos").agg(F.sum("value").alias("value")).collect())
-    return {r["pos"]: r["value"] for r in rows}
+def _reduce(sequences: DataFrame, task) -> dict[str, dict[int, float]]:
+    rows = (sequences.select("site", "roles", "x", "y", "observed").mapInPandas(task, SUMS_SCHEMA)
+            .groupBy("model", "pos").agg(F.sum("value").alias("value")).collect())
+    out: dict[str, dict[int, float]] = {}
+    for row in rows:
+        out.setdefault(row["model"], {})[row["pos"]] = row["value"]
+    return out
 
 
-def observed_target(sequences: DataFrame) -> tuple[float, float]:
-    """Mean and deviation of the observed targets; 0 and 1 where there are none."""
-    row = (sequences.select(F.explode(F.arrays_zip("y", "observed")).alias("d"))
-           .where("d.observed").agg(F.avg("d.y").alias("m"), F.stddev_pop("d.y").alias("s")).first())
-    return row["m"] or 0.0, row["s"] or 1.0
+def observed_targets(sequences: DataFrame) -> dict[str, tuple[float, float, int]]:
+    """Per model: mean, deviation and number of the observed targets of its training sites; models without any are left out."""
+    rows = (sequences.select(F.explode("roles").alias("model", "role"), "y", "observed").where(F.col("role") == TRAIN)
+            .select("model", F.explode(F.arrays_zip("y", "observed")).alias("d")).where("d.observed")
+            .groupBy("model").agg(F.avg("d.y").alias("m"), F.stddev_pop("d.y").alias("s"), F.count("*").alias("n")).collect())
+    return {r["model"]: (r["m"], r["s"] or 1.0, r["n"]) for r in rows}
 
 
 def in_target_units(flat: np.ndarray, shape: lstm.ModelShape, mean: float, scale: float) -> np.ndarray:
@@ -178,109 +222,135 @@ def in_target_units(flat: np.ndarray, shape: lstm.ModelShape, mean: float, scale
     return lstm.flatten(params | {"Wd": params["Wd"] * scale, "bd": params["bd"] * scale + mean})
 
 
-def evaluate_mae(sequences: DataFrame, flat: np.ndarray, shape: lstm.ModelShape,
-                 cfg: TrainConfig) -> float | None:
-    out = _reduce(sequences, _epoch_task(flat, shape, cfg, 0, train=False))
-    loss = out.get(LOSS_POS, 0.0) + out.get(VAL_LOSS_POS, 0.0)
-    count = out.get(COUNT_POS, 0.0) + out.get(VAL_COUNT_POS, 0.0)
-    return loss / count if count else None
-
+def with_roles(sequences: DataFrame) -> DataFrame:
+    """Sequences for one model, whose roles are their splits."""
+    return sequences.withColumn("roles", F.create_map(F.lit(ONLY), F.col("split")))
 
-def train(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig(),
-          progress_dir: str | None = None):
-    """Fit on the ``train`` split, monitor on ``validation``.
 
-    Returns the flat weights, the per-epoch history rows and the mean observed
-    training target the output layer started from. With ``restore_best`` the
-    weights of the epoch with the lowest validation MAE are kept, the untrained
-    constant model (epoch 0) included. The validation error of the weights after
-    an epoch is computed in the job of the next epoch.
+def evaluate_mae(sequences: DataFrame, flat: np.ndarray, shape: lstm.ModelShape,
+                 cfg: TrainConfig) -> float | None:
+    """Mean absolute error on the observed days of training and validation sites, null if there are none."""
+    state = {ONLY: {"flat": flat, "mean": 0.0, "scale": 1.0, "scaler": None, "step": 0}}
+    out = _reduce(with_roles(sequences), _epoch_task(state, shape, cfg, learn=False)).get(ONLY, {})
+    count = out.get(TRAIN_DAYS, 0.0) + out.get(VAL_DAYS, 0.0)
+    return (out[TRAIN_ERROR] + out[VAL_ERROR]) / count if count else None
+
+
+def _measured(state: dict, out: dict[int, float], cfg: TrainConfig) -> None:
+    """Complete the history row of the weights an epoch started with, and remember them if they are the best so far."""
+    row = state["history"][-1]
+    for name, error, days in (("train_mae", TRAIN_ERROR, TRAIN_DAYS), ("val_mae", VAL_ERROR, VAL_DAYS)):
+        row[name] = state["scale"] * out[error] / out[days] if out.get(days) else None
+    start = state["history"][0]
+    enough = state["days"] >= cfg.enough_days
+    if row["epoch"] == 0:
+        better = True
+    elif enough and not row["train_mae"] < start["train_mae"]:
+        better = False
+    else:
+        watched = "val_mae" if row["val_mae"] is not None else "train_mae" if enough else None
+        best = state["history"][state["best_epoch"]]
+        better = watched is not None and (row[watched] < best[watched] or (enough and best["epoch"] == 0))
+    if better:
+        state["best_epoch"], state["best_flat"] = row["epoch"], list(state["flat"])
+
+
+def train_models(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig(), progress_dir: str | None = None,
+                 scalers: dict[str, tuple[list, list]] | None = None) -> dict[str, Trained]:
+    """Fit all models named in ``roles``, a map from model to ``train`` or ``validation`` for every site.
+
+    ``scalers`` holds each model's feature means and deviations, if features are
+    not standardised yet. With ``restore_best`` a model keeps the weights of the
+    epoch with the lowest error on its validation sites, or on its training
+    sites where it has none. An epoch's errors are measured in the next epoch's
+    job. A model without an observed training day stays as it starts.
 
     With ``progress_dir`` the state after every ``progress_every`` epochs and
-    after the last (weights, optimiser moments, best epoch, history) is saved,
-    and a rerun of the same run resumes after the last saved epoch instead of
-    starting over.
+    after the last is saved, and a rerun of the same run resumes after the last
+    saved epoch instead of starting over.
     """
-    shape = lstm.ModelShape(features, cfg.units)
-    train_seq = spread_by_site(sequences.where(F.col("split") == TRAIN))
-    val_seq = spread_by_site(sequences.where(F.col("split") == VALIDATION))
-    has_val = val_seq.count() > 0
-    baseline, scale = observed_target(train_seq)
-    flat = lstm.flatten(lstm.init_params(shape, cfg.seed))
-    history = []
-    best = (None, flat.copy(), 0)
-    step = 0
-    pending = None
-    first_epoch = 1
-    key = _progress_key(cfg, train_seq, val_seq)
-    spark = sequences.sparkSession
+    shape, spark = lstm.ModelShape(features, cfg.units), sequences.sparkSession
+    sequences = spread_by_site(sequences.select("site", "roles", "x", "y", "observed"))
+    names = [r[0] for r in sequences.select(F.explode(F.map_keys("roles")).alias("model")).distinct().orderBy("model").collect()]
+    scalers = scalers or {}
+    key = _progress_key(cfg, sequences, scalers) if progress_dir else ""
     saved = load_progress(spark, progress_dir, key) if progress_dir else None
     if saved is not None:
-        flat = np.array(saved["flat"])
-        best = (saved["best_mae"], np.array(saved["best_flat"]), saved["best_epoch"])
-        history, step, pending = saved["history"], saved["step"], saved["pending"]
-        first_epoch = saved["epoch"] + 1
-
-    def settle(val_out, weights):
-        nonlocal best
-        count = val_out.get(VAL_COUNT_POS, 0.0)
-        val_mae = scale * val_out.get(VAL_LOSS_POS, 0.0) / count if count else None
-        if pending is not None:
-            history[pending]["val_mae"] = val_mae
-        if val_mae is not None and (best[0] is None or val_mae < best[0]):
-            best = (val_mae, weights, pending + 1 if pending is not None else 0)
-
-    for epoch in range(first_epoch, cfg.epochs + 1):
-        before = flat
-        out = _reduce(train_seq.unionByName(val_seq), _epoch_task(flat, shape, cfg, step, True, baseline, scale))
-        if has_val:
-            settle(out, before)
-        count = out.get(COUNT_POS, 0.0)
-        if count:
-            flat = np.array([out[i] for i in range(shape.size())]) / count
-            step += round(out[STEPS_POS] / out[TASKS_POS])
-        mae = scale * out[LOSS_POS] / count if count else None
-        params = lstm.unflatten(flat, shape)
-        reg = cfg.l2 * sum(float(np.sum(params[k] ** 2)) for k in ("U1", "U2"))
-        rate = lstm.cyclic_rate(step, cfg.base_rate, cfg.max_rate, cfg.half_cycle, cfg.mode, cfg.gamma)
-        history.append({"epoch": epoch, "steps": step, "learning_rate": rate,
-                        "loss": mae + reg if count else None, "train_mae": mae, "val_mae": None})
-        pending = epoch - 1
-        if progress_dir and (epoch % cfg.progress_every == 0 or epoch == cfg.epochs):
-            save_progress(spark, progress_dir, key, epoch, {
-                "flat": flat.tolist(),
-                "best_mae": best[0], "best_flat": best[1].tolist(), "best_epoch": best[2],
-                "history": history, "step": step, "pending": pending, "epoch": epoch})
-    if has_val:
-        settle(_reduce(val_seq, _epoch_task(flat, shape, cfg, step, False, baseline, scale)), flat)
-    if cfg.restore_best and has_val and best[0] is not None:
-        flat = best[1]
-    return in_target_units(flat, shape, baseline, scale), history, baseline
+        states, first_epoch = saved["states"], saved["epoch"] + 1
+    else:
+        targets, start = observed_targets(sequences), lstm.flatten(lstm.init_params(shape, cfg.seed)).tolist()
+        first_epoch, states = 1, {}
+        for name in names:
+            mean, scale, days = targets.get(name, (None, 1.0, 0))
+            first = {"epoch": 0, "steps": 0, "learning_rate": None, "train_mae": None, "val_mae": None}
+            states[name] = {"flat": start, "mean": mean or 0.0, "baseline": mean, "scale": scale, "days": days, "step": 0,
+                            "scaler": scalers.get(name), "history": [first], "best_epoch": 0, "best_flat": start}
+    for epoch in range(first_epoch, cfg.epochs + 2):
+        # One job more than there are epochs: it only measures the last one's weights.
+        out = _reduce(sequences, _epoch_task(states, shape, cfg, learn=epoch <= cfg.epochs))
+        for name, state in states.items():
+            sums = out.get(name, {})
+            _measured(state, sums, cfg)
+            if epoch > cfg.epochs:
+                continue
+            if sums.get(LEARNED_DAYS):
+                state["flat"] = [sums[i] / sums[LEARNED_DAYS] for i in range(shape.size())]
+                state["step"] += round(sums[STEPS] / sums[TASKS])
+            rate = lstm.cyclic_rate(max(0, state["step"] - 1), cfg.base_rate, cfg.max_rate, cfg.half_cycle)
+            state["history"].append({"epoch": epoch, "steps": state["step"], "learning_rate": rate,
+                                     "train_mae": None, "val_mae": None})
+        if progress_dir and epoch <= cfg.epochs and (epoch % cfg.progress_every == 0 or epoch == cfg.epochs):
+            save_progress(spark, progress_dir, key, epoch, {"states": states, "epoch": epoch})
+    trained = {}
+    for name, state in states.items():
+        kept = state["best_epoch"] if cfg.restore_best else cfg.epochs
+        flat = np.array(state["best_flat"] if cfg.restore_best else state["flat"])
+        history = [row | {"kept": row["epoch"] == kept} for row in state["history"]]
+        trained[name] = Trained(in_target_units(flat, shape, state["mean"], state["scale"]), history, state["baseline"])
+    return trained
 
 
-def predict_sequences(sequences: DataFrame, flat: np.ndarray, features: int,
-                      cfg: TrainConfig = TrainConfig()) -> DataFrame:
-    """Prediction arrays beside targets for every sequence; the small weights ride in the closure."""
-    shape = lstm.ModelShape(features, cfg.units)
+def train(sequences: DataFrame, features: int, cfg: TrainConfig = TrainConfig(),
+          progress_dir: str | None = None) -> tuple[np.ndarray, list[dict], float | None]:
+    """Fit one model on the ``train`` split, monitored on ``validation``: its weights, history and mean training target."""
+    used = with_roles(sequences.where(F.col("split").isin(TRAIN, VALIDATION)))
+    trained = train_models(used, features, cfg, progress_dir).get(ONLY)
+    if trained is None:
+        shape = lstm.ModelShape(features, cfg.units)
+        return lstm.flatten(lstm.init_params(shape, cfg.seed)), [], None
+    return trained.flat, trained.history, trained.baseline
+
+
+def predict_models(sequences: DataFrame, models: dict[str, Trained], features: int, cfg: TrainConfig = TrainConfig(),
+                   scalers: dict[str, tuple[list, list]] | None = None) -> DataFrame:
+    """Prediction arrays beside targets for every sequence (site, model, x, y, observed) by the model it names.
+
+    The small weights ride in the closure. Other columns are carried along;
+    sequences may differ in length.
+    """
+    shape, scalers = lstm.ModelShape(features, cfg.units), scalers or {}
+    weights = {name: trained.flat for name, trained in models.items()}
 
     def run(batches):
-        params = lstm.unflatten(flat, shape)
+        params = {name: lstm.unflatten(flat, shape) for name, flat in weights.items()}
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x, _, _ = _arrays(pdf)
-            pred = lstm.predict(params, x)
-            yield pd.DataFrame({"site": pdf["site"].values, "split": pdf["split"].values,
-                                "prediction": list(pred), "y": pdf["y"].values,
-                                "observed": pdf["observed"].values})
+            predictions = pd.Series([None] * len(pdf), index=pdf.index, dtype=object)
+            for name, rows in pdf.groupby("model"):
+                xs = [scaled_sequence(x, scalers.get(name)) for x in rows["x"]]
+                for at, prediction in zip(rows.index, predict_all(params[name], xs)):
+                    predictions.at[at] = prediction
+            yield pdf.drop(columns="x").assign(prediction=predictions)
+
+    sequences = spread_by_site(sequences)
+    schema = T.StructType([f for f in sequences.schema if f.name != "x"]).add("prediction", T.ArrayType(T.DoubleType()))
+    return sequences.mapInPandas(run, schema)
 
-    schema = T.StructType([T.StructField("site", T.StringType()),
-                           T.StructField("split", T.StringType()),
-                           T.StructField("prediction", T.ArrayType(T.DoubleType())),
-                           T.StructField("y", T.ArrayType(T.DoubleType())),
-                           T.StructField("observed", T.ArrayType(T.BooleanType()))])
-    return spread_by_site(sequences.select("site", "split", "x", "y", "observed")).mapInPandas(
-        run, schema)
+
+def predict_sequences(sequences: DataFrame, flat: np.ndarray, features: int,
+                      cfg: TrainConfig = TrainConfig()) -> DataFrame:
+    """Prediction arrays beside targets for every sequence, from one model."""
+    given = sequences.select("site", "split", "x", "y", "observed", F.lit(ONLY).alias("model"))
+    return predict_models(given, {ONLY: Trained(flat, [], None)}, features, cfg).select("site", "split", "prediction", "y", "observed")
 
 
 def daily_predictions(predictions: DataFrame, start: str) -> DataFrame:
@@ -292,11 +362,11 @@ def daily_predictions(predictions: DataFrame, start: str) -> DataFrame:
                     F.col("d.observed").alias("observed")))
 
 
-def evaluate(daily: DataFrame, baseline: float) -> DataFrame:
+def evaluate(daily: DataFrame, baseline: float | None) -> DataFrame:
     """Per split over observed days: count, MAE, MSE and the MAE of a constant baseline."""
     err = F.col("prediction") - F.col("y")
     obs = F.col("observed")
     return (daily.groupBy("split")
             .agg(F.count_if(obs).alias("n_days"), F.avg(F.when(obs, F.abs(err))).alias("mae"),
                  F.avg(F.when(obs, err * err)).alias("mse"),
-                 F.avg(F.when(obs, F.abs(F.lit(baseline) - F.col("y")))).alias("baseline_mae")))
+                 F.avg(F.when(obs, F.abs(F.lit(baseline).cast("double") - F.col("y")))).alias("baseline_mae")))

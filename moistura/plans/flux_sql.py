@@ -1,17 +1,17 @@
 """Reference SQL (DuckDB dialect) for the tower jobs.
 
-Where a file repeats a start time with different values, the first line in
-table order is the one that counts; ``row_number() OVER ()`` numbers the lines.
+Identical lines of a file count once; other lines with one start time are
+averaged column by column, missing markers left out.
 """
 
 from moistura.plans.probe_sql import PROBE_DAILY_CTES
 
 LINES_CTE = """
-numbered AS (SELECT *, row_number() OVER () AS line_no FROM flux_meteo),
+distinct_lines AS (SELECT DISTINCT * FROM flux_meteo),
 lines AS (
   SELECT *, split_part(regexp_extract(source_file, '[^/]*$'), '_', 2) AS site_id,
          try_strptime(TIMESTAMP_START, '%Y%m%d%H%M') AS ts
-  FROM numbered
+  FROM distinct_lines
   WHERE source_file LIKE '%\\_METEO\\_01.csv' ESCAPE '\\'
     AND source_file NOT LIKE '%VARINFO\\_METEO\\_01.csv' ESCAPE '\\'
 ),
@@ -20,13 +20,12 @@ presence AS (
 ),
 uniq AS (
   SELECT source_file, site_id, ts,
-    nullif(P, -9999) AS P, nullif(TA, -9999) AS TA, nullif(TA_1, -9999) AS TA_1,
-    nullif(TA_2, -9999) AS TA_2, nullif(SWC_1, -9999) AS SWC_1, nullif(SWC_2, -9999) AS SWC_2,
-    nullif(SWC_3, -9999) AS SWC_3, nullif(TS_1, -9999) AS TS_1, nullif(TS_2, -9999) AS TS_2,
-    nullif(TS_3, -9999) AS TS_3
-  FROM (SELECT *, row_number() OVER (PARTITION BY source_file, TIMESTAMP_START ORDER BY line_no) AS k
-        FROM lines WHERE ts IS NOT NULL AND regexp_matches(TIMESTAMP_START, '^[0-9]{12}$'))
-  WHERE k = 1
+    avg(nullif(P, -9999)) AS P, avg(nullif(TA, -9999)) AS TA, avg(nullif(TA_1, -9999)) AS TA_1,
+    avg(nullif(TA_2, -9999)) AS TA_2, avg(nullif(SWC_1, -9999)) AS SWC_1, avg(nullif(SWC_2, -9999)) AS SWC_2,
+    avg(nullif(SWC_3, -9999)) AS SWC_3, avg(nullif(TS_1, -9999)) AS TS_1, avg(nullif(TS_2, -9999)) AS TS_2,
+    avg(nullif(TS_3, -9999)) AS TS_3
+  FROM lines WHERE ts IS NOT NULL AND regexp_matches(TIMESTAMP_START, '^[0-9]{12}$')
+  GROUP BY source_file, site_id, ts
 ),
 file_daily AS (
   SELECT source_file, site_id, CAST(ts AS DATE) AS date, sum(P) AS P_sum,

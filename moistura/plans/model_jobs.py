@@ -6,17 +6,16 @@ chooses them by name, so runs over the same sheet are repeatable.
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moistura.operators import dataset, model
+from moistura.operators import dataset, lstm, model
 from moistura.schemas import FEATURES
 from moistura.session import reliable_checkpoint, workspace
 from moistura.settings import DEFAULT, Settings
-from moistura.sources.exports import save_and_reload, write_table
+from moistura.sources.exports import current_version, save_and_reload, write_table
 from moistura.sources.tables import Tables
 
 SEQUENCES = T.StructType([
@@ -91,21 +90,29 @@ def training_scaler_stats(spark: SparkSession, data_dir: str, val_sites=None,
     return dataset.scaler_stats(aligned_site_calendar(spark, data_dir, val_sites, test_sites))
 
 
+def _standardized(spark: SparkSession, data_dir: str, val_sites, test_sites) -> tuple[DataFrame, dict]:
+    aligned = reliable_checkpoint(aligned_site_calendar(spark, data_dir, val_sites, test_sites))
+    stats = dataset.stats_dict(dataset.scaler_stats(aligned))
+    return dataset.standardize(aligned, stats), stats
+
+
 def standardized_features(spark: SparkSession, data_dir: str, val_sites=None,
                           test_sites=None) -> DataFrame:
     """Features scaled with training statistics and zero-filled; target and observed flag."""
-    aligned = reliable_checkpoint(aligned_site_calendar(spark, data_dir, val_sites, test_sites))
-    stats = dataset.stats_dict(dataset.scaler_stats(aligned))
-    return dataset.standardize(aligned, stats)
+    return _standardized(spark, data_dir, val_sites, test_sites)[0]
+
+
+def _sequences(spark: SparkSession, data_dir: str, val_sites, test_sites, settings: Settings) -> tuple[DataFrame, dict]:
+    standardized, stats = _standardized(spark, data_dir, val_sites, test_sites)
+    path = workspace(spark, f"{settings.project_name}_sequences")
+    reloaded = save_and_reload(dataset.pack_sequences(standardized), path, SEQUENCES, partition_by=["split"])
+    return reloaded.select(*SEQUENCES.fieldNames()), stats
 
 
 def model_sequences(spark: SparkSession, data_dir: str, val_sites=None, test_sites=None,
                     settings: Settings = DEFAULT) -> DataFrame:
     """One equal-length sequence per site, written partitioned by split and reloaded."""
-    packed = dataset.pack_sequences(standardized_features(spark, data_dir, val_sites, test_sites))
-    path = workspace(spark, f"{settings.project_name}_sequences")
-    reloaded = save_and_reload(packed, path, SEQUENCES, partition_by=["split"])
-    return reloaded.select(*SEQUENCES.fieldNames())
+    return _sequences(spark, data_dir, val_sites, test_sites, settings)[0]
 
 
 def dataset_shape(spark: SparkSession, data_dir: str, val_sites=None,
@@ -114,38 +121,62 @@ def dataset_shape(spark: SparkSession, data_dir: str, val_sites=None,
     return dataset.dataset_shape(model_sequences(spark, data_dir, val_sites, test_sites))
 
 
-def fit(spark: SparkSession, data_dir: str, val_sites=None, test_sites=None,
-        settings: Settings = DEFAULT, config: model.TrainConfig = model.TrainConfig()):
-    """Train on train sites, monitor on validation; save weights and history; return both."""
-    sequences = model_sequences(spark, data_dir, val_sites, test_sites, settings)
-    progress = workspace(spark, f"{settings.project_name}_model_progress")
-    flat, history, baseline = model.train(sequences, len(FEATURES), config, progress_dir=progress)
-    history_df = spark.createDataFrame(history, schema=HISTORY)
-    write_table(history_df, workspace(spark, f"{settings.project_name}_model_history"))
-    weights = spark.createDataFrame(
-        [(json.dumps({"units": config.units, "features": len(FEATURES)}), [float(v) for v in flat])],
-        "config string, weights array<double>")
-    write_table(weights, workspace(spark, f"{settings.project_name}_model_weights"))
-    return sequences, flat, history_df, baseline
-
-
-HISTORY = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("steps", T.LongType()),
+HISTORY = T.StructType([T.StructField("epoch", T.IntegerType()), T.StructField("steps", T.LongType()),
                         T.StructField("learning_rate", T.DoubleType()),
-                        T.StructField("loss", T.DoubleType()),
                         T.StructField("train_mae", T.DoubleType()),
-                        T.StructField("val_mae", T.DoubleType())])
+                        T.StructField("val_mae", T.DoubleType()), T.StructField("kept", T.BooleanType())])
+#: A stored model: its size, the features it reads and how to scale them, its weights and its mean training target.
+SAVED_MODEL = ("units int, features array<string>, feature_mean array<double>, feature_deviation array<double>, "
+               "weights array<double>, baseline double")
+
+
+def save_model(spark: SparkSession, path: str, trained: model.Trained, scaler: tuple[list, list],
+               config: model.TrainConfig) -> None:
+    """Write a model with the scaling of its features, so that it can be applied to raw ones."""
+    row = (config.units, FEATURES, *scaler, trained.flat.tolist(), trained.baseline)
+    write_table(spark.createDataFrame([row], SAVED_MODEL), path)
+
+
+def load_model(spark: SparkSession, path: str) -> tuple[model.Trained, tuple[list, list], model.TrainConfig]:
+    """A stored model, its feature scaling and its size."""
+    row = spark.read.schema(SAVED_MODEL).parquet(current_version(spark, path)).first()
+    trained = model.Trained(np.array(row["weights"]), [], row["baseline"])
+    return trained, (row["feature_mean"], row["feature_deviation"]), model.TrainConfig(units=row["units"])
+
+
+def fit(spark: SparkSession, data_dir: str, val_sites=None, test_sites=None,
+        settings: Settings = DEFAULT, config: model.TrainConfig = model.TrainConfig()) -> tuple[DataFrame, model.Trained]:
+    """Train on train sites, monitor on validation; save the model and its history; return sequences and model."""
+    sequences, stats = _sequences(spark, data_dir, val_sites, test_sites, settings)
+    progress = workspace(spark, f"{settings.project_name}_model_progress")
+    trained = model.Trained(*model.train(sequences, len(FEATURES), config, progress_dir=progress))
+    write_table(spark.createDataFrame(trained.history, HISTORY), workspace(spark, f"{settings.project_name}_model_history"))
+    scaler = tuple([stats.get(f, (None, None))[i] for f in FEATURES] for i in (0, 1))
+    save_model(spark, workspace(spark, f"{settings.project_name}_model_weights"), trained, scaler, config)
+    return sequences, trained
 
 
 def train_sequence_model(spark: SparkSession, data_dir: str, val_sites=None,
                          test_sites=None) -> DataFrame:
-    """Per-epoch history of the recurrent model's training (weights are saved beside it)."""
-    return fit(spark, data_dir, val_sites, test_sites)[2]
+    """Per-epoch history of the recurrent model's training, with the model's weights on the epoch that was kept."""
+    trained = fit(spark, data_dir, val_sites, test_sites)[1]
+    rows = [row | {"weights": trained.flat.tolist() if row["kept"] else None} for row in trained.history]
+    return spark.createDataFrame(rows, T.StructType([*HISTORY, T.StructField("weights", T.ArrayType(T.DoubleType()))]))
+
+
+def training_curve(spark: SparkSession, data_dir: str, val_sites=None, test_sites=None) -> DataFrame:
+    """Error on training and validation sites with each epoch's weights, from the untrained start on, and which were kept."""
+    trained = fit(spark, data_dir, val_sites, test_sites)[1]
+    return spark.createDataFrame(trained.history, HISTORY).select("epoch", "learning_rate", "train_mae", "val_mae", "kept")
 
 
 def _predictions(spark: SparkSession, data_dir: str, val_sites, test_sites):
-    sequences, flat, _, baseline = fit(spark, data_dir, val_sites, test_sites)
-    preds = model.predict_sequences(sequences, flat, len(FEATURES))
-    return baseline, model.daily_predictions(preds, dataset.CALENDAR_START)
+    sequences, trained = fit(spark, data_dir, val_sites, test_sites)
+    preds = model.predict_sequences(sequences, trained.flat, len(FEATURES))
+    daily = model.daily_predictions(preds, dataset.CALENDAR_START)
+    if trained.baseline is None:  # nothing was learned
+        daily = daily.withColumn("prediction", F.lit(None).cast("double"))
+    return trained.baseline, daily
 
 
 def held_out_predictions(spark: SparkSession, data_dir: str, val_sites=None,
@@ -161,3 +192,39 @@ def held_out_evaluation(spark: SparkSession, data_dir: str, val_sites=None,
     """MAE and MSE per split on observed days, beside a constant training-mean baseline."""
     baseline, daily = _predictions(spark, data_dir, val_sites, test_sites)
     return model.evaluate(daily, baseline).select("split", "n_days", "mae", "mse", "baseline_mae")
+
+
+def site_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5,
+                          config: model.TrainConfig = model.TrainConfig()) -> DataFrame:
+    """Error on every site of a model that never saw it, beside that of a constant.
+
+    Sites are dealt into folds by name. The models of all folds train in the
+    same Spark jobs, each on the other folds' sites and with their scaling.
+    """
+    raw = read_training_table(spark, data_dir)
+    # Only the names are ordered in one place.
+    number = F.row_number().over(Window.orderBy("site")) - 1
+    splits = raw.select(F.col("ID").alias("site")).distinct().select("site", (number % folds).cast("string").alias("split"))
+    rows = dataset.valid_rows(dataset.parse_training_rows(raw))
+    aligned = reliable_checkpoint(dataset.align_sites(rows, splits))
+    names = [str(i) for i in range(folds)]
+    scalers = dataset.fold_scalers(aligned, names)
+    days = aligned.withColumn("y", F.coalesce("SWC", F.lit(0.0))).withColumn("observed", F.col("SWC").isNotNull())
+    every = F.create_map(*[F.lit(x) for name in names for x in (name, dataset.TRAIN)])
+    sequences = reliable_checkpoint(dataset.pack_sequences(days)
+                                    .withColumn("roles", F.map_filter(every, lambda name, _: name != F.col("split"))))
+    progress = workspace(spark, "site_cross_validation_progress")
+    models = model.train_models(sequences, len(FEATURES), config, progress, scalers)
+    known = {name: trained for name, trained in models.items() if trained.baseline is not None}
+    for name in set(names) - set(known):  # no observed day in the other folds
+        models[name] = model.Trained(lstm.flatten(lstm.init_params(lstm.ModelShape(len(FEATURES), config.units))), [], None)
+    predicted = model.predict_models(sequences.select("site", F.col("split").alias("model"), "x", "y", "observed"),
+                                     models, len(FEATURES), config, scalers)
+    means = F.create_map(*[F.lit(x) for name, trained in known.items() for x in (name, trained.baseline)]) if known \
+        else F.lit(None).cast("map<string,double>")
+    day = F.filter(F.arrays_zip("prediction", "y", "observed"), lambda d: d["observed"])
+    mean_error = lambda error: F.try_divide(F.aggregate(F.transform("day", error), F.lit(0.0), lambda total, x: total + x), F.size("day"))
+    return (predicted.select("site", F.col("model").cast("int").alias("fold"), day.alias("day"), F.try_element_at(means, F.col("model")).alias("mean"))
+            .select("site", "fold", F.size("day").cast("long").alias("n_days"),
+                    F.when(F.col("mean").isNotNull(), mean_error(lambda d: F.abs(d["prediction"] - d["y"]))).alias("mae"),
+                    mean_error(lambda d: F.abs(F.col("mean") - d["y"])).alias("baseline_mae")))

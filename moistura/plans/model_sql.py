@@ -38,7 +38,8 @@ aligned AS (
   FROM splits s
   CROSS JOIN (SELECT CAST(unnest(generate_series(DATE '2017-03-28', DATE '2020-07-09',
                                                  INTERVAL 1 DAY)) AS DATE) AS date) c
-  LEFT JOIN (SELECT * FROM valid WHERE SWC IS NOT NULL) v ON v.site = s.site AND v.date = c.date
+  LEFT JOIN (SELECT site, date, avg(SWC) AS SWC, {", ".join(f"avg({f}) AS {f}" for f in FEATURES)}
+             FROM valid WHERE SWC IS NOT NULL GROUP BY site, date) v ON v.site = s.site AND v.date = c.date
 ),
 stats AS (
   {" UNION ALL ".join(f"SELECT '{f}' AS feature, count({f}) AS n, avg({f}) AS mean, CASE WHEN count({f}) >= 2 THEN stddev_samp({f}) END AS std FROM aligned WHERE split = 'train'" for f in FEATURES)}

@@ -20,7 +20,7 @@ def test_daily_mean_and_sum_over_empty_days(spark):
                 "TIMESTAMP_START": f"202001{day:02d}{hour:02d}00", "P": p, "SWC_1": p}
     lines = [line(1, 0, 1.0), line(1, 1, 3.0), line(3, 0, -9999.0)]
     df = spark.createDataFrame(lines, FLUX_METEO)
-    rows = flux.data_lines(df, order=F.col("TIMESTAMP_START"))
+    rows = flux.data_lines(df)
     rain = {r["date"].day: r["P"] for r in flux.daily_precipitation(rows).collect()}
     assert rain == {1: 4.0, 2: 0.0, 3: 0.0}
     probes_ = flux.mean_across_probes(rows, ["SWC_1"]).collect()

@@ -41,7 +41,7 @@ def test_resume_after_a_failure_matches_an_uninterrupted_run(spark, monkeypatch)
     monkeypatch.setattr(model, "save_progress", real_save)
     resumed, hist2, _ = model.train(seqs, 7, cfg, progress_dir=progress)
     np.testing.assert_allclose(resumed, straight, rtol=1e-9, atol=1e-12)
-    assert [h["epoch"] for h in hist2] == [1, 2, 3, 4]
+    assert [h["epoch"] for h in hist2] == [0, 1, 2, 3, 4]
 
 
 def test_best_epoch_is_never_worse_than_the_start_on_validation(spark):

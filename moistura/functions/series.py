@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Differences up to this size count as equal.
+ROUNDING = 1e-9
+
 
 def daily_calendar(spans: DataFrame, keys: list[str], start: str = "start_date",
                    end: str = "end_date", date_col: str = "date") -> DataFrame:
@@ -83,6 +86,21 @@ def smooth_series(df: DataFrame, cols: list[str], size: int = 15, lead: int = 3,
     return df
 
 
+def departures(df: DataFrame, value: str, expected: str, deviations: float, keys: list[str] | None = None,
+               out: str = "score") -> DataFrame:
+    """Rows where ``value`` is more than ``deviations`` sample deviations of its own series off ``expected``.
+
+    ``out`` is the signed number of deviations. Series whose differences are all
+    equal, but for rounding, have no such rows.
+    """
+    whole = Window.partitionBy(*(keys or ["site"]))
+    off = F.col(value) - F.col(expected)
+    spread = F.when(F.max("_off").over(whole) - F.min("_off").over(whole) > ROUNDING, F.stddev_samp("_off").over(whole))
+    return (df.withColumn("_off", off).withColumn("_spread", spread)
+            .where(F.abs("_off") > deviations * F.col("_spread"))
+            .withColumn(out, F.col("_off") / F.col("_spread")).drop("_off", "_spread"))
+
+
 def fill_calendar_gaps(daily: DataFrame, keys: list[str], date_col: str = "date") -> DataFrame:
     """Add the missing days between each key's first and last day, with null values.
 

@@ -8,7 +8,7 @@ only daily-grain data is joined or windowed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moistura.functions.scalar import is_good_reading
@@ -145,12 +145,35 @@ def ingest_probes(readings: DataFrame, network: str, depth: tuple[float, float]
     return drop_snow_days(days, snow, literal=literal_snow).select("site", "date", "SWC", "TS")
 
 
+def moisture_sensor_days(readings: DataFrame, network: str | None = None) -> DataFrame:
+    """Daily mean soil moisture of every sensor at any depth."""
+    good = good_readings(readings, network, [SOIL_MOISTURE], None)
+    keys = ["network", "site", "depth_from", "depth_to", "sensor_id"]
+    return good.groupBy(*keys, F.to_date("ts").alias("date")).agg(F.avg("value").alias("mean_value"))
+
+
 def depth_profile(readings: DataFrame, scale: float = 100.0) -> DataFrame:
     """Daily soil moisture per site and sensor depth, over every network and depth."""
-    good = good_readings(readings, None, [SOIL_MOISTURE], None)
-    keys = ["network", "site", "depth_from", "depth_to", "sensor_id"]
-    sensor_days = (good.groupBy(*keys, F.to_date("ts").alias("date"))
-                   .agg(F.avg("value").alias("mean_value")))
-    return (sensor_days.groupBy("network", "site", "depth_from", "depth_to", "date")
+    return (moisture_sensor_days(readings).groupBy("network", "site", "depth_from", "depth_to", "date")
             .agg((F.avg("mean_value") * scale).alias("SWC"),
                  F.count("*").cast("int").alias("sensors")))
+
+
+def root_zone(sensor_days: DataFrame, scale: float = 100.0) -> DataFrame:
+    """Per site and day: the mean over sensor depths, each weighted by the soil layer it stands for.
+
+    A sensor's depth is the middle of its range, to the millimetre; sensors at
+    one depth are averaged. A layer reaches halfway to the depths above and
+    below that have a value that day, the first from the surface and the last
+    down to its own depth.
+    """
+    depth = F.round((F.col("depth_from") + F.col("depth_to")) * 500).cast("long").alias("mm")
+    levels = (sensor_days.where("depth_from >= 0").groupBy("site", "date", depth)
+              .agg((F.avg("mean_value") * scale).alias("value")))
+    by_depth = Window.partitionBy("site", "date").orderBy("mm")
+    # Twice the layer's thickness is the distance between its neighbours, with the first depth mirrored at the surface.
+    above = F.coalesce(F.lag("mm").over(by_depth), -F.col("mm"))
+    below = F.coalesce(F.lead("mm").over(by_depth), F.col("mm"))
+    return (levels.withColumn("weight", below - above).groupBy("site", "date")
+            .agg(F.coalesce(F.try_divide(F.sum(F.col("value") * F.col("weight")), F.sum("weight")), F.avg("value")).alias("root_zone"),
+                 F.count("*").cast("int").alias("levels"), (F.max("mm") / 1000).alias("deepest")))

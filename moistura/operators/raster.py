@@ -1,18 +1,23 @@
 """Cloud and shadow masking on pixel tables ``(scene_id, x, y, bands...)``.
 
 ``x`` grows east and ``y`` north. Morphology never gathers a scene into one
-task: erosion and dilation explode only the *set* cells of a layer by the
-disc offsets and join the targets back on ``(scene_id, x, y)``. The full
-pixel table keeps one hash partitioning on that key through the chain, so
-each step shuffles only the small exploded side.
+task and never multiplies pixels by their neighbours: the layer is cut into
+tiles with a margin as wide as the discs reach, many tiles travel to a task
+together, and each tile is worked on as an array. A pixel is shuffled once, or
+a few times if it lies on a margin.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moistura.session import reliable_checkpoint
 
@@ -22,6 +27,13 @@ RADAR = "radar_grd"
 PIXEL_KEY = ["scene_id", "x", "y"]
 OPTICAL_BANDS = ["B4", "B8", "B8A", "B11"]
 WATER_CLASS = 6
+#: Pixels along a coarse cell, in which cloud shadows are projected.
+COARSE_CELL = 5
+#: Pixels along a tile, and pixels that a task works on together.
+TILE_CELLS, TASK_PIXELS = 256, 500_000
+
+# Task functions travel by value, so executors need NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def filter_optical_scenes(scenes: DataFrame, max_cloud: float = 80.0) -> DataFrame:
@@ -44,6 +56,12 @@ def usable_optical_scenes(scenes: DataFrame, max_cloud: float = 80.0) -> DataFra
     return filter_optical_scenes(scenes, max_cloud).join(layers, "scene_id", "left_semi")
 
 
+def scene_grids(scenes: DataFrame) -> DataFrame:
+    """One row per optical scene with its time and grid; a scene listed more than once counts by its earliest row."""
+    return (scenes.where(F.col("product") == OPTICAL).groupBy("scene_id")
+            .agg(F.min(F.struct("time_ms", "origin_lon", "origin_lat", "cell_size")).alias("first")).select("scene_id", "first.*"))
+
+
 def attach_cloud_probability(optical_pixels: DataFrame, cloud_pixels: DataFrame,
                              usable: DataFrame) -> DataFrame:
     """Optical pixels of usable scenes with the cloud probability at the same cell."""
@@ -75,74 +93,90 @@ def disc_offsets(radius: float) -> list[tuple[int, int]]:
             if dx * dx + dy * dy <= radius * radius]
 
 
-def _explode_offsets(offsets: list[tuple[int, int]]) -> Column:
-    return F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                               for dx, dy in offsets]))
-
-
-def project_shadows(flags: DataFrame, scenes: DataFrame, coarse: int = 5,
-                    steps: int = 10) -> DataFrame:
-    """Shadow pixels: dark pixels in a coarse cell shaded by a cloudy coarse cell.
+def shaded_cells(flags: DataFrame, scenes: DataFrame, coarse: int = COARSE_CELL, steps: int = 10) -> DataFrame:
+    """Coarse cells ``(scene_id, cx, cy)`` in the shade of a cloudy coarse cell.
 
     A cloudy coarse cell ``(cx, cy)`` shades ``(cx - round(k cos t), cy - round(k sin t))``
     for ``k = 0..steps`` with ``t = 90 - solar azimuth`` (degrees), i.e. cells lying
-    away from the sun. Returns the ``(scene_id, x, y)`` of shadow pixels only.
+    away from the sun.
     """
     az = scenes.select("scene_id", "solar_azimuth").dropDuplicates(["scene_id"])
-    cloudy = (flags.where("cloud")
-              .select("scene_id", F.floor(F.col("x") / coarse).alias("cx"),
-                      F.floor(F.col("y") / coarse).alias("cy"))
-              .distinct())
+    cloudy = flags.where("cloud").select("scene_id", *_coarse(coarse)).distinct()
     theta = F.radians(F.lit(90.0) - F.col("solar_azimuth"))
     k = F.col("k").cast("double")
-    shaded = (cloudy.join(az, "scene_id", "inner")
-              .select("scene_id", "cx", "cy", theta.alias("theta"),
-                      F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("k"))
-              .select("scene_id",
-                      (F.col("cx") - F.round(k * F.cos("theta"))).cast("long").alias("cx"),
-                      (F.col("cy") - F.round(k * F.sin("theta"))).cast("long").alias("cy"))
-              .distinct())
-    dark = flags.where("dark").select(
-        *PIXEL_KEY, F.floor(F.col("x") / coarse).alias("cx"),
-        F.floor(F.col("y") / coarse).alias("cy"))
-    return dark.join(shaded, ["scene_id", "cx", "cy"], "left_semi").select(*PIXEL_KEY)
-
-
-def mark(pixels: DataFrame, cells: DataFrame, name: str) -> DataFrame:
-    """Add a boolean column that is true where ``(scene_id, x, y)`` is among ``cells``.
-
-    ``cells`` must hold each key once (every producer here is a grouped or
-    distinct result), so the left join never multiplies pixel rows.
-    """
-    marked = cells.select(*PIXEL_KEY).withColumn(name, F.lit(True))
-    return (pixels.join(marked, PIXEL_KEY, "left")
-            .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
+    return (cloudy.join(az, "scene_id", "inner")
+            .select("scene_id", "cx", "cy", theta.alias("theta"),
+                    F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("k"))
+            .select("scene_id",
+                    (F.col("cx") - F.round(k * F.cos("theta"))).cast("long").alias("cx"),
+                    (F.col("cy") - F.round(k * F.sin("theta"))).cast("long").alias("cy"))
+            .distinct())
+
+
+def _coarse(coarse: int) -> list[Column]:
+    return [F.floor(F.col("x") / coarse).alias("cx"), F.floor(F.col("y") / coarse).alias("cy")]
+
 
+def project_shadows(flags: DataFrame, scenes: DataFrame, coarse: int = COARSE_CELL, steps: int = 10) -> DataFrame:
+    """Add ``shadow``: dark pixels whose coarse cell is shaded."""
+    shaded = shaded_cells(flags, scenes, coarse, steps).withColumn("_shaded", F.lit(True))
+    return (flags.select("*", *_coarse(coarse)).join(shaded, ["scene_id", "cx", "cy"], "left")
+            .withColumn("shadow", F.col("dark") & F.col("_shaded").isNotNull()).drop("cx", "cy", "_shaded"))
 
-def erode_cells(layer: DataFrame, value: str, radius: float = 2.0) -> DataFrame:
-    """Cells where ``value`` is set at the cell and at every in-scene cell within ``radius``.
 
-    Only set cells are exploded; each one is paired with its disc neighbours that
-    exist in the scene, and survives when all of them are set.
+def open_arrays(tile: np.ndarray, x: np.ndarray, y: np.ndarray, value: np.ndarray,
+                erosion: float, dilation: float) -> tuple[np.ndarray, np.ndarray]:
+    """Erode and then dilate the pixels of several tiles at once: (eroded, dilated) per pixel.
+
+    A pixel is eroded if it is set and so is every pixel around it that its tile
+    has; it is dilated if an eroded one lies near.
     """
-    offsets = disc_offsets(radius)
-    pairs = (layer.where(F.col(value))
-             .select("scene_id", "x", "y", _explode_offsets(offsets).alias("o"))
-             .select("scene_id", "x", "y", (F.col("x") + F.col("o.dx")).alias("qx"),
-                     (F.col("y") + F.col("o.dy")).alias("qy")))
-    neighbours = layer.select("scene_id", F.col("x").alias("qx"), F.col("y").alias("qy"),
-                              F.col(value).alias("_q"))
-    return (pairs.join(neighbours, ["scene_id", "qx", "qy"], "inner")
-            .groupBy(*PIXEL_KEY).agg(F.bool_and("_q").alias("_all"))
-            .where("_all").select(*PIXEL_KEY))
-
-
-def dilate_cells(cells: DataFrame, radius: float = 5.0) -> DataFrame:
-    """Every cell within ``radius`` of a given cell (targets outside a scene drop out on join)."""
-    return (cells.select("scene_id", "x", "y", _explode_offsets(disc_offsets(radius)).alias("o"))
-            .select("scene_id", (F.col("x") + F.col("o.dx")).alias("x"),
-                    (F.col("y") + F.col("o.dy")).alias("y"))
-            .distinct())
+    pad = int(max(erosion, dilation))
+    numbers, tile = np.unique(tile, return_inverse=True)
+    low_x, low_y, high_x, high_y = (np.full(len(numbers), start, dtype=np.int64) for start in (1 << 40, 1 << 40, -(1 << 40), -(1 << 40)))
+    for low, high, at in ((low_x, high_x, x), (low_y, high_y, y)):
+        np.minimum.at(low, tile, at)
+        np.maximum.at(high, tile, at)
+    height = high_y - low_y + 1 + 2 * pad
+    area = (high_x - low_x + 1 + 2 * pad) * height
+    place = (np.cumsum(area) - area)[tile] + (x - low_x[tile] + pad) * height[tile] + y - low_y[tile] + pad
+    clear = np.zeros(area.sum(), dtype=bool)
+    clear[place[~value]] = True
+    set_ = np.flatnonzero(value)
+    kept = np.ones(len(set_), dtype=bool)
+    for dx, dy in disc_offsets(erosion):
+        kept &= ~clear[place[set_] + dx * height[tile[set_]] + dy]
+    eroded = np.zeros(len(value), dtype=bool)
+    eroded[set_[kept]] = True
+    near = np.zeros(len(clear), dtype=bool)
+    for dx, dy in disc_offsets(dilation):
+        near[place[eroded] + dx * height[tile[eroded]] + dy] = True
+    return eroded, near[place]
+
+
+def open_layer(pixels: DataFrame, value: str, erosion: float = 2.0, dilation: float = 5.0) -> DataFrame:
+    """Add ``eroded`` and ``cloudmask``: the layer ``value`` eroded by one disc, then dilated by another.
+
+    Cells that a scene lacks are ignored. Pixels are cut into tiles, each with
+    the margin that the discs reach into.
+    """
+    margin = math.ceil(erosion) + math.ceil(dilation)
+    tiles = lambda c: F.explode(F.sequence(F.floor((F.col(c) - margin) / TILE_CELLS), F.floor((F.col(c) + margin) / TILE_CELLS)))
+    tasks = pixels.count() // TASK_PIXELS + 1
+    tiled = pixels.withColumn("_tx", tiles("x")).withColumn("_ty", tiles("y"))
+    tiled = tiled.withColumn("_tile", F.xxhash64("scene_id", "_tx", "_ty"))
+
+    columns = [*pixels.columns, "eroded", "cloudmask"]
+
+    def work(rows: pd.DataFrame) -> pd.DataFrame:
+        x, y = rows["x"].to_numpy(), rows["y"].to_numpy()
+        eroded, near = open_arrays(rows["_tile"].to_numpy(), x, y, rows[value].to_numpy(dtype=bool), erosion, dilation)
+        rows = rows.assign(eroded=eroded, cloudmask=near)
+        own = (x // TILE_CELLS == rows["_tx"]) & (y // TILE_CELLS == rows["_ty"])
+        return rows[own][columns]
+
+    schema = T.StructType([*pixels.schema, T.StructField("eroded", T.BooleanType()), T.StructField("cloudmask", T.BooleanType())])
+    return tiled.groupBy(F.pmod("_tile", F.lit(tasks)).alias("_task")).applyInPandas(work, schema)
 
 
 STAGES = ["flags", "shadow", "eroded", "cloudmask"]
@@ -162,18 +196,13 @@ def cloud_shadow_layers(optical_pixels: DataFrame, cloud_pixels: DataFrame, scen
     flags = with_flags(attach_cloud_probability(optical_pixels, cloud_pixels, usable))
     if stop == 0:
         return flags
-    flags = mark(flags, project_shadows(flags, usable), "shadow")
-    flags = flags.withColumn("m", F.col("cloud") | F.col("shadow"))
-    if stop == 1:
-        return flags
-    # The layer feeds erosion twice and the final joins; a reliable checkpoint
-    # keeps its (scene_id, x, y) partitioning and cuts the lineage of the big join.
+    # Read for the clouds, for the pixels in their shade, and to size the tiles.
     flags = reliable_checkpoint(flags)
-    eroded = erode_cells(flags.select(*PIXEL_KEY, "m"), "m", erosion_radius)
-    flags = mark(flags, eroded, "eroded")
-    if stop == 2:
+    flags = project_shadows(flags, usable).withColumn("m", F.col("cloud") | F.col("shadow"))
+    if stop == 1:
         return flags
-    return mark(flags, dilate_cells(eroded, dilation_radius), "cloudmask")
+    opened = open_layer(reliable_checkpoint(flags), "m", erosion_radius, dilation_radius)
+    return opened.drop("cloudmask") if stop == 2 else opened
 
 
 def apply_mask(layers: DataFrame, mask: str = "cloudmask",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moistura.functions.series import daily_calendar, interpolate_gaps, smooth_series
+from moistura.functions.series import daily_calendar, departures, interpolate_gaps, smooth_series
 from moistura.operators import probes
 from moistura.schemas import PROBE_DAILY, SITE_CATALOG
 from moistura.settings import DEFAULT, Settings
@@ -159,3 +159,17 @@ def fill_moisture_gaps(spark: SparkSession, data_dir: str, settings: Settings =
 def daily_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily soil moisture per site and sensor depth, all networks and depths."""
     return probes.depth_profile(Tables(spark, data_dir).probe_readings)
+
+
+def root_zone_moisture(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Depth-weighted soil moisture of the whole sensor profile per site and day, beside the surface value."""
+    profile = probes.root_zone(probes.moisture_sensor_days(Tables(spark, data_dir).probe_readings, settings.network))
+    surface = build_probe_daily(spark, data_dir, settings).select("site", "date", "SWC")
+    return profile.join(surface, ["site", "date"], "left").select("site", "date", "root_zone", "SWC", "levels", "deepest")
+
+
+def moisture_anomaly_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
+                          deviations: float = 2.0) -> DataFrame:
+    """Days on which a site's soil moisture departs unusually far from its own smoothed series."""
+    smooth = smooth_series(build_probe_daily(spark, data_dir, settings), ["SWC"])
+    return departures(smooth, "SWC", "SWC_smooth", deviations).select("site", "date", "SWC", "SWC_smooth", "score")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moistura.functions.scalar import epoch_ms_to_date, nan_to_null
+from moistura.functions.scalar import epoch_ms_to_date, nan_to_null, normalized_difference
 from moistura.functions.series import daily_calendar, dry_days
 from moistura.operators import features, raster, sampling
 from moistura.plans.probe_jobs import OPTICAL_FIRST_DAY, RADAR_FIRST_DAY, catalog_plan
@@ -89,9 +89,8 @@ def masked_optical_table(spark: SparkSession, data_dir: str,
     """Write the masked optical pixels partitioned by scene day and return them reloaded."""
     t = Tables(spark, data_dir)
     layers = _layers(spark, data_dir, settings, "cloudmask")
-    days = (raster.usable_optical_scenes(t.scenes, settings.max_cloud)
-            .select("scene_id", epoch_ms_to_date("time_ms").alias("date"))
-            .dropDuplicates(["scene_id"]))
+    days = raster.scene_grids(t.scenes.where(F.col("cloudy_pct") <= settings.max_cloud)) \
+        .select("scene_id", epoch_ms_to_date("time_ms").alias("date"))
     masked = raster.apply_mask(layers).join(days, "scene_id", "inner")
     path = workspace(spark, f"{settings.project_name}_masked_optical_pixels")
     return save_and_reload(masked, path, MASKED_OPTICAL, partition_by=["date"])
@@ -117,6 +116,22 @@ def scene_mask_fraction(spark: SparkSession, data_dir: str,
                     (F.col("masked") / F.col("pixels")).alias("masked_fraction"), "cloudy_pct"))
 
 
+def monthly_vegetation_composite(spark: SparkSession, data_dir: str,
+                                 settings: Settings = DEFAULT) -> DataFrame:
+    """Per grid cell and month: the median vegetation indices of the observations clear of cloud and shadow.
+
+    Masked pixels carry no band values, so what lies under the mask has no part
+    in a median. Grids that overlap stay apart.
+    """
+    usable = Tables(spark, data_dir).scenes.where(F.col("cloudy_pct") <= settings.max_cloud)
+    pixels = cloud_shadow_mask(spark, data_dir, settings).join(raster.scene_grids(usable), "scene_id")
+    month = F.trunc(epoch_ms_to_date("time_ms"), "month").alias("month")
+    clear = pixels.withColumns({"NDVI": normalized_difference("B8", "B4"), "NDWI": normalized_difference("B8A", "B11")})
+    return clear.groupBy("origin_lon", "origin_lat", "cell_size", "x", "y", month).agg(
+        F.count("*").alias("observations"), F.count_if(~F.col("cloudmask")).alias("clear"),
+        F.median("NDVI").alias("NDVI"), F.median("NDWI").alias("NDWI"))
+
+
 # ---- point samples ------------------------------------------------------------------------
 
 _PIXEL_TABLES = {"optical_sr": "optical_pixels", "radar_grd": "radar_pixels",
@@ -197,8 +212,10 @@ def remote_frames(spark: SparkSession, data_dir: str, sites: DataFrame, variable
 
 
 def optical_first_samples(spark: SparkSession, data_dir: str, sites: DataFrame,
-                          settings: Settings = DEFAULT) -> DataFrame:
-    """First masked optical sample per site and day, for sites the optical mission covers.
+                          settings: Settings = DEFAULT, masked: bool = True) -> DataFrame:
+    """First optical sample per site and day with its mask state, for sites the optical mission covers.
+
+    Bands are null under the mask, or as measured unless ``masked``.
 
     The mask is computed only on the pixel blocks around each site's cell: the
     mask at the site's pixel reads nothing further away, so the sample is the
@@ -215,8 +232,8 @@ def optical_first_samples(spark: SparkSession, data_dir: str, sites: DataFrame,
     near_optical = raster.in_blocks(optical, blocks, block)
     near_cloud = raster.in_blocks(t.cloud_pixels, blocks, block)
     layers = raster.cloud_shadow_layers(near_optical, near_cloud, t.scenes, settings.max_cloud)
-    masked = raster.apply_mask(layers)
-    samples = (cells.join(masked, ["scene_id", "x", "y"], "inner")
+    pixels = raster.apply_mask(layers) if masked else layers
+    samples = (cells.join(pixels, ["scene_id", "x", "y"], "inner")
                .select("site", "product", "scene_id", "time_ms", "date",
                        *[nan_to_null(b).alias(b) for b in raster.OPTICAL_BANDS], "cloudmask"))
     return sampling.first_sample_per_day(samples)
@@ -254,6 +271,20 @@ def vegetation_index_daily(spark: SparkSession, data_dir: str,
                         settings.with_(interpolate_index=True))
 
 
+def unmasked_vegetation_daily(spark: SparkSession, data_dir: str,
+                              settings: Settings = DEFAULT) -> DataFrame:
+    """NDVI and NDWI per site and day as measured, gaps filled, beside the mask state of each day's sample.
+
+    A day under cloud or shadow counts like any other; ``masked`` tells which
+    those are, and is null on days without a sample.
+    """
+    sites = checkpointed_catalog(spark, data_dir, settings)
+    first = reliable_checkpoint(optical_first_samples(spark, data_dir, sites, settings, masked=False))
+    daily = features.assemble_remote(daily_calendar(sites, ["site"]), [features.optical_variables(first)], ["NDVI", "NDWI"],
+                                     limit=settings.interpolate_limit)
+    return daily.join(first.select("site", "date", F.col("cloudmask").alias("masked")), ["site", "date"], "left")
+
+
 def dry_day_streaks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Consecutive dry days per site from remote daily precipitation."""
     sites = checkpointed_catalog(spark, data_dir, settings)

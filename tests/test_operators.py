@@ -1,6 +1,7 @@
 """Hand-computed cases of the ingest, raster and model-data operators on tiny made-up tables."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,18 +69,33 @@ def _pixels(spark, size, cloudy=(), dark_all=True):
 def test_erosion_removes_a_speck_and_dilation_grows_a_disc(spark):
     layer = spark.createDataFrame([("sc", x, y, (x, y) == (10, 10)) for x in range(21)
                                    for y in range(21)], "scene_id string, x int, y int, m boolean")
-    assert raster.erode_cells(layer, "m", 2).count() == 0
-    seed = spark.createDataFrame([("sc", 10, 10)], "scene_id string, x int, y int")
-    assert raster.dilate_cells(seed, 5).count() == 81
+    assert raster.open_layer(layer, "m", 2, 5).where("eroded OR cloudmask").count() == 0
+    assert raster.open_layer(layer, "m", 0, 5).where("cloudmask").count() == 81
     assert len(raster.disc_offsets(2)) == 13
 
 
+def test_opening_in_tiles_equals_a_direct_search(spark, monkeypatch):
+    # Two made-up scenes with gaps, one of them left of and below its origin, over many small tiles.
+    rnd = random.Random(5)
+    cells = {(s, x, y): rnd.random() < 0.93 for s, at in (("a", 0), ("b", -31)) for x in range(at, at + 45)
+             for y in range(at, at + 38) if rnd.random() < 0.9}
+    near = lambda key, r: [(key[0], key[1] + i, key[2] + j) for i in range(-r, r + 1) for j in range(-r, r + 1) if i * i + j * j <= r * r]
+    eroded = {key for key, m in cells.items() if m and all(cells.get(k, True) for k in near(key, 2))}
+    want = {key: (key in eroded, any(k in eroded for k in near(key, 5))) for key in cells}
+    monkeypatch.setattr(raster, "TILE_CELLS", 16)
+    monkeypatch.setattr(raster, "TASK_PIXELS", 700)
+    layer = spark.createDataFrame([(*key, m, 1.5) for key, m in cells.items()], "scene_id string, x int, y int, m boolean, B8 double")
+    got = raster.open_layer(layer, "m", 2, 5).collect()
+    assert len(got) == len(cells) and 0 < len(eroded) < len(cells)
+    assert {(r["scene_id"], r["x"], r["y"]): (r["eroded"], r["cloudmask"]) for r in got} == want
+
+
 def test_shadow_runs_away_from_a_southern_sun(spark):
     optical, clouds = _pixels(spark, 60, cloudy={(0, 0)})
     flags = raster.with_flags(optical.join(clouds, ["scene_id", "x", "y"]))
     scenes = spark.createDataFrame([("sc", 180.0)], "scene_id string, solar_azimuth double")
     shadow = raster.project_shadows(flags, scenes)
-    coarse = {(r["x"] // 5, r["y"] // 5) for r in shadow.collect()}
+    coarse = {(r["x"] // 5, r["y"] // 5) for r in shadow.where("shadow").collect()}
     assert coarse == {(0, k) for k in range(11)}
 
 
@@ -147,13 +163,13 @@ def test_mask_near_sites_equals_full_mask_at_the_sites(spark):
     assert at_cells(near) == want
 
 
-def test_alignment_fails_on_two_rows_for_one_site_day(spark):
+def test_alignment_averages_two_rows_for_one_site_day(spark):
     rows = spark.createDataFrame(
         [("a", dt.date(2018, 1, 1), 10.0, 1.0), ("a", dt.date(2018, 1, 1), 11.0, 1.0),
          ("a", dt.date(2021, 1, 1), 10.0, 1.0), ("a", dt.date(2021, 1, 1), 12.0, 1.0)],
         "site string, date date, SWC double, TS double")
     splits = spark.createDataFrame([("a", "train")], "site string, split string")
-    with pytest.raises(ValueError):
-        dataset.align_sites(rows, splits, features=["TS"]).count()
+    one = dataset.align_sites(rows, splits, features=["TS"]).where("SWC IS NOT NULL").collect()
+    assert [(r["date"], r["SWC"], r["TS"]) for r in one] == [(dt.date(2018, 1, 1), 10.5, 1.0)]
     outside = rows.where(F.year("date") == 2021)
     assert dataset.align_sites(outside, splits, features=["TS"]).where("SWC IS NOT NULL").count() == 0

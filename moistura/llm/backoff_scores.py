@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moistura.llm.frequent import most_frequent
-from moistura.llm.tables import read_corpus
-from moistura.llm.words import mix, slices, word_hashes
+from moistura.llm.tables import in_small_batches, read_corpus
+from moistura.llm.words import counted, mix, slices, word_hashes
 from moistura.session import reliable_checkpoint
 
 #: Most frequent words, whose counts are broadcast; all others are counted where their pairs meet.
@@ -44,8 +44,7 @@ GATHERED_ROWS = 200_000
 def _word_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
     """The most frequent words as (hash, count) rows by count, and the number of all words."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            words, n = np.unique(np.concatenate([word_hashes(part)[0] for part in slices(batch["text"].tolist())]), return_counts=True)
+        for words, n in counted(word_hashes(part)[0] for batch in batches for part in slices(batch["text"].tolist())):
             yield pd.DataFrame({"word": words.view(np.int64), "n": n})
 
     counts = reliable_checkpoint(
@@ -150,6 +149,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Rows with equal doc_id are scored together as one document, and so are all
     rows without one. Other columns are ignored.
     """
+    docs = in_small_batches(docs)
     context = docs.sparkSession.sparkContext
     # Arrays only: a broadcast object of this module's class could not be read where the package is not installed.
     counted_words = context.broadcast(_word_counts(docs))

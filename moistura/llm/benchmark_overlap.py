@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moistura.llm.tables import read_corpus
+from moistura.llm.tables import in_small_batches, read_corpus
 
 WINDOW_WORDS = 10
 #: Benchmark text that one automaton holds; more is matched automaton by automaton in the same pass over the documents.
@@ -107,7 +107,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
                 rows, columns=["n_words", "n_hit", "item_ids", "hit_spans"], index=out.index)
             yield out
 
-    given = docs.select(*carry, F.col("text").alias("_text"))
+    given = in_small_batches(docs).select(*carry, F.col("text").alias("_text"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema[:-1])
     return given.mapInPandas(
         search, f"{fields}, n_words long, n_hit long, item_ids array<string>, hit_spans array<array<int>>")

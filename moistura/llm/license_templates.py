@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moistura.llm.benchmark_overlap import normalize
-from moistura.llm.tables import read_corpus
+from moistura.llm.tables import in_small_batches, read_corpus
 
 #: Phrases that name a license wherever their words stand in a row.
 PHRASES = {
@@ -97,12 +97,13 @@ class TokenAutomaton:
     def match(self, words: list[str], at: int) -> int:
         """Number of words of the longest match that starts at word ``at``; 0 if there is none."""
         states, longest = self.start, 0
-        for n, word in enumerate(words[at:] if at else words, 1):
+        for place in range(at, len(words)):
+            word = words[place]
             states = self._closed({s for state in states for needed, s in self.steps[state] if needed in (word, "*")})
             if not states:
                 break
             if self.end in states:
-                longest = n
+                longest = place + 1 - at
         return longest
 
 
@@ -126,21 +127,29 @@ def _anchor(template: str) -> tuple[str, int]:
     return f" {words} ", before
 
 
+def occurrences(plain: str, needle: str) -> Iterator[int]:
+    """Numbers of the words at which ``needle``, which begins with a space, stands in a normalized text."""
+    at, counted, words = plain.find(needle), 0, 0
+    while at >= 0:
+        words += plain.count(" ", counted, at)
+        counted = at
+        yield words
+        at = plain.find(needle, at + 1)
+
+
 def scan_text(plain: str, automata: dict[str, tuple[TokenAutomaton, str, int]]) -> list[tuple[str, int, int]]:
     """(label, first word, word after the last) of all template matches in a normalized text, longest first at a place."""
     found, words = [], None
     for label, (automaton, anchor, before) in automata.items():
-        at, done = plain.find(anchor), 0
-        while at >= 0:
+        done = 0
+        for place in occurrences(plain, anchor):
             words = words or plain.split()
-            place = plain.count(" ", 0, at + 1) - 1
             for start in range(max(done, place - before), place + 1):
                 if ("*" in automaton.openers or words[start] in automaton.openers) and (n := automaton.match(words, start)) \
                         and start + n > place:
                     found.append((label, start, start + n))
                     done = start + n
                     break
-            at = plain.find(anchor, at + 1)
     return found
 
 
@@ -161,11 +170,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> Dat
                 plain = normalize(text)
                 phrases = []
                 for phrase, label in PHRASES.items():
-                    at = plain.find(f" {phrase} ")
-                    while at >= 0:
-                        first = plain.count(" ", 0, at)
-                        phrases.append((label, first, first + phrase.count(" ")))
-                        at = plain.find(f" {phrase} ", at + 1)
+                    phrases += [(label, first, first + phrase.count(" ")) for first in occurrences(plain, f" {phrase} ")]
                 matches = [(label, first, end - 1) for label, first, end in scan_text(plain, automata)]
                 covered = {place for _, first, last in phrases + matches for place in range(first, last + 1)}
                 as_rows = lambda spans: [{"label": a, "first": b, "last": c} for a, b, c in sorted(spans, key=lambda s: (s[1], s[0]))]
@@ -174,7 +179,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> Dat
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "phrases", "matches", "score"])
 
     spans = "array<struct<label: string, first: long, last: long>>"
-    return docs.select("doc_id", "text").mapInPandas(
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(
         search, f"doc_id long, n_words long, phrases {spans}, matches {spans}, score double")
 
 

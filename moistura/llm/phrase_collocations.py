@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moistura.llm.tables import read_corpus
+from moistura.llm.tables import in_small_batches, read_corpus
 from moistura.llm.words import located_words, mix, slices
 from moistura.session import reliable_checkpoint
 
@@ -201,7 +201,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     A null language is ``und``; a null or empty text has no words. Columns other
     than lang and text are ignored.
     """
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
+    texts = in_small_batches(docs).select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
     leaves = _leaves(texts, least)
     # The first two words are hashed, so slots are of like size; neighbours share a group up to its budget.
     slots, total = leaves.agg(F.max("slot") + 1, F.sum(F.size("words"))).first()

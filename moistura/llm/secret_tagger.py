@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moistura.llm.tables import read_corpus
+from moistura.llm.tables import in_small_batches, read_corpus
 from moistura.llm.words import slices, word_hashes
 
 #: Patterns by kind, in order of precedence, and the least length of the group that must hold the secret.
@@ -271,7 +271,7 @@ def find_secrets(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], carry: t
                 out["clean_text"] = clean
             yield out
 
-    given = docs.select(*carry, F.col("text").alias("_text"))
+    given = in_small_batches(docs).select(*carry, F.col("text").alias("_text"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema[:-1])
     return given.mapInPandas(search, f"{fields}, spans array<struct<kind: string, start: int, end: int>>"
                              + (", clean_text string" if redact is not None else ""))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from moistura.llm.tables import read_corpus
+from moistura.llm.tables import in_small_batches, read_corpus
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
@@ -140,7 +140,7 @@ def _pieces(docs: DataFrame, tokenizer_json: str, capacity: int, keep_ids: bool)
                     rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece if keep_ids else None))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(
         tokenize, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary")
 
 

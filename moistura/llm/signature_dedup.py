@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moistura.llm.components import connected_components
-from moistura.llm.tables import read_corpus
+from moistura.llm.tables import in_small_batches, read_corpus
 from moistura.llm.words import distinct_grams, mix
 from moistura.session import reliable_checkpoint
 
@@ -215,6 +215,7 @@ def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     the text are each judged by their own. A row without doc_id links with nothing and has a null component and
     ``kept``. Columns other than doc_id and text are ignored.
     """
+    docs = in_small_batches(docs)
     sets = reliable_checkpoint(_describe(docs, words))
     filled = sets.where("n > 0 and doc_id is not null")
     distinct = reliable_checkpoint(filled.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"),

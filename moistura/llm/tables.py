@@ -15,6 +15,16 @@ SCHEMAS = {
 }
 
 
+#: Bytes of rows that a Python task receives at a time, so that its memory does not depend on how long texts are.
+BATCH_BYTES = 8 << 20
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows, for functions that run in Python workers: from now on the session sends them at most ``BATCH_BYTES`` at a time."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(join_path(data_dir, f"{name}.parquet"))

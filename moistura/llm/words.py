@@ -93,6 +93,19 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mix(total + np.uint64(n))
 
 
+def counted(hashes: Iterator[np.ndarray], together: int = 4_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct hashes, ascending, and how often they occur, for about ``together`` of them at a time."""
+    waiting, size = [], 0
+    for some in hashes:
+        waiting.append(some)
+        size += len(some)
+        if size >= together:
+            yield np.unique(np.concatenate(waiting), return_counts=True)
+            waiting, size = [], 0
+    if waiting:
+        yield np.unique(np.concatenate(waiting), return_counts=True)
+
+
 def distinct_grams(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
     """For every text, the sorted distinct hashes of its runs of ``n`` words."""
     for part in slices(texts):

@@ -35,10 +35,11 @@ LISTED = 1 << 16
 #: Words whose pairs are counted in the small table.
 FREQUENT = 512
 BACKOFF = 0.4
-#: Words of the corpus per part into which keys are hashed; rows of one part travel together, which takes half the space of single rows.
-PART_WORDS = 50_000
+#: Parts into which keys are hashed at least, and words per part beyond that, so that tasks stay bounded. Rows of one part travel together,
+#: which takes half the space of single rows.
+LEAST_PARTS, PART_WORDS = 1 << 12, 1_000_000
 #: Rows gathered before they are handed on.
-GATHERED_ROWS = 200_000
+GATHERED_ROWS = 400_000
 
 
 def _word_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
@@ -154,7 +155,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     # Arrays only: a broadcast object of this module's class could not be read where the package is not installed.
     counted_words = context.broadcast(_word_counts(docs))
     known = WordCodes(*counted_words.value)
-    parts = -(-known.total // PART_WORDS)
+    parts = max(LEAST_PARTS, known.total // PART_WORDS)
     frequent = context.broadcast(_frequent_pair_counts(docs, counted_words))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,7 +55,7 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.merges = self.tokenizer.model
+        self.tokenize = self.tokenizer.model.tokenize
         self.before: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
@@ -69,8 +69,10 @@ class WordIds(dict):
         text = word.decode()
         lowered = text.lower()
         if _PLAIN_WORD.fullmatch(lowered):
-            parts = (part.encode().decode("latin-1").translate(_BYTE_SIGNS) for part in _PARTS.findall(lowered))
-            ids = [token.id for part in parts for token in self.merges.tokenize(part)]
+            parts = _PARTS.findall(lowered)
+            if not lowered.isascii():  # visible ASCII characters stand for themselves
+                parts = [part.encode().decode("latin-1").translate(_BYTE_SIGNS) for part in parts]
+            ids = [token.id for part in parts for token in self.tokenize(part)]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)

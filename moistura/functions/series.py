@@ -101,6 +101,32 @@ def departures(df: DataFrame, value: str, expected: str, deviations: float, keys
             .withColumn(out, F.col("_off") / F.col("_spread")).drop("_off", "_spread"))
 
 
+def seasonal_percentile(df: DataFrame, value: str, keys: list[str] | None = None, reach: int = 15,
+                        date_col: str = "date") -> DataFrame:
+    """Rank each day's ``value`` among the same season's days of all years of its series.
+
+    A day belongs to the season of every calendar day at most ``reach`` days
+    away, across the turn of the year too; 29 February shares the season of the
+    28th. Adds ``percentile`` (share of lower values plus half of the equal
+    ones, in %), ``season_days`` and ``years``. Every season is ranked by itself,
+    so no task holds more than one season of one series.
+    """
+    keys = keys or ["site"]
+    number = lambda day: F.month(day) * 100 + F.dayofmonth(day)
+    near = F.explode(F.sequence(F.date_sub(date_col, reach), F.date_add(date_col, reach)))
+    own = F.when(number(date_col) == 229, 228).otherwise(number(date_col))
+    members = df.withColumn("_near", near).withColumn("_season", number("_near")).where("_season != 229").drop("_near")
+    season = Window.partitionBy(*keys, "_season")
+    group = ", ".join(f"`{k}`" for k in [*keys, "_season"])
+    up_to = lambda end: F.expr(f"count(*) OVER (PARTITION BY {group} ORDER BY `{value}` RANGE BETWEEN UNBOUNDED PRECEDING AND {end})")
+    lower, not_higher = up_to(f"{ROUNDING}D PRECEDING"), up_to(f"{ROUNDING}D FOLLOWING")
+    return (members.withColumns({"_lower": lower, "_not_higher": not_higher, "season_days": F.count("*").over(season),
+                                 "years": F.size(F.collect_set(F.year(date_col)).over(season))})
+            .where(F.col("_season") == own)
+            .withColumn("percentile", 50.0 * (F.col("_lower") + F.col("_not_higher")) / F.col("season_days"))
+            .drop("_season", "_lower", "_not_higher"))
+
+
 def fill_calendar_gaps(daily: DataFrame, keys: list[str], date_col: str = "date") -> DataFrame:
     """Add the missing days between each key's first and last day, with null values.
 

@@ -177,3 +177,31 @@ def root_zone(sensor_days: DataFrame, scale: float = 100.0) -> DataFrame:
     return (levels.withColumn("weight", below - above).groupBy("site", "date")
             .agg(F.coalesce(F.try_divide(F.sum(F.col("value") * F.col("weight")), F.sum("weight")), F.avg("value")).alias("root_zone"),
                  F.count("*").cast("int").alias("levels"), (F.max("mm") / 1000).alias("deepest")))
+
+
+def measured_moisture_days(readings: DataFrame, depth: tuple[float, float] = SURFACE_DEPTH, scale: float = 100.0) -> DataFrame:
+    """Measured soil moisture (network, site, date, SWC) of every network's site-days, snow days removed."""
+    good = good_readings(readings, None, [SOIL_MOISTURE], depth)
+    sensors = (good.groupBy("network", "site", "sensor_id", F.to_date("ts").alias("date"))
+               .agg(F.avg("value").alias("mean_value")))
+    days = sensors.groupBy("network", "site", "date").agg((F.avg("mean_value") * scale).alias("SWC"))
+    snowy = daily_snow_counts(snow_readings(readings)).where("snow_day")
+    return days.join(snowy, ["network", "site", "date"], "left_anti")
+
+
+def site_representativeness(days: DataFrame) -> DataFrame:
+    """Per network and site: how closely the site follows its network's mean soil moisture over time.
+
+    A site's difference on a day is its departure from the mean of all sites
+    measured that day, relative to that mean. ``error`` joins the mean and the
+    spread of its differences; the smaller, the better the site stands for its
+    network. Days with one measured site, or a mean of 0, say nothing.
+    """
+    together = Window.partitionBy("network", "date")
+    mean = F.avg("SWC").over(together)
+    usable = (F.count("*").over(together) > 1) & (mean != 0)
+    return (days.select("network", "site", F.when(usable, F.try_divide(F.col("SWC") - mean, mean)).alias("difference"))
+            .groupBy("network", "site")
+            .agg(F.count("difference").alias("days"), F.avg("difference").alias("mean_difference"),
+                 F.stddev_samp("difference").alias("deviation"))
+            .withColumn("error", F.hypot("mean_difference", "deviation")))

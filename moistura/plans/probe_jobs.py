@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moistura.functions.series import daily_calendar, departures, interpolate_gaps, smooth_series
+from moistura.functions.series import daily_calendar, departures, interpolate_gaps, seasonal_percentile, smooth_series
 from moistura.operators import probes
 from moistura.schemas import PROBE_DAILY, SITE_CATALOG
 from moistura.settings import DEFAULT, Settings
@@ -173,3 +173,15 @@ def moisture_anomaly_days(spark: SparkSession, data_dir: str, settings: Settings
     """Days on which a site's soil moisture departs unusually far from its own smoothed series."""
     smooth = smooth_series(build_probe_daily(spark, data_dir, settings), ["SWC"])
     return departures(smooth, "SWC", "SWC_smooth", deviations).select("site", "date", "SWC", "SWC_smooth", "score")
+
+
+def seasonal_moisture_percentile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Drought state of every measured day: its soil moisture as a percentile of the site's same-season days of all years."""
+    days = probes.measured_moisture_days(Tables(spark, data_dir).probe_readings, settings.depth)
+    return seasonal_percentile(days, "SWC", ["network", "site"]).select(
+        "network", "site", "date", "SWC", "percentile", "season_days", "years")
+
+
+def representative_stations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """How well each station stands for its network's soil moisture over time, to compare with coarse satellite cells."""
+    return probes.site_representativeness(probes.measured_moisture_days(Tables(spark, data_dir).probe_readings, settings.depth))

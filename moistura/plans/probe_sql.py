@@ -170,3 +170,45 @@ SELECT site, sensor_id, variable, CAST(ts AS DATE) AS date, count(*) AS n, avg(v
 FROM (SELECT DISTINCT * FROM probe_readings
       WHERE flag = 'G' AND value IS NOT NULL AND NOT isnan(value))
 GROUP BY ALL"""
+
+MEASURED_DAYS_CTES = """
+sensors AS (
+  SELECT network, site, sensor_id, CAST(ts AS DATE) AS date, avg(value) AS value
+  FROM (SELECT DISTINCT * FROM probe_readings
+        WHERE variable = 'soil_moisture' AND depth_from >= 0 AND depth_to <= 0.05 AND flag = 'G' AND NOT isnan(value))
+  GROUP BY ALL
+),
+snowy AS (
+  SELECT network, site, CAST(ts AS DATE) AS date FROM probe_readings
+  WHERE variable = 'snow_depth' AND depth_from = 0 AND depth_to = 0 AND value > 0 AND NOT isnan(value)
+),
+measured AS (
+  SELECT network, site, date, avg(value) * 100 AS SWC FROM sensors
+  WHERE (network, site, date) NOT IN (SELECT (network, site, date) FROM snowy) GROUP BY ALL
+)"""
+
+SEASONAL_MOISTURE_PERCENTILE_SQL = "WITH " + MEASURED_DAYS_CTES + """,
+anniversaries AS (
+  SELECT network, site, date, SWC,
+         make_date(y, month(date), CASE WHEN month(date) = 2 THEN least(day(date), 28) ELSE day(date) END) AS anniversary
+  FROM measured, (SELECT unnest(range((SELECT min(year(date)) - 1 FROM measured),
+                                      (SELECT max(year(date)) + 2 FROM measured))) AS y)
+)
+SELECT a.network, a.site, a.date, a.SWC,
+       100.0 * (count(*) FILTER (WHERE b.SWC <= a.SWC - 1e-9) + 0.5 * count(*) FILTER (WHERE abs(b.SWC - a.SWC) < 1e-9))
+       / count(*) AS percentile,
+       count(*) AS season_days, count(DISTINCT year(b.date)) AS years
+FROM anniversaries a JOIN measured b
+  ON a.network = b.network AND a.site = b.site AND b.date BETWEEN a.anniversary - 15 AND a.anniversary + 15
+GROUP BY a.network, a.site, a.date, a.SWC
+"""
+
+REPRESENTATIVE_STATIONS_SQL = "WITH " + MEASURED_DAYS_CTES + """,
+means AS (SELECT network, date, avg(SWC) AS mean FROM measured GROUP BY ALL HAVING count(*) > 1 AND avg(SWC) != 0),
+stats AS (
+  SELECT network, site, count(mean) AS days, avg((SWC - mean) / mean) AS mean_difference,
+         stddev_samp((SWC - mean) / mean) AS deviation
+  FROM measured LEFT JOIN means USING (network, date) GROUP BY ALL
+)
+SELECT *, sqrt(mean_difference ** 2 + deviation ** 2) AS error FROM stats
+"""

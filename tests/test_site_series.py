@@ -6,7 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from moistura.functions.series import departures
+from moistura.functions.series import departures, seasonal_percentile
 from moistura.operators import flux, probes
 from moistura.plans import remote_jobs
 from moistura.schemas import FLUX_METEO
@@ -37,6 +37,27 @@ def test_departures_do_not_depend_on_the_scale_of_a_site(spark):
     assert departures(series, "SWC", "smooth", 3.0).count() == 0
 
 
+def test_seasonal_percentile_spans_the_turn_of_the_year_and_leap_days(spark):
+    rows = [("a", dt.date(2019, 12, 25), 10.0), ("a", dt.date(2021, 1, 3), 20.0), ("a", dt.date(2021, 1, 10), 5.0),
+            ("a", dt.date(2020, 2, 29), 7.0), ("a", dt.date(2021, 3, 15), 7.0), ("a", dt.date(2021, 3, 16), 1.0),
+            ("b", dt.date(2019, 12, 25), 1.0)]
+    got = {(r["site"], r["date"]): (r["percentile"], r["season_days"], r["years"])
+           for r in seasonal_percentile(spark.createDataFrame(rows, "site string, date date, SWC double"), "SWC").collect()}
+    assert got[("a", dt.date(2019, 12, 25))] == (25.0, 2, 2)  # 10 January is 16 days away
+    assert got[("a", dt.date(2021, 1, 3))] == (pytest.approx(250 / 3), 3, 2)
+    assert got[("a", dt.date(2020, 2, 29))] == (50.0, 2, 2)  # counts as 28 February, 15 days before 15 March
+    assert got[("b", dt.date(2019, 12, 25))] == (50.0, 1, 1)
+    assert len(got) == len(rows)
+
+
+def test_representative_sites_follow_their_networks_mean(spark):
+    values = {"x": [10.0, 20.0, None, 0.0], "y": [30.0, 60.0, 5.0, 0.0], "z": [None, None, None, 0.0]}
+    rows = [("N", site, DAY + dt.timedelta(i), v) for site, vs in values.items() for i, v in enumerate(vs) if v is not None]
+    days = spark.createDataFrame(rows, "network string, site string, date date, SWC double")
+    got = {r["site"]: tuple(r)[2:] for r in probes.site_representativeness(days).collect()}
+    assert got == {"x": (2, -0.5, 0.0, 0.5), "y": (2, 0.5, 0.0, 0.5), "z": (0, None, None, None)}
+
+
 def test_tower_lines_with_one_start_time_are_averaged(spark):
     # Made-up tower lines: one repeated exactly, two that disagree, one with a missing marker.
     def line(hour, **values):

@@ -1,27 +1,41 @@
 """Keep the stored probe daily table current as batches of readings arrive.
 
-Every batch is first stored as received (its own partition). The sites the
-batch touches are then recomputed from all readings received so far, since a
-late reading can change a sensor's span, its daily means and the snow days.
-The recomputed site-days are upserted and site-days that disappeared (for
-instance new snow days) are recorded as deletions, all in one change-log
-partition per batch. Re-running a batch rewrites the same partitions, and the
-streaming checkpoint records which batches were committed, so a restart
-neither skips nor repeats one.
+Three stores grow with every batch. *Received* keeps the readings as they came,
+by month. *Sensors* keeps one summary per sensor and day. *Changes* keeps the
+site-days of the daily table that a batch added, altered or deleted. A batch
+reads the received readings of its own sensors' days only, since a repeated
+reading counts once however late it comes. All else follows from the summaries,
+which are small: the empty days inside a sensor's record, the means over
+sensors and the snow days. A site-day that comes out as it was is not written
+again.
+
+Re-running a batch rewrites the batch's own partitions, and the streaming
+checkpoint records which batches were committed, so a restart neither skips nor
+repeats one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moistura.operators.probes import ingest_probes
+from moistura.functions.scalar import nan_to_null
+from moistura.functions.series import ROUNDING, fill_calendar_gaps
+from moistura.operators import probes
 from moistura.schemas import PROBE_READINGS
 from moistura.session import join_path
 from moistura.settings import DEFAULT, Settings
 from moistura.streaming import sinks
 
+MONTH = "_month"
+RECEIVED = T.StructType([*PROBE_READINGS, T.StructField(MONTH, T.StringType())])
+SENSOR_DAY = [*probes.SENSOR_KEYS, "date"]
+SENSOR_DAYS = T.StructType([
+    T.StructField("site", T.StringType()), T.StructField("sensor_id", T.StringType()),
+    T.StructField("variable", T.StringType()), T.StructField("date", T.DateType()),
+    T.StructField("mean_value", T.DoubleType()), T.StructField("low", T.DoubleType()), T.StructField("high", T.DoubleType()),
+])
 STORE_SCHEMA = T.StructType([
     T.StructField("site", T.StringType()), T.StructField("date", T.DateType()),
     T.StructField("SWC", T.DoubleType()), T.StructField("TS", T.DoubleType()),
@@ -29,28 +43,64 @@ STORE_SCHEMA = T.StructType([
 ])
 
 
+def summarize_sensor_days(readings: DataFrame, settings: Settings) -> DataFrame:
+    """Mean, lowest and highest value per sensor and day: good surface readings, and snow depths with any flag."""
+    measured = probes.good_readings(readings, settings.network, [probes.SOIL_MOISTURE, probes.SOIL_TEMPERATURE], settings.depth)
+    value = nan_to_null("value")
+    return (measured.unionByName(probes.snow_readings(readings, settings.network))
+            .groupBy(*probes.SENSOR_KEYS, F.to_date("ts").alias("date"))
+            .agg(F.avg(value).alias("mean_value"), F.min(value).alias("low"), F.max(value).alias("high")))
+
+
+def site_days(sensor_days: DataFrame, literal_snow: bool = False) -> DataFrame:
+    """The daily table (site, date, SWC, TS) that the sensors' summaries stand for."""
+    is_snow = F.col("variable") == probes.SNOW_DEPTH
+    measured = sensor_days.where(~is_snow).select(*SENSOR_DAY, "mean_value")
+    days = probes.moisture_temperature_days(fill_calendar_gaps(measured, probes.SENSOR_KEYS))
+    # Whether a day has snow, or bare ground, shows in its extreme depths.
+    snow = sensor_days.where(is_snow).select(F.lit(None).cast("string").alias("network"), "site", "sensor_id",
+                                             F.col("date").cast("timestamp").alias("ts"), F.explode(F.array("low", "high")).alias("value"))
+    return probes.drop_snow_days(days, snow, literal_snow).select("site", "date", "SWC", "TS")
+
+
+def _same(a: Column, b: Column) -> Column:
+    return F.coalesce(F.abs(a - b) <= ROUNDING, a.isNull() & b.isNull())
+
+
+def changed_days(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Rows to store so that ``before`` becomes ``now``: new and altered site-days, and deletions."""
+    old, new = before.alias("old"), now.alias("new")
+    pairs = old.join(new, (F.col("old.site") == F.col("new.site")) & (F.col("old.date") == F.col("new.date")), "full")
+    gone, added = F.col("new.date").isNull(), F.col("old.date").isNull()
+    same = _same(F.col("old.SWC"), F.col("new.SWC")) & _same(F.col("old.TS"), F.col("new.TS"))
+    return (pairs.where(gone | added | ~same)
+            .select(*[F.coalesce(f"new.{c}", f"old.{c}").alias(c) for c in ("site", "date")], "new.SWC", "new.TS", gone.alias("_deleted")))
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir: str,
                 settings: Settings = DEFAULT) -> None:
-    """Store the batch, recompute the touched sites and record upserts and deletions."""
-    received_dir = join_path(store_dir, "received")
-    changes_dir = join_path(store_dir, "changes")
-    relevant = batch.where(F.col("network") == settings.network)
-    sinks.append_changes(relevant, batch_id, received_dir)
-    received = (sinks.read_changes(spark, received_dir, PROBE_READINGS)
-                .where(F.col(sinks.BATCH_COL) <= batch_id).drop(sinks.BATCH_COL))
-    touched = relevant.select("site").distinct()
-    history = received.join(touched, "site", "left_semi")
-    fresh = (ingest_probes(history, settings.network, settings.depth, settings.literal_snow)
-             .withColumn("_deleted", F.lit(False)))
+    """Store the batch, renew the summaries of its sensor-days, and record which site-days change."""
+    received_dir, sensors_dir, changes_dir = (join_path(store_dir, part) for part in ("received", "sensors", "changes"))
+    relevant = (batch.where(F.col("network") == settings.network).withColumn(MONTH, F.date_format("ts", "yyyy-MM"))
+                .withColumn(sinks.BATCH_COL, F.lit(batch_id).cast("long")))
+    sinks.write_partitions(relevant.hint("rebalance", MONTH), received_dir, [MONTH, sinks.BATCH_COL])
+    received = sinks.read_changes(spark, received_dir, RECEIVED)
+    arrived = received.where(F.col(sinks.BATCH_COL) == batch_id)
+    months = [r[0] for r in arrived.select(MONTH).distinct().collect()]
+    day = F.to_date("ts").alias("date")
+    touched = arrived.select("site", "sensor_id", "variable", day).distinct()
+    readings = (received.where(F.col(MONTH).isin(months) & (F.col(sinks.BATCH_COL) <= batch_id))
+                .select(*PROBE_READINGS.fieldNames(), day).join(touched, SENSOR_DAY, "left_semi").drop("date"))
+    sinks.append_changes(summarize_sensor_days(readings, settings), batch_id, sensors_dir)
+
+    sensor_days = sinks.latest_rows(sinks.read_before(spark, sensors_dir, SENSOR_DAYS, batch_id + 1), SENSOR_DAY)
+    before = spark.createDataFrame([], STORE_SCHEMA)
     if sinks.path_exists(spark, changes_dir):
-        before = sinks.latest_rows(sinks.read_before(spark, changes_dir, STORE_SCHEMA, batch_id),
-                                   ["site", "date"])
-        gone = (before.where(~F.col("_deleted")).join(touched, "site", "left_semi")
-                .join(fresh.select("site", "date"), ["site", "date"], "left_anti")
-                .select("site", "date", F.lit(None).cast("double").alias("SWC"),
-                        F.lit(None).cast("double").alias("TS"), F.lit(True).alias("_deleted")))
-        fresh = fresh.unionByName(gone)
-    sinks.append_changes(fresh.select(*STORE_SCHEMA.fieldNames()), batch_id, changes_dir)
+        before = sinks.latest_rows(sinks.read_before(spark, changes_dir, STORE_SCHEMA, batch_id), ["site", "date"]).where(~F.col("_deleted"))
+    if not settings.literal_snow:  # by the literal rule, a first snow sensor changes the days of all sites
+        sites = touched.select("site").distinct()
+        sensor_days, before = (df.join(sites, "site", "left_semi") for df in (sensor_days, before))
+    sinks.append_changes(changed_days(before, site_days(sensor_days, settings.literal_snow)), batch_id, changes_dir)
 
 
 def start(spark: SparkSession, input_dir: str, store_dir: str, checkpoint_dir: str,

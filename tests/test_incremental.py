@@ -1,12 +1,15 @@
 """Batch merges of arriving readings keep the stored daily table equal to a full recompute."""
 
 import datetime as dt
+import random
 import tempfile
 
+import pytest
+
 from moistura.operators.probes import ingest_probes
 from moistura.schemas import PROBE_READINGS
 from moistura.settings import Settings
-from moistura.streaming import incremental
+from moistura.streaming import incremental, sinks
 
 
 def _row(site, sensor, variable, day, value, depth=(0.0, 0.05), flag="G"):
@@ -45,3 +48,34 @@ def test_rerunning_a_batch_changes_nothing(spark):
     first = sorted(incremental.stored_table(spark, store).collect())
     incremental.merge_batch(spark, df, 0, store, Settings(network="N"))
     assert sorted(incremental.stored_table(spark, store).collect()) == first
+
+
+def test_a_batch_for_one_day_leaves_other_days_unwritten(spark):
+    store = tempfile.mkdtemp(prefix="moistura-merge-")
+    days = [_row("d", "m4", "soil_moisture", day, day / 100) for day in range(1, 20)]
+    batches = [days, [_row("d", "m4", "soil_moisture", 7, 0.5)], days[:5]]
+    for k, rows in enumerate(batches):
+        incremental.merge_batch(spark, spark.createDataFrame(rows, PROBE_READINGS), k, store, Settings(network="N"))
+    written = sinks.read_changes(spark, store + "/changes", incremental.STORE_SCHEMA).where("_batch_id > 0").collect()
+    assert [(r["date"].day, r["SWC"], r["_batch_id"]) for r in written] == [(7, pytest.approx(28.5), 1)]
+
+
+@pytest.mark.parametrize("literal", [False, True])
+def test_any_split_of_readings_gives_the_whole_ingest(spark, literal):
+    # Made-up readings with missing numbers, repeats, bad flags and snow, dealt into batches at random.
+    rng = random.Random(5)
+    rows = []
+    for _ in range(150):
+        variable = rng.choice(["soil_moisture", "soil_moisture", "soil_temperature", "snow_depth"])
+        value = rng.choice([0.0, 3.0, float("nan"), None]) if variable == "snow_depth" else rng.choice([0.25, 0.5, 8.0, None])
+        rows.append(_row(rng.choice("ef"), variable[:7] + rng.choice("12"), variable, rng.randint(1, 28), value,
+                         (0.0, 0.0), rng.choice(["G", "G", "G", "D01"])))
+    rows += rng.sample(rows, 30)
+    settings = Settings(network="N", literal_snow=literal)
+    store = tempfile.mkdtemp(prefix="moistura-merge-")
+    for k in range(3):
+        incremental.merge_batch(spark, spark.createDataFrame(rows[k::3], PROBE_READINGS), k, store, settings)
+    table = lambda df: {(r["site"], r["date"]): (pytest.approx(r["SWC"]), pytest.approx(r["TS"])) for r in df.collect()}
+    want = ingest_probes(spark.createDataFrame(rows, PROBE_READINGS), "N", literal_snow=literal)
+    got = {(r["site"], r["date"]): (r["SWC"], r["TS"]) for r in incremental.stored_table(spark, store).collect()}
+    assert got == table(want) and got

@@ -3,8 +3,11 @@
 Layout follows the usual Keras convention: gate order input, forget, cell,
 output; kernel ``W [in, 4H]``, recurrent kernel ``U [H, 4H]``, bias ``b [4H]``.
 Sequences are batched ``[sites, days, features]``; the output is one value per
-day. This is the per-task helper of the distributed trainer, which sums the
-gradients of many sites in Spark.
+day. This is the per-task helper of the distributed trainer, which averages the
+weights of many tasks in Spark.
+
+Several models of one shape can be computed together: their parameters, inputs
+and results then carry the models as an extra first axis.
 """
 
 from __future__ import annotations
@@ -32,7 +35,9 @@ class ModelShape:
 
 
 def flatten(params: dict[str, np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.asarray(params[n], dtype=np.float64).ravel() for n in PARAM_NAMES])
+    """All parameters in one vector, or one vector per model."""
+    models = np.shape(params["bd"])[:-1]
+    return np.concatenate([np.asarray(params[n], dtype=np.float64).reshape(*models, -1) for n in PARAM_NAMES], axis=-1)
 
 
 def unflatten(flat: np.ndarray, shape: ModelShape) -> dict[str, np.ndarray]:
@@ -40,7 +45,7 @@ def unflatten(flat: np.ndarray, shape: ModelShape) -> dict[str, np.ndarray]:
     for name in PARAM_NAMES:
         s = shape.shapes()[name]
         n = int(np.prod(s))
-        out[name] = np.asarray(flat[i:i + n], dtype=np.float64).reshape(s)
+        out[name] = np.asarray(flat[..., i:i + n], dtype=np.float64).reshape(*flat.shape[:-1], *s)
         i += n
     return out
 
@@ -76,63 +81,68 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * z))
 
 
+def _over_sites(w: np.ndarray) -> np.ndarray:
+    """A matrix, or one per model, shaped to multiply ``[(models,) B, T, in]``."""
+    return w if w.ndim == 2 else w[:, None]
+
+
 def lstm_forward(x: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray):
     """Run one LSTM layer over ``x [B, T, in]``; return hidden states ``[B, T, H]`` and a cache."""
-    bsz, steps, _ = x.shape
-    h_units = u.shape[0]
-    xw = x @ w + b
-    h = np.zeros((bsz, h_units))
-    c = np.zeros((bsz, h_units))
-    hs = np.empty((bsz, steps, h_units))
-    gates = np.empty((bsz, steps, 4 * h_units))
-    cs = np.empty((bsz, steps, h_units))
-    cprev = np.empty((bsz, steps, h_units))
-    hprev = np.empty((bsz, steps, h_units))
+    *sites, steps, _ = x.shape
+    h_units = u.shape[-2]
+    xw = x @ _over_sites(w) + _over_sites(b[..., None, :])
+    h = np.zeros((*sites, h_units))
+    c = np.zeros((*sites, h_units))
+    hs = np.empty((*sites, steps, h_units))
+    gates = np.empty((*sites, steps, 4 * h_units))
+    cs = np.empty((*sites, steps, h_units))
+    cprev = np.empty((*sites, steps, h_units))
+    hprev = np.empty((*sites, steps, h_units))
     for t in range(steps):
-        z = xw[:, t] + h @ u
-        i = _sigmoid(z[:, :h_units])
-        f = _sigmoid(z[:, h_units:2 * h_units])
-        g = np.tanh(z[:, 2 * h_units:3 * h_units])
-        o = _sigmoid(z[:, 3 * h_units:])
-        hprev[:, t] = h
-        cprev[:, t] = c
+        z = xw[..., t, :] + h @ u
+        i = _sigmoid(z[..., :h_units])
+        f = _sigmoid(z[..., h_units:2 * h_units])
+        g = np.tanh(z[..., 2 * h_units:3 * h_units])
+        o = _sigmoid(z[..., 3 * h_units:])
+        hprev[..., t, :] = h
+        cprev[..., t, :] = c
         c = f * c + i * g
         h = o * np.tanh(c)
-        gates[:, t] = np.concatenate([i, f, g, o], axis=1)
-        cs[:, t] = c
-        hs[:, t] = h
+        gates[..., t, :] = np.concatenate([i, f, g, o], axis=-1)
+        cs[..., t, :] = c
+        hs[..., t, :] = h
     return hs, (x, gates, cs, cprev, hprev)
 
 
 def lstm_backward(dhs: np.ndarray, cache, w: np.ndarray, u: np.ndarray):
     """Gradients of one layer given ``dL/dh`` for every step; returns dx, dW, dU, db."""
     x, gates, cs, cprev, hprev = cache
-    bsz, steps, h_units = dhs.shape
-    dz_all = np.empty((bsz, steps, 4 * h_units))
+    *sites, steps, h_units = dhs.shape
+    dz_all = np.empty((*sites, steps, 4 * h_units))
     du = np.zeros_like(u)
-    dh_next = np.zeros((bsz, h_units))
-    dc_next = np.zeros((bsz, h_units))
+    dh_next = np.zeros((*sites, h_units))
+    dc_next = np.zeros((*sites, h_units))
     for t in range(steps - 1, -1, -1):
-        i = gates[:, t, :h_units]
-        f = gates[:, t, h_units:2 * h_units]
-        g = gates[:, t, 2 * h_units:3 * h_units]
-        o = gates[:, t, 3 * h_units:]
-        tc = np.tanh(cs[:, t])
-        dh = dhs[:, t] + dh_next
+        i = gates[..., t, :h_units]
+        f = gates[..., t, h_units:2 * h_units]
+        g = gates[..., t, 2 * h_units:3 * h_units]
+        o = gates[..., t, 3 * h_units:]
+        tc = np.tanh(cs[..., t, :])
+        dh = dhs[..., t, :] + dh_next
         do = dh * tc
         dc = dc_next + dh * o * (1.0 - tc * tc)
         di = dc * g
         dg = dc * i
-        df = dc * cprev[:, t]
+        df = dc * cprev[..., t, :]
         dc_next = dc * f
         dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g),
-                             do * o * (1 - o)], axis=1)
-        du += hprev[:, t].T @ dz
-        dh_next = dz @ u.T
-        dz_all[:, t] = dz
-    dw = np.einsum("bti,btk->ik", x, dz_all)
-    db = dz_all.sum(axis=(0, 1))
-    dx = dz_all @ w.T
+                             do * o * (1 - o)], axis=-1)
+        du += hprev[..., t, :].swapaxes(-1, -2) @ dz
+        dh_next = dz @ u.swapaxes(-1, -2)
+        dz_all[..., t, :] = dz
+    dw = np.einsum("...bti,...btk->...ik", x, dz_all)
+    db = dz_all.sum(axis=(-3, -2))
+    dx = dz_all @ _over_sites(w.swapaxes(-1, -2))
     return dx, dw, du, db
 
 
@@ -143,11 +153,15 @@ def dropout_masks(rng: np.random.Generator, shape: tuple[int, ...], rate: float)
     return (rng.random(shape) < keep) / keep
 
 
+def _output(params: dict[str, np.ndarray], h: np.ndarray) -> np.ndarray:
+    return (h @ _over_sites(params["Wd"][..., None]))[..., 0] + params["bd"][..., None]
+
+
 def predict(params: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     """Predictions ``[B, T]`` without dropout."""
     h1, _ = lstm_forward(x, params["W1"], params["U1"], params["b1"])
     h2, _ = lstm_forward(h1, params["W2"], params["U2"], params["b2"])
-    return h2 @ params["Wd"] + params["bd"][0]
+    return _output(params, h2)
 
 
 def loss_and_grads(params: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray,
@@ -158,12 +172,12 @@ def loss_and_grads(params: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray,
     d1 = h1 * m1 if m1 is not None else h1
     h2, c2 = lstm_forward(d1, params["W2"], params["U2"], params["b2"])
     d2 = h2 * m2 if m2 is not None else h2
-    pred = d2 @ params["Wd"] + params["bd"][0]
+    pred = _output(params, d2)
     err = pred - y
-    loss = float(np.sum(weight * np.abs(err)))
+    loss = np.sum(weight * np.abs(err), axis=(-2, -1))
     dpred = weight * np.sign(err)
-    grads = {"Wd": np.einsum("bth,bt->h", d2, dpred), "bd": np.array([dpred.sum()])}
-    dd2 = dpred[..., None] * params["Wd"]
+    grads = {"Wd": np.einsum("...bth,...bt->...h", d2, dpred), "bd": dpred.sum(axis=(-2, -1))[..., None]}
+    dd2 = dpred[..., None] * _over_sites(params["Wd"][..., None, :])
     dh2 = dd2 * m2 if m2 is not None else dd2
     dd1, grads["W2"], grads["U2"], grads["b2"] = lstm_backward(dh2, c2, params["W2"], params["U2"])
     dh1 = dd1 * m1 if m1 is not None else dd1

@@ -39,7 +39,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TRAIN_ERROR, TRAIN_DAYS, VAL_ERROR, VAL_DAYS, STEPS, TASKS, LEARNED_DAYS = range(-1, -8, -1)
 SUMS_SCHEMA = T.StructType([T.StructField("model", T.StringType()), T.StructField("pos", T.IntegerType()),
                             T.StructField("value", T.DoubleType())])
-#: Sequences predicted together.
+#: Sequences predicted together, counted once per model.
 PREDICTED_TOGETHER = 256
 #: The key of the model where there is only one.
 ONLY = ""
@@ -95,15 +95,20 @@ def scaled_sequence(x, scaler: tuple[list, list] | None) -> np.ndarray:
     return np.nan_to_num((x - mean) / deviation, nan=0.0, posinf=0.0, neginf=0.0)
 
 
+def _equally_long(lengths: list[int], most: int) -> list[list[int]]:
+    """Positions of equal lengths together, at most ``most`` at a time, in order of first appearance."""
+    same: dict[int, list[int]] = {}
+    for i, length in enumerate(lengths):
+        same.setdefault(length, []).append(i)
+    return [rows[at:at + most] for rows in same.values() for at in range(0, len(rows), most)]
+
+
 def predict_all(params: dict[str, np.ndarray], sequences: list[np.ndarray]) -> list[np.ndarray]:
     """Predictions for sequences of any lengths; equally long ones are computed together."""
     out: list[np.ndarray] = [np.empty(0)] * len(sequences)
-    for length in {len(x) for x in sequences}:
-        same = [i for i, x in enumerate(sequences) if len(x) == length]
-        for start in range(0, len(same), PREDICTED_TOGETHER):
-            some = same[start:start + PREDICTED_TOGETHER]
-            for i, prediction in zip(some, lstm.predict(params, np.stack([sequences[i] for i in some]))):
-                out[i] = prediction
+    for some in _equally_long([len(x) for x in sequences], PREDICTED_TOGETHER):
+        for i, prediction in zip(some, lstm.predict(params, np.stack([sequences[i] for i in some]))):
+            out[i] = prediction
     return out
 
 
@@ -116,39 +121,50 @@ def _epoch_task(states: dict[str, dict], shape: lstm.ModelShape, cfg: TrainConfi
     """
 
     def run(batches):
-        params = {name: lstm.unflatten(np.array(state["flat"]), shape) for name, state in states.items()}
+        names = list(states)
+        params = lstm.unflatten(np.array([states[name]["flat"] for name in names]), shape)
         mine = {name: np.array(state["flat"]) for name, state in states.items()}
         optimisers = {name: lstm.Adam() for name in states}
         sums = {name: dict.fromkeys([TRAIN_ERROR, TRAIN_DAYS, VAL_ERROR, VAL_DAYS, STEPS, LEARNED_DAYS], 0.0) for name in states}
+
+        def measure(name, trains, prediction, y, weight):
+            total = sums[name]
+            total[TRAIN_ERROR if trains else VAL_ERROR] += float(np.sum(weight * np.abs(prediction - y)))
+            total[TRAIN_DAYS if trains else VAL_DAYS] += float(weight.sum())
+
+        def train_on(site, learners, xs, ys, weight):
+            """One step of all learning models together for every window of a site's days."""
+            rngs = [_site_rng(cfg.seed, states[name]["step"], site) for name in learners]
+            for day in range(0, len(weight), cfg.window_days):
+                part = slice(day, day + cfg.window_days)
+                n = float(weight[part].sum())
+                if not n:
+                    continue
+                current = lstm.unflatten(np.array([mine[name] for name in learners]), shape)
+                drawn = [[lstm.dropout_masks(rng, (1, len(weight[part]), cfg.units), cfg.dropout) for _ in range(2)] for rng in rngs]
+                masks = tuple(np.stack(layer) for layer in zip(*drawn))
+                _, grads = lstm.loss_and_grads(current, xs[:, None, part], ys[:, None, part], weight[None, part], masks)
+                pull = {k: 2 * cfg.l2 * v if k in ("U1", "U2") else np.zeros_like(v) for k, v in current.items()}
+                for name, step in zip(learners, lstm.flatten(grads) / n + lstm.flatten(pull)):
+                    rate = lstm.cyclic_rate(states[name]["step"] + int(sums[name][STEPS]), cfg.base_rate, cfg.max_rate, cfg.half_cycle)
+                    mine[name] = optimisers[name].update(mine[name], step, rate)
+                    sums[name][STEPS] += 1
+                    sums[name][LEARNED_DAYS] += n
+
         for pdf in batches:
-            targets = [np.asarray(y, dtype=np.float64) for y in pdf["y"]]
             weights = [np.asarray(o, dtype=np.float64) if cfg.mask_unobserved else np.ones(len(o)) for o in pdf["observed"]]
-            roles = [dict(r) for r in pdf["roles"]]
-            for name, state in states.items():
-                rows = [i for i, role in enumerate(roles) if role.get(name) in (TRAIN, VALIDATION)]
-                xs = [scaled_sequence(pdf["x"].iloc[i], state["scaler"]) for i in rows]
-                total = sums[name]
-                for i, x, prediction in zip(rows, xs, predict_all(params[name], xs)):
-                    y, weight = (targets[i] - state["mean"]) / state["scale"], weights[i]
-                    trains = roles[i][name] == TRAIN
-                    total[TRAIN_ERROR if trains else VAL_ERROR] += float(np.sum(weight * np.abs(prediction - y)))
-                    total[TRAIN_DAYS if trains else VAL_DAYS] += float(weight.sum())
-                    if not (trains and learn):
-                        continue
-                    rng = _site_rng(cfg.seed, state["step"], pdf["site"].iloc[i])
-                    for day in range(0, len(x), cfg.window_days):
-                        part = slice(day, day + cfg.window_days)
-                        n = float(weight[part].sum())
-                        if not n:
-                            continue
-                        current = lstm.unflatten(mine[name], shape)
-                        masks = tuple(lstm.dropout_masks(rng, (1, len(x[part]), cfg.units), cfg.dropout) for _ in range(2))
-                        _, grads = lstm.loss_and_grads(current, x[None, part], y[None, part], weight[None, part], masks)
-                        pull = {k: 2 * cfg.l2 * v if k in ("U1", "U2") else np.zeros_like(v) for k, v in current.items()}
-                        rate = lstm.cyclic_rate(state["step"] + int(total[STEPS]), cfg.base_rate, cfg.max_rate, cfg.half_cycle)
-                        mine[name] = optimisers[name].update(mine[name], lstm.flatten(grads) / n + lstm.flatten(pull), rate)
-                        total[STEPS] += 1
-                        total[LEARNED_DAYS] += n
+            for rows in _equally_long([len(w) for w in weights], max(1, PREDICTED_TOGETHER // len(names))):
+                xs = np.stack([[scaled_sequence(pdf["x"].iloc[i], states[name]["scaler"]) for i in rows] for name in names])
+                predictions = lstm.predict(params, xs)
+                for at, i in enumerate(rows):
+                    target, roles = np.asarray(pdf["y"].iloc[i], dtype=np.float64), dict(pdf["roles"].iloc[i])
+                    ys = np.stack([(target - states[name]["mean"]) / states[name]["scale"] for name in names])
+                    for k, name in enumerate(names):
+                        if roles.get(name) in (TRAIN, VALIDATION):
+                            measure(name, roles[name] == TRAIN, predictions[k, at], ys[k], weights[i])
+                    learners = [k for k, name in enumerate(names) if learn and roles.get(name) == TRAIN]
+                    if learners:
+                        train_on(pdf["site"].iloc[i], [names[k] for k in learners], xs[learners, at], ys[learners], weights[i])
         for name, total in sums.items():
             if total[STEPS]:
                 total |= {TASKS: 1.0} | dict(enumerate(mine[name] * total[LEARNED_DAYS]))
@@ -272,6 +288,8 @@ def train_models(sequences: DataFrame, features: int, cfg: TrainConfig = TrainCo
     shape, spark = lstm.ModelShape(features, cfg.units), sequences.sparkSession
     sequences = spread_by_site(sequences.select("site", "roles", "x", "y", "observed"))
     names = [r[0] for r in sequences.select(F.explode(F.map_keys("roles")).alias("model")).distinct().orderBy("model").collect()]
+    if not names:
+        return {}
     scalers = scalers or {}
     key = _progress_key(cfg, sequences, scalers) if progress_dir else ""
     saved = load_progress(spark, progress_dir, key) if progress_dir else None

@@ -194,12 +194,19 @@ def held_out_evaluation(spark: SparkSession, data_dir: str, val_sites=None,
     return model.evaluate(daily, baseline).select("split", "n_days", "mae", "mse", "baseline_mae")
 
 
-def site_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5,
-                          config: model.TrainConfig = model.TrainConfig()) -> DataFrame:
-    """Error on every site of a model that never saw it, beside that of a constant.
+#: Inputs left out together when their worth is measured.
+FEATURE_GROUPS = ("TS", "TA,P", "VV,VH", "NDVI,NDWI")
+#: Stands for a model that reads every feature.
+NOTHING = "none"
+
 
-    Sites are dealt into folds by name. The models of all folds train in the
-    same Spark jobs, each on the other folds' sites and with their scaling.
+def _unseen_site_errors(spark: SparkSession, data_dir: str, folds: int, config: model.TrainConfig,
+                        left_out: tuple[str, ...] = (NOTHING,)) -> DataFrame:
+    """Errors on every site of models that never saw it, once for each comma-separated list of features left out.
+
+    Sites are dealt into folds by name. All models train in the same Spark
+    jobs, each on the other folds' sites and with their scaling. A feature that
+    is left out has no scaling and reads as 0 everywhere, in training as well.
     """
     raw = read_training_table(spark, data_dir)
     # Only the names are ordered in one place.
@@ -207,24 +214,49 @@ def site_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5,
     splits = raw.select(F.col("ID").alias("site")).distinct().select("site", (number % folds).cast("string").alias("split"))
     rows = dataset.valid_rows(dataset.parse_training_rows(raw))
     aligned = reliable_checkpoint(dataset.align_sites(rows, splits))
-    names = [str(i) for i in range(folds)]
-    scalers = dataset.fold_scalers(aligned, names)
+    scalers = {f"{fold}:{names}": tuple([None if feature in names.split(",") else value for feature, value in zip(FEATURES, part)]
+                                        for part in scaler)
+               for fold, scaler in dataset.fold_scalers(aligned, [str(i) for i in range(folds)]).items() for names in left_out}
     days = aligned.withColumn("y", F.coalesce("SWC", F.lit(0.0))).withColumn("observed", F.col("SWC").isNotNull())
-    every = F.create_map(*[F.lit(x) for name in names for x in (name, dataset.TRAIN)])
-    sequences = reliable_checkpoint(dataset.pack_sequences(days)
-                                    .withColumn("roles", F.map_filter(every, lambda name, _: name != F.col("split"))))
+    every = F.create_map(*[F.lit(x) for name in scalers for x in (name, dataset.TRAIN)])
+    others = F.map_filter(every, lambda name, _: F.substring_index(name, ":", 1) != F.col("split"))
+    sequences = reliable_checkpoint(dataset.pack_sequences(days).withColumn("roles", others))
     progress = workspace(spark, "site_cross_validation_progress")
     models = model.train_models(sequences, len(FEATURES), config, progress, scalers)
     known = {name: trained for name, trained in models.items() if trained.baseline is not None}
-    for name in set(names) - set(known):  # no observed day in the other folds
+    for name in set(scalers) - set(known):  # no observed day in the other folds
         models[name] = model.Trained(lstm.flatten(lstm.init_params(lstm.ModelShape(len(FEATURES), config.units))), [], None)
-    predicted = model.predict_models(sequences.select("site", F.col("split").alias("model"), "x", "y", "observed"),
-                                     models, len(FEATURES), config, scalers)
+    asked = (sequences.select("site", "split", "x", "y", "observed", F.explode(F.array(*map(F.lit, left_out))).alias("left_out"))
+             .withColumn("model", F.concat_ws(":", "split", "left_out")))
+    predicted = model.predict_models(asked, models, len(FEATURES), config, scalers)
     means = F.create_map(*[F.lit(x) for name, trained in known.items() for x in (name, trained.baseline)]) if known \
         else F.lit(None).cast("map<string,double>")
     day = F.filter(F.arrays_zip("prediction", "y", "observed"), lambda d: d["observed"])
     mean_error = lambda error: F.try_divide(F.aggregate(F.transform("day", error), F.lit(0.0), lambda total, x: total + x), F.size("day"))
-    return (predicted.select("site", F.col("model").cast("int").alias("fold"), day.alias("day"), F.try_element_at(means, F.col("model")).alias("mean"))
-            .select("site", "fold", F.size("day").cast("long").alias("n_days"),
+    return (predicted.select("left_out", "site", F.col("split").cast("int").alias("fold"), day.alias("day"),
+                             F.try_element_at(means, F.col("model")).alias("mean"))
+            .select("left_out", "site", "fold", F.size("day").cast("long").alias("n_days"),
                     F.when(F.col("mean").isNotNull(), mean_error(lambda d: F.abs(d["prediction"] - d["y"]))).alias("mae"),
                     mean_error(lambda d: F.abs(F.col("mean") - d["y"])).alias("baseline_mae")))
+
+
+def site_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5,
+                          config: model.TrainConfig = model.TrainConfig()) -> DataFrame:
+    """Error on every site of a model that never saw it, beside that of a constant."""
+    return _unseen_site_errors(spark, data_dir, folds, config).drop("left_out")
+
+
+def feature_group_ablation(spark: SparkSession, data_dir: str, folds: int = 5,
+                           config: model.TrainConfig = model.TrainConfig()) -> DataFrame:
+    """Error on unseen sites when a group of features is left out of training: which inputs are worth fetching.
+
+    ``increase`` is the error a group's absence adds to that of the full model.
+    """
+    cases = (NOTHING, *FEATURE_GROUPS)
+    errors = _unseen_site_errors(spark, data_dir, folds, config, cases).where("mae is not null")
+    total = errors.groupBy("left_out").agg(F.sum("n_days").alias("n_days"), F.sum(F.col("mae") * F.col("n_days")).alias("error"))
+    mae = F.try_divide("error", "n_days")
+    full = F.max(F.when(F.col("left_out") == NOTHING, F.col("mae"))).over(Window.partitionBy())  # over five rows
+    return (spark.createDataFrame([(c,) for c in cases], "left_out string").join(total, "left_out", "left")
+            .select("left_out", F.coalesce("n_days", F.lit(0)).alias("n_days"), mae.alias("mae"))
+            .withColumn("increase", F.col("mae") - full))

@@ -43,6 +43,21 @@ def test_gradients_add_over_site_batches():
     np.testing.assert_allclose(lstm.flatten(whole), lstm.flatten(a) + lstm.flatten(b), rtol=1e-10)
 
 
+def test_models_computed_together_equal_each_by_itself():
+    sets = [_setup(seed) for seed in (3, 4, 5)]
+    shape = sets[0][0]
+    flat = np.stack([lstm.flatten(params) for _, params, *_ in sets])
+    x, y, w = (np.stack([s[i] for s in sets]) for i in (2, 3, 4))
+    masks = tuple(np.stack([s[5][layer] for s in sets]) for layer in (0, 1))
+    losses, grads = lstm.loss_and_grads(lstm.unflatten(flat, shape), x, y, w, masks)
+    predictions = lstm.predict(lstm.unflatten(flat, shape), x)
+    for i, (_, params, *rest) in enumerate(sets):
+        loss, alone = lstm.loss_and_grads(params, *rest)
+        assert losses[i] == pytest.approx(loss)
+        np.testing.assert_allclose(lstm.flatten(grads)[i], lstm.flatten(alone), rtol=1e-9, atol=1e-12)
+        np.testing.assert_allclose(predictions[i], lstm.predict(params, rest[0]), rtol=1e-9)
+
+
 def test_initial_model_predicts_the_output_bias():
     shape = lstm.ModelShape(features=7)
     params = lstm.init_params(shape, seed=1, output_bias=21.5)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moistura.operators import model
 from moistura.plans.estimate_jobs import estimate_days
-from moistura.plans.model_jobs import load_model, site_cross_validation
+from moistura.plans.model_jobs import feature_group_ablation, load_model, site_cross_validation
 from moistura.schemas import FEATURES, TRAINING_TABLE
 
 
@@ -132,3 +132,25 @@ def test_every_site_is_scored_by_a_model_of_other_sites(spark, tmp_path):
     mean = sum(others) / len(others)
     own = [abs(mean - r[2]) for r in rows if r[1] == "a"]
     assert scores["a"]["baseline_mae"] == pytest.approx(sum(own) / len(own))
+
+
+def test_leaving_out_the_feature_that_matters_costs_most(spark, tmp_path):
+    # Two made-up sheets: moisture follows radar VV; the second sheet holds other VV values.
+    rng, sheets = np.random.default_rng(4), ([], [])
+    vv = [f.name for f in TRAINING_TABLE].index("VV")
+    for site in "abcd":
+        for i in range(300):
+            row = [(dt.date(2018, 1, 1) + dt.timedelta(i)).strftime("%d/%m/%Y"), site, None, *(float(v) for v in rng.normal(10, 3, 7))]
+            row[2] = 15 + 2 * row[vv]
+            for sheet, value in zip(sheets, (row[vv], float(rng.normal()))):
+                sheet.append((*row[:vv], value, *row[vv + 1:]))
+    found = []
+    for name, sheet in zip("12", sheets):
+        spark.createDataFrame(sheet, TRAINING_TABLE).write.parquet(str(tmp_path / name / "training_table.parquet"))
+        rows = feature_group_ablation(spark, str(tmp_path / name), 2, model.TrainConfig(epochs=10, enough_days=100)).collect()
+        found.append({r["left_out"]: r for r in rows})
+    assert len(found[0]) == 5 and all(r["n_days"] == 1200 for r in found[0].values())
+    assert found[0]["none"]["increase"] == 0
+    assert max(found[0], key=lambda name: found[0][name]["mae"]) == "VV,VH" and found[0]["VV,VH"]["increase"] > 1
+    assert found[1]["VV,VH"]["mae"] == pytest.approx(found[0]["VV,VH"]["mae"])
+    assert found[1]["none"]["mae"] != pytest.approx(found[0]["none"]["mae"])

@@ -27,10 +27,8 @@ from moistura.schemas import PROBE_READINGS
 from moistura.session import join_path
 from moistura.settings import DEFAULT, Settings
 from moistura.streaming import sinks
+from moistura.streaming.received import SENSOR_DAY, receive
 
-MONTH = "_month"
-RECEIVED = T.StructType([*PROBE_READINGS, T.StructField(MONTH, T.StringType())])
-SENSOR_DAY = [*probes.SENSOR_KEYS, "date"]
 SENSOR_DAYS = T.StructType([
     T.StructField("site", T.StringType()), T.StructField("sensor_id", T.StringType()),
     T.StructField("variable", T.StringType()), T.StructField("date", T.DateType()),
@@ -81,17 +79,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir:
                 settings: Settings = DEFAULT) -> None:
     """Store the batch, renew the summaries of its sensor-days, and record which site-days change."""
     received_dir, sensors_dir, changes_dir = (join_path(store_dir, part) for part in ("received", "sensors", "changes"))
-    relevant = (batch.where(F.col("network") == settings.network).withColumn(MONTH, F.date_format("ts", "yyyy-MM"))
-                .withColumn(sinks.BATCH_COL, F.lit(batch_id).cast("long")))
-    sinks.write_partitions(relevant.hint("rebalance", MONTH), received_dir, [MONTH, sinks.BATCH_COL])
-    received = sinks.read_changes(spark, received_dir, RECEIVED)
-    arrived = received.where(F.col(sinks.BATCH_COL) == batch_id)
-    months = [r[0] for r in arrived.select(MONTH).distinct().collect()]
-    day = F.to_date("ts").alias("date")
-    touched = arrived.select("site", "sensor_id", "variable", day).distinct()
-    readings = (received.where(F.col(MONTH).isin(months) & (F.col(sinks.BATCH_COL) <= batch_id))
-                .select(*PROBE_READINGS.fieldNames(), day).join(touched, SENSOR_DAY, "left_semi").drop("date"))
-    sinks.append_changes(summarize_sensor_days(readings, settings), batch_id, sensors_dir)
+    touched, readings = receive(spark, batch.where(F.col("network") == settings.network), batch_id, received_dir)
+    sinks.append_changes(summarize_sensor_days(readings.dropna(subset=[*probes.SENSOR_KEYS, "ts"]), settings), batch_id, sensors_dir)
 
     sensor_days = sinks.latest_rows(sinks.read_before(spark, sensors_dir, SENSOR_DAYS, batch_id + 1), SENSOR_DAY)
     before = spark.createDataFrame([], STORE_SCHEMA)

@@ -173,3 +173,17 @@ def test_alignment_averages_two_rows_for_one_site_day(spark):
     assert [(r["date"], r["SWC"], r["TS"]) for r in one] == [(dt.date(2018, 1, 1), 10.5, 1.0)]
     outside = rows.where(F.year("date") == 2021)
     assert dataset.align_sites(outside, splits, features=["TS"]).where("SWC IS NOT NULL").count() == 0
+
+
+def test_mask_layers_are_opened_in_small_groups(spark, monkeypatch):
+    real = raster.open_arrays
+
+    def checked(tile, x, y, value, erosion, dilation):
+        assert len(value) <= 200_000
+        return real(tile, x, y, value, erosion, dilation)
+
+    monkeypatch.setattr(raster, "open_arrays", checked)
+    # Made-up scenes of 80 by 80 pixels, all set.
+    pixels = spark.range(60 * 6400).selectExpr("cast(id div 6400 as string) as scene_id", "cast(id % 80 as int) + 20 as x",
+                                               "cast(id % 6400 div 80 as int) + 20 as y", "true as m")
+    assert raster.open_layer(pixels, "m").where("eroded and cloudmask").count() == 60 * 6400

@@ -1,5 +1,6 @@
 """Work that must not grow with what is stored, with the rows a task reads, or with the sites it holds."""
 
+from moistura.operators import sampling
 from moistura.streaming import sinks
 
 
@@ -12,3 +13,9 @@ def test_rows_of_one_key_are_read_from_its_own_folder(spark, tmp_path):
     assert [tuple(r) for r in one.collect()] == [("a/ =1", 1, 0)]
     assert len({file.split(sinks.KEY_COL)[1][:65] for file in one.inputFiles()}) == 1
     assert sinks.read_keyed(spark, path, rows.schema, ["b"]).count() == 2
+
+
+def test_a_derived_side_of_many_megabytes_is_not_broadcast(spark):
+    side = spark.range(400_000).selectExpr("concat('a scene with a name of some length ', id) scene_id")
+    joined = side.join(sampling.broadcast_if_small(side), "scene_id")
+    assert "ResolvedHint" not in joined._jdf.queryExecution().analyzed().toString()

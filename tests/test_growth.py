@@ -1,6 +1,9 @@
 """Work that must not grow with what is stored, with the rows a task reads, or with the sites it holds."""
 
-from moistura.operators import sampling
+import numpy as np
+import pandas as pd
+
+from moistura.operators import lstm, model, sampling
 from moistura.streaming import sinks
 
 
@@ -19,3 +22,18 @@ def test_a_derived_side_of_many_megabytes_is_not_broadcast(spark):
     side = spark.range(400_000).selectExpr("concat('a scene with a name of some length ', id) scene_id")
     joined = side.join(sampling.broadcast_if_small(side), "scene_id")
     assert "ResolvedHint" not in joined._jdf.queryExecution().analyzed().toString()
+
+
+def test_steps_of_an_epoch_do_not_grow_with_the_sites_of_a_task():
+    # Made-up sequences of 64 days, one window each.
+    rng, shape = np.random.default_rng(5), lstm.ModelShape(7)
+    state = {"flat": lstm.flatten(lstm.init_params(shape)).tolist(), "mean": 0.0, "scale": 1.0, "scaler": None, "step": 0}
+
+    def steps(sites):
+        rows = pd.DataFrame([{"site": str(i), "roles": {"m": "train"}, "x": list(rng.normal(size=(64, 7))), "y": rng.normal(size=64),
+                              "observed": np.ones(64, dtype=bool)} for i in range(sites)])
+        out, = model._epoch_task({"m": state}, shape, model.TrainConfig())(iter([rows]))
+        found = dict(zip(out["pos"], out["value"]))
+        assert found[model.LEARNED_DAYS] == 64 * sites
+        return found[model.STEPS]
+    assert [steps(n) for n in (1, 4, 40)] == [1, 4, 4]

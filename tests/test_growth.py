@@ -3,7 +3,8 @@
 import numpy as np
 import pandas as pd
 
-from moistura.operators import lstm, model, sampling
+from moistura.operators import lstm, model, probes, sampling
+from moistura.schemas import PROBE_READINGS
 from moistura.streaming import sinks
 
 
@@ -18,6 +19,13 @@ def test_rows_of_one_key_are_read_from_its_own_folder(spark, tmp_path):
     assert sinks.read_keyed(spark, path, rows.schema, ["b"]).count() == 2
 
 
+def test_copies_of_readings_are_looked_for_after_the_readings_are_dealt(spark, tmp_path):
+    spark.createDataFrame([], PROBE_READINGS).write.parquet(str(tmp_path / "readings"))
+    good = probes.good_readings(spark.read.parquet(str(tmp_path / "readings")), None, [probes.SOIL_MOISTURE], None)
+    plan = good._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_a_derived_side_of_many_megabytes_is_not_broadcast(spark):
     side = spark.range(400_000).selectExpr("concat('a scene with a name of some length ', id) scene_id")
     joined = side.join(sampling.broadcast_if_small(side), "scene_id")

@@ -37,11 +37,21 @@ def test_steps_of_an_epoch_do_not_grow_with_the_sites_of_a_task():
     rng, shape = np.random.default_rng(5), lstm.ModelShape(7)
     state = {"flat": lstm.flatten(lstm.init_params(shape)).tolist(), "mean": 0.0, "scale": 1.0, "scaler": None, "step": 0}
 
-    def steps(sites):
-        rows = pd.DataFrame([{"site": str(i), "roles": {"m": "train"}, "x": list(rng.normal(size=(64, 7))), "y": rng.normal(size=64),
-                              "observed": np.ones(64, dtype=bool)} for i in range(sites)])
+    def steps(sites, shorter=0):
+        days = [64 - shorter * i for i in range(sites)]
+        rows = pd.DataFrame([{"site": str(i), "roles": {"m": "train"}, "x": list(rng.normal(size=(n, 7))), "y": rng.normal(size=n),
+                              "observed": np.ones(n, dtype=bool)} for i, n in enumerate(days)])
         out, = model._epoch_task({"m": state}, shape, model.TrainConfig())(iter([rows]))
         found = dict(zip(out["pos"], out["value"]))
-        assert found[model.LEARNED_DAYS] == 64 * sites
+        assert found[model.LEARNED_DAYS] == sum(days)
         return found[model.STEPS]
     assert [steps(n) for n in (1, 4, 40)] == [1, 4, 4]
+    assert steps(40, shorter=1) == 4
+
+
+def test_many_sites_are_dealt_to_one_task_per_core_with_flat_features(spark):
+    cores = spark.sparkContext.defaultParallelism
+    sequences = spark.range(3 * cores).selectExpr("string(id) site", "array(array(1d, 2d), array(3d, null)) x")
+    spread = model.spread_by_site(sequences)
+    assert spread.rdd.getNumPartitions() == cores
+    assert spread.first()["x"] == [1.0, 2.0, 3.0, None]

@@ -55,3 +55,11 @@ def test_many_sites_are_dealt_to_one_task_per_core_with_flat_features(spark):
     spread = model.spread_by_site(sequences)
     assert spread.rdd.getNumPartitions() == cores
     assert spread.first()["x"] == [1.0, 2.0, 3.0, None]
+
+
+def test_parts_in_which_copies_are_looked_for_grow_in_number_with_the_readings(spark, tmp_path, monkeypatch):
+    spark.range(100).selectExpr("'N' network", "'s' site", "string(id) sensor_id", "'soil_moisture' variable", "0d depth_from", "0d depth_to",
+                                "timestamp_ntz'2020-01-01' ts", "0.2d value", "'G' flag").write.parquet(str(tmp_path / "readings"))
+    monkeypatch.setattr(probes, "TASK_READINGS", 5, raising=False)
+    good = probes.good_readings(spark.read.parquet(str(tmp_path / "readings")), None, [probes.SOIL_MOISTURE], None)
+    assert good.count() == 100 and good.rdd.getNumPartitions() == 20

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moistura.functions.scalar import nan_to_null
+from moistura.functions.scalar import is_good_reading, nan_to_null
 from moistura.functions.series import ROUNDING, fill_calendar_gaps
 from moistura.operators import probes
 from moistura.schemas import PROBE_READINGS
@@ -41,11 +41,15 @@ STORE_SCHEMA = T.StructType([
 ])
 
 
-def summarize_sensor_days(readings: DataFrame, settings: Settings) -> DataFrame:
-    """Mean, lowest and highest value per sensor and day: good surface readings, and snow depths with any flag."""
-    measured = probes.good_readings(readings, settings.network, [probes.SOIL_MOISTURE, probes.SOIL_TEMPERATURE], settings.depth)
+def summarize_sensor_days(readings: DataFrame, settings: Settings, at_most: int) -> DataFrame:
+    """Mean, lowest and highest value per sensor and day: good surface readings, and snow depths with any flag.
+
+    Both kinds are read in one pass over the readings, of which there are ``at_most`` so many.
+    """
+    measured = is_good_reading() & probes.is_selected(None, [probes.SOIL_MOISTURE, probes.SOIL_TEMPERATURE], settings.depth)
+    used = probes.is_selected(settings.network) & (measured | probes.is_surface_snow())
     value = nan_to_null("value")
-    return (measured.unionByName(probes.snow_readings(readings, settings.network))
+    return (probes.unique_readings(readings.where(used), at_most)
             .groupBy(*probes.SENSOR_KEYS, F.to_date("ts").alias("date"))
             .agg(F.avg(value).alias("mean_value"), F.min(value).alias("low"), F.max(value).alias("high")))
 
@@ -79,8 +83,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir:
                 settings: Settings = DEFAULT) -> None:
     """Store the batch, renew the summaries of its sensor-days, and record which site-days change."""
     received_dir, sensors_dir, changes_dir = (join_path(store_dir, part) for part in ("received", "sensors", "changes"))
-    touched, readings = receive(spark, batch.where(F.col("network") == settings.network), batch_id, received_dir)
-    sinks.append_changes(summarize_sensor_days(readings.dropna(subset=[*probes.SENSOR_KEYS, "ts"]), settings), batch_id, sensors_dir)
+    touched, readings, at_most = receive(spark, batch.where(F.col("network") == settings.network), batch_id, received_dir)
+    sinks.append_changes(summarize_sensor_days(readings.dropna(subset=[*probes.SENSOR_KEYS, "ts"]), settings, at_most), batch_id, sensors_dir)
 
     sensor_days = sinks.latest_rows(sinks.read_before(spark, sensors_dir, SENSOR_DAYS, batch_id + 1), SENSOR_DAY)
     before = spark.createDataFrame([], STORE_SCHEMA)

@@ -43,7 +43,7 @@ def start(spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir:
                 .option("maxFilesPerTrigger", files_per_trigger).parquet(input_dir))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _, of_touched_days = receive(spark, batch.where(is_good_reading()), batch_id, join_path(output_dir, "received"))
+        _, of_touched_days, _ = receive(spark, batch.where(is_good_reading()), batch_id, join_path(output_dir, "received"))
         sinks.append_changes(daily_means(of_touched_days).select(*DAILY_SCHEMA.fieldNames()), batch_id, join_path(output_dir, "daily"))
 
     writer = readings.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)

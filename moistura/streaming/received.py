@@ -20,8 +20,8 @@ RECEIVED = T.StructType([*PROBE_READINGS, T.StructField(MONTH, T.StringType())])
 SENSOR_DAY = [*SENSOR_KEYS, "date"]
 
 
-def receive(spark: SparkSession, batch: DataFrame, batch_id: int, received_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Store the batch; return the sensor-days that it touches and all readings received for them so far."""
+def receive(spark: SparkSession, batch: DataFrame, batch_id: int, received_dir: str) -> tuple[DataFrame, DataFrame, int]:
+    """Store the batch; return the sensor-days that it touches, all readings received for them so far, and at most how many."""
     stamped = (batch.withColumn(MONTH, F.coalesce(F.date_format("ts", "yyyy-MM"), F.lit("none")))
                .withColumn(sinks.BATCH_COL, F.lit(batch_id).cast("long")))
     sinks.write_partitions(stamped.hint("rebalance", MONTH), received_dir, [MONTH, sinks.BATCH_COL])
@@ -31,7 +31,9 @@ def receive(spark: SparkSession, batch: DataFrame, batch_id: int, received_dir:
     day = F.to_date("ts").alias("date")
     touched = arrived.select(*SENSOR_KEYS, day).distinct()
     same_day = " and ".join(f"reading.{c} <=> touched.{c}" for c in SENSOR_DAY)
-    readings = (received.where(F.col(MONTH).isin(months) & (F.col(sinks.BATCH_COL) <= batch_id))
-                .select(*PROBE_READINGS.fieldNames(), day).alias("reading")
-                .join(touched.alias("touched"), F.expr(same_day), "left_semi").drop("date"))
-    return touched, readings
+    earlier = received.where(F.col(MONTH).isin(months) & (F.col(sinks.BATCH_COL) < batch_id))
+    # The batch's own readings all lie on days that it touches; only earlier ones are looked up.
+    readings = arrived.select(*PROBE_READINGS.fieldNames()).unionByName(
+        earlier.select(*PROBE_READINGS.fieldNames(), day).alias("reading")
+        .join(touched.alias("touched"), F.expr(same_day), "left_semi").drop("date"))
+    return touched, readings, arrived.count() + earlier.count()

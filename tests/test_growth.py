@@ -5,7 +5,8 @@ import pandas as pd
 
 from moistura.operators import lstm, model, probes, sampling
 from moistura.schemas import PROBE_READINGS
-from moistura.streaming import sinks
+from moistura.settings import DEFAULT
+from moistura.streaming import incremental, sinks
 
 
 def test_rows_of_one_key_are_read_from_its_own_folder(spark, tmp_path):
@@ -63,3 +64,9 @@ def test_parts_in_which_copies_are_looked_for_grow_in_number_with_the_readings(s
     monkeypatch.setattr(probes, "TASK_READINGS", 5, raising=False)
     good = probes.good_readings(spark.read.parquet(str(tmp_path / "readings")), None, [probes.SOIL_MOISTURE], None)
     assert good.count() == 100 and good.rdd.getNumPartitions() == 20
+
+
+def test_a_batch_is_summarised_in_one_pass_over_its_readings(spark, tmp_path):
+    spark.createDataFrame([], PROBE_READINGS).write.parquet(str(tmp_path / "readings"))
+    summary = incremental.summarize_sensor_days(spark.read.parquet(str(tmp_path / "readings")), DEFAULT, 0)
+    assert summary._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1

@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from moistura.operators import lstm, model, probes, sampling
+from moistura.operators import lstm, model, probes, raster, sampling
 from moistura.schemas import PROBE_READINGS
 from moistura.settings import DEFAULT
 from moistura.streaming import incremental, sinks
@@ -70,3 +70,19 @@ def test_a_batch_is_summarised_in_one_pass_over_its_readings(spark, tmp_path):
     spark.createDataFrame([], PROBE_READINGS).write.parquet(str(tmp_path / "readings"))
     summary = incremental.summarize_sensor_days(spark.read.parquet(str(tmp_path / "readings")), DEFAULT, 0)
     assert summary._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
+def test_scenes_that_begin_at_cell_0_are_opened_without_copies_of_their_pixels(spark, tmp_path, monkeypatch):
+    real, log = raster.open_arrays, str(tmp_path / "rows")
+
+    def counted(tile, x, y, value, erosion, dilation):
+        with open(log, "a") as f:
+            f.write(f"{len(value)}\n")
+        return real(tile, x, y, value, erosion, dilation)
+
+    monkeypatch.setattr(raster, "open_arrays", counted)
+    # Made-up scenes of 15 by 15 pixels, all set; one band holds no number.
+    pixels = spark.range(40 * 225).selectExpr("string(id div 225) scene_id", "int(id % 15) x", "int(id % 225 div 15) y", "true m", "double('NaN') B8")
+    assert raster.open_layer(pixels, "m").where("eroded and cloudmask and B8 is null").count() == 40 * 225
+    with open(log) as f:
+        assert sum(map(int, f)) == 40 * 225

@@ -1,5 +1,7 @@
 """Work that must not grow with what is stored, with the rows a task reads, or with the sites it holds."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 
@@ -86,3 +88,30 @@ def test_scenes_that_begin_at_cell_0_are_opened_without_copies_of_their_pixels(s
     assert raster.open_layer(pixels, "m").where("eroded and cloudmask and B8 is null").count() == 40 * 225
     with open(log) as f:
         assert sum(map(int, f)) == 40 * 225
+
+
+def _most_memory(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_predictions_take_less_memory_than_the_days_they_read():
+    params = lstm.init_params(lstm.ModelShape(7))
+    x = np.random.default_rng(1).normal(size=(20, 4000, 7))
+    assert _most_memory(lambda: lstm.predict(params, x)) < 0.5 * x.nbytes
+
+
+def test_sites_are_computed_only_for_the_models_they_train_or_validate(monkeypatch):
+    # Made-up sequences of 64 days; each of two models leaves out half of the sites.
+    rng, shape, real, computed = np.random.default_rng(5), lstm.ModelShape(7), lstm.predict, []
+    state = {"flat": lstm.flatten(lstm.init_params(shape)).tolist(), "mean": 0.0, "scale": 1.0, "scaler": None, "step": 0}
+    monkeypatch.setattr(lstm, "predict", lambda params, x: computed.append(x.shape[0] * x.shape[1]) or real(params, x))
+    rows = pd.DataFrame([{"site": str(i), "roles": {"ab"[i % 2]: "train"}, "x": rng.normal(size=64 * 7), "y": rng.normal(size=64),
+                          "observed": np.ones(64, dtype=bool)} for i in range(10)])
+    out, = [pd.concat(model._epoch_task({"a": state, "b": state}, shape, model.TrainConfig())(iter([rows])))]
+    assert sum(computed) == 10
+    assert out[out["pos"] == model.TRAIN_DAYS]["value"].tolist() == [320, 320]
